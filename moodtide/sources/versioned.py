@@ -1,0 +1,129 @@
+"""Upserts into plain Parquet folders.
+
+Each merge writes the shards it touches to ``version=<n>/shard=<k>``, and counts once Spark has put its ``_SUCCESS``
+marker there. The table is the newest finished copy of every shard. So a merge that stops midway changes nothing,
+and a merge costs as much as the shards it touches, not as much as the table.
+"""
+
+import re
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from moodtide.errors import InputError
+from moodtide.sources import filesystem
+
+# Tweet ids start with their creation time, so ids that agree above this many bits were issued within about 25 days.
+ID_SHARD_BITS = 53
+
+_ENTRY = re.compile(r"/version=(\d+)/(?:_SUCCESS|shard=(-?\d+))$")
+
+
+def id_shard(bits: int = ID_SHARD_BITS) -> Column:
+    """Shards of neighbouring tweet ids: new tweets and refetches of recent ones touch only the last few."""
+    return F.shiftright("tweet_id", bits)
+
+
+class VersionedTable:
+    """A table with one writer at a time. ``shard`` is a non-null integer expression of the key and must not change."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, shard: Column | None = None):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.schema = StructType.fromDDL(schema)
+        self.shard = shard
+        self._own_copies: set[tuple[int, int]] = set()
+
+    def latest_version(self) -> int:
+        """The number of the last finished merge, or -1 before the first."""
+        return max(self._versions(), default=-1)
+
+    def read(self, shards: Collection[int] | None = None, version: int | None = None) -> DataFrame:
+        """The stored rows: all or those of some ``shards``, now or as of the previous ``version``."""
+        newest = self._newest_copies(version)
+        paths = [self._path(number, shard) for number, shard in sorted(newest) if shards is None or shard in shards]
+        if not paths:
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
+    ) -> list[int]:
+        """Replace the shards that ``rows`` touch by ``combine(their stored rows, rows)``, and return their numbers.
+
+        ``combine`` may change and add rows but must not empty a shard. Streams pass their batch number as
+        ``version``; a version that is already finished is not applied again.
+        """
+        versions = self._versions()
+        latest = max(versions, default=-1)
+        version = latest + 1 if version is None else version
+        if version == latest:
+            return versions[version]
+        if version < latest:
+            raise InputError(f"{self.folder} is at version {latest}; version {version} belongs to another stream.")
+        if self.shard is None:
+            shards = [0]
+            self._write(combine(self.read(), rows), version)
+        else:
+            rows.persist()
+            try:
+                shards = [row[0] for row in rows.select(self.shard).distinct().collect()]
+                self._write(combine(self.read(shards), rows), version)
+            finally:
+                rows.unpersist()
+        self._own_copies.update((version, shard) for shard in shards)
+        self._remove_own_outdated_copies(version)
+        return shards
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the first version of a table that does not exist yet."""
+        if self._versions():
+            raise InputError(f"{self.folder} already holds a table.")
+        self._write(rows, 0)
+
+    def outdated_folders(self) -> list[str]:
+        """Folders that neither the current nor the previous version needs, for the owner of the table to remove."""
+        return [self._path(*copy) for copy in sorted(self._outdated_copies(self.latest_version()))]
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        shard = F.lit(0) if self.shard is None else self.shard
+        sharded = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema], shard.alias("shard"))
+        if self.shard is not None:
+            sharded = sharded.hint("rebalance", "shard")
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        writer = sharded.write.options(**options).partitionBy("shard").mode("overwrite")
+        writer.parquet(f"{self.folder}/version={version}")
+
+    def _versions(self) -> dict[int, list[int]]:
+        """The shards that each finished merge wrote."""
+        paths = filesystem.matching_paths(self.spark, self.folder, "version=*/{_SUCCESS,shard=*}")
+        entries = [found.groups() for found in map(_ENTRY.search, paths) if found]
+        versions = {int(version): [] for version, shard in entries if shard is None}
+        for version, shard in entries:
+            if shard is not None and int(version) in versions:
+                versions[int(version)].append(int(shard))
+        return versions
+
+    def _newest_copies(self, as_of: int | None) -> set[tuple[int, int]]:
+        newest = {}
+        for version, shards in sorted(self._versions().items()):
+            if as_of is None or version <= as_of:
+                newest.update(dict.fromkeys(shards, version))
+        return {(version, shard) for shard, version in newest.items()}
+
+    def _outdated_copies(self, current: int) -> set[tuple[int, int]]:
+        """The previous version stays whole, for readers under way and for a batch that has to be handled again."""
+        older = {(version, shard) for version, shards in self._versions().items() for shard in shards}
+        return {copy for copy in older if copy[0] < current} - self._newest_copies(current - 1)
+
+    def _remove_own_outdated_copies(self, current: int) -> None:
+        for version, shard in self._outdated_copies(current) & self._own_copies:
+            self._own_copies.remove((version, shard))
+            others_remain = any(number == version for number, _ in self._own_copies)
+            folder = self._path(version, shard) if others_remain else f"{self.folder}/version={version}"
+            filesystem.remove_tree(self.spark, folder)
+
+    def _path(self, version: int, shard: int) -> str:
+        return f"{self.folder}/version={version}/shard={shard}"
