@@ -20,6 +20,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient that is 0 when the denominator is."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

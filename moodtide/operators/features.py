@@ -51,15 +51,16 @@ class Vocabulary:
             return cls([" "], [0])
         return cls([entry.term for entry in entries], [entry.rows_with_term for entry in entries])
 
-    def counter(self, output: str) -> CountVectorizerModel:
-        """The model stage that turns ``words`` into a sparse vector of raw counts."""
-        return CountVectorizerModel.from_vocabulary(list(self.terms), inputCol="words", outputCol=output)
-
     def inverse_frequencies(self, rows: int) -> list[float]:
         """Each term's smoothed inverse document frequency in a collection of ``rows`` rows."""
         return [math.log((rows + 1) / (with_term + 1)) for with_term in self.rows_with_term]
 
 
+def term_counter(terms: Sequence[str], output: str) -> CountVectorizerModel:
+    """The model stage that turns ``words`` into a sparse vector with the raw count of each of ``terms``."""
+    return CountVectorizerModel.from_vocabulary(list(terms), inputCol="words", outputCol=output)
+
+
 def term_counts(clean: DataFrame) -> DataFrame:
     """For every row: the ascending vocabulary ``indices`` of its terms and their ``counts``, both possibly empty."""
     texts = materialize(clean.select("tweet_id", "text_clean"), "texts")
@@ -91,7 +92,7 @@ def class_numbers(labelled: DataFrame) -> DataFrame:
 
 
 def _count_terms(texts: DataFrame, learned: Vocabulary) -> DataFrame:
-    counted = learned.counter("vector").transform(texts.withColumn("words", tokens("text_clean")))
+    counted = term_counter(learned.terms, "vector").transform(texts.withColumn("words", tokens("text_clean")))
     sparse = counted.select("tweet_id", F.unwrap_udt("vector").alias("vector"))
     return sparse.select("tweet_id", "vector.indices", F.col("vector.values").cast("array<int>").alias("counts"))
 

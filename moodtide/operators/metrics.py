@@ -15,6 +15,8 @@ from moodtide.operators.ranking import running_totals
 
 CLASS_SCORES = ("precision", "recall", "f1")
 OVERALL_SCORES = ("rows", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
+MACRO_SCORES = ("classes", "macro_precision", "macro_recall", "macro_f1", "baseline_accuracy")
+REPORT_ORDER = ("label", "predicted", "metric")
 
 
 def confusion_counts(predictions: DataFrame) -> DataFrame:
@@ -47,19 +49,17 @@ def class_scores(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def overall_scores(counts: DataFrame) -> DataFrame:
-    """One row: the number of ``rows``, ``accuracy``, and the class scores weighted by their support."""
+def summary_scores(counts: DataFrame) -> DataFrame:
+    """One row with the ``OVERALL_SCORES`` and the ``MACRO_SCORES``.
+
+    Weighted scores weigh a class by its support and macro scores weigh all alike. The baseline always guesses the
+    commonest class.
+    """
     rows = sum_or_zero("support")
     return class_scores(counts).agg(
         rows.alias("rows"),
         F.try_divide(F.sum("correct"), rows).alias("accuracy"),
         *[F.try_divide(F.sum(F.col(name) * F.col("support")), rows).alias(f"weighted_{name}") for name in CLASS_SCORES],
-    )
-
-
-def macro_scores(counts: DataFrame) -> DataFrame:
-    """One row: plain means of the class scores, and the accuracy of always guessing the commonest class."""
-    return class_scores(counts).agg(
         F.count("*").alias("classes"),
         *[F.avg(name).alias(f"macro_{name}") for name in CLASS_SCORES],
         F.try_divide(F.max("support"), F.sum("support")).alias("baseline_accuracy"),
@@ -82,13 +82,13 @@ def confusion_cells(counts: DataFrame) -> DataFrame:
 
 def quality_report(counts: DataFrame) -> DataFrame:
     """Overall scores, class scores and confusion matrix in one table with a row per figure, ordered by label."""
-    overall = overall_scores(counts).unpivot([], list(OVERALL_SCORES), "metric", "value")
+    overall = summary_scores(counts).unpivot([], list(OVERALL_SCORES), "metric", "value")
     by_class = class_scores(counts).unpivot(["label", "name"], list(CLASS_SCORES), "metric", "value")
     matrix = confusion_cells(counts).select(
         F.lit("confusion").alias("metric"), "label", "predicted", "name", F.col("rows").cast("double").alias("value")
     )
     figures = matrix.unionByName(overall, allowMissingColumns=True).unionByName(by_class, allowMissingColumns=True)
-    return figures.orderBy("label", "predicted", "metric")
+    return figures.orderBy(*REPORT_ORDER)
 
 
 def class_scores_by_language(predictions: DataFrame, tweets: DataFrame) -> DataFrame:

@@ -5,6 +5,12 @@ import re
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with the scheme of the file system on which Spark would look for it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob; none if the folder does not exist."""
     literal_folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", folder)
@@ -12,6 +18,19 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
 def remove_tree(spark: SparkSession, folder: str) -> None:
     """Remove a folder with its contents. Callers pass only folders that they wrote themselves in this run."""
     file_system, path = _locate(spark, folder)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions.columns import evaluate_once
-from moodtide.sources.schemas import TWEET_FIELDS
-from moodtide.sources.tables import reading
+from moodtide.sources.schemas import JSON_LINES, TWEET_FIELDS
+from moodtide.sources.tables import is_parquet, read_declared, reading
 
 # Members are read as text, so that ids keep every digit and one mistyped count does not cost the whole line.
 _TWEET = "struct<" + ", ".join(f"{field}: string" for field in TWEET_FIELDS) + ">"
@@ -17,10 +17,12 @@ _STRICT_JSON = {
 }
 
 
-def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``line`` for every line of the plain or compressed text files below ``folder``."""
-    with reading(folder):
-        return from_text_files(spark.read.text(folder, recursiveFileLookup=True))
+def open_json_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of a delivery: a folder tree of plain or compressed text files, or a ``.parquet`` table of lines."""
+    if is_parquet(source):
+        return read_declared(spark, source, JSON_LINES)
+    with reading(source):
+        return from_text_files(spark.read.text(source, recursiveFileLookup=True))
 
 
 def from_text_files(text: DataFrame) -> DataFrame:

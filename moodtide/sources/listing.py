@@ -4,7 +4,6 @@ Spark's file sources hide empty files and names that start with ``.`` or ``_``,
 Executors reach the files through Arrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
 """
 
-import os
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from moodtide.sources.filesystem import qualified
 from moodtide.workspace import materialize
 
 _ENTRIES_PER_BATCH = 8192
@@ -35,8 +35,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The tree is walked one level at a time, with the folders of a level spread over the cluster.
     """
-    store, path = _split_location(folder)
-    folders = spark.range(1).select(F.lit(store + path.rstrip("/")).alias("path"))
+    folders = spark.range(1).select(F.lit(qualified(spark, folder).rstrip("/")).alias("path"))
     levels = []
     while not folders.isEmpty():
         spread = folders.repartition(spark.sparkContext.defaultParallelism, "path")
@@ -64,16 +63,11 @@ def _list_folder(folder: str) -> Iterator[tuple]:
             yield f"{folder}/{entry.base_name}", entry.size, entry.mtime, not entry.is_file
 
 
-def _split_location(location: str) -> tuple[str, str]:
-    """The store (``file:`` or ``scheme://host``) and the absolute path within it, spelled as Spark spells them."""
-    if remote := _REMOTE_LOCATION.fullmatch(location):
-        return remote[1], remote[2]
-    return "file:", os.path.abspath(location.removeprefix("file:"))
-
-
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    store, path = _split_location(location)
-    if store == "file:":
-        return fs.LocalFileSystem(), path
+    """Arrow's file system for an absolute location as Spark spells it, and the path within that."""
+    remote = _REMOTE_LOCATION.fullmatch(location)
+    if not remote:
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    store, path = remote.groups()
     file_system, bucket = fs.FileSystem.from_uri(store.replace("s3a://", "s3://") + "/")
     return file_system, bucket.rstrip("/") + path

@@ -1,8 +1,13 @@
 """The declared schemas of the input tables."""
 
-TWEETS = (
+from pyspark.sql import DataFrame
+
+TYPED_TWEET = (
     "tweet_id bigint, text string, created_at string, location string, hashtags string, retweet_count bigint, "
-    "user_followers bigint, lang string, user_id bigint, user_name string, user_verified boolean, "
+    "user_followers bigint, lang string"
+)
+TWEETS = (
+    f"{TYPED_TWEET}, user_id bigint, user_name string, user_verified boolean, "
     "like_count bigint, reply_count bigint, reply_to_id bigint, collected_at timestamp_ltz"
 )
 PREDICTIONS = "tweet_id bigint, sentiment string, prediction double, label double, probability array<double>"
@@ -36,3 +41,9 @@ FIELD_POSITIONS = {
     "lang": 14,
 }
 TWEET_FIELDS = tuple(FIELD_POSITIONS)
+PREDICTION_FIELDS = ("tweet_id", "sentiment", "prediction", "label")
+
+
+def origin_columns(rows: DataFrame) -> list[str]:
+    """Those columns of ``rows`` that say where in a delivery a row stood."""
+    return [name for name in ("file_path", "record_no", "line_no") if name in rows.columns]

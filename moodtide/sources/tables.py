@@ -1,6 +1,6 @@
 """Parquet tables."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -11,11 +11,25 @@ from moodtide.errors import InputError
 from moodtide.sources import schemas
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies in a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def is_parquet(path: str) -> bool:
+    """Whether a path is named like a Parquet table."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, read with its declared schema."""
-    path = f"{data_dir}/{name}.parquet"
+    """The input table ``name`` of a data folder, read with its declared schema."""
+    return read_declared(spark, table_path(data_dir, name), schemas.BY_TABLE[name])
+
+
+def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder of a known ``schema``. No footer is read until the rows are needed."""
     with reading(path):
-        return spark.read.schema(schemas.BY_TABLE[name]).parquet(path)
+        return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
@@ -28,9 +42,9 @@ def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
     return table
 
 
-def replace_table(frame: DataFrame, folder: str) -> DataFrame:
+def replace_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as a Parquet folder in place of earlier output, and return what was written."""
-    frame.write.mode("overwrite").parquet(folder)
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

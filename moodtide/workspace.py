@@ -7,6 +7,8 @@ A result that is read twice, or that ends one pass of an iterative algorithm, is
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,15 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for the length of a block. It keeps its lineage, so a lost part is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables that this process wrote. Results that still read from them become invalid."""
     filesystem.remove_tree(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
