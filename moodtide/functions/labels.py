@@ -11,6 +11,8 @@ from moodtide.functions.lexicon import COUNTRY_KEYWORDS, NEUTRAL, OTHER_COUNTRY,
 
 KeywordLists = Mapping[str, Sequence[str]]
 
+_CYRILLIC_LEAD_BYTE = b"\xd0"
+
 
 def first_matching_label(text: Column, keywords: KeywordLists, default: str) -> Column:
     """The first label with a keyword anywhere in ``text``; ``default`` if there is none or the text is null."""
@@ -33,5 +35,13 @@ def country(location: str = "location", keywords: KeywordLists = COUNTRY_KEYWORD
 
 
 def _contains_any(text: Column, words: Sequence[str]) -> Column:
-    """Plain substring tests, which scan bytes directly and are much faster than one regular expression."""
-    return reduce(operator.or_, (text.contains(word) for word in words), F.lit(False))
+    """Plain substring tests, which scan bytes directly and are much faster than one regular expression.
+
+    Most Cyrillic words start with the same byte, so one scan for it rules them all out in a text of another script.
+    """
+    cyrillic = [word for word in words if word.encode().startswith(_CYRILLIC_LEAD_BYTE)]
+    tests = [text.contains(word) for word in words if word not in cyrillic]
+    if cyrillic:
+        may_match = F.contains(text.cast("binary"), F.lit(_CYRILLIC_LEAD_BYTE))
+        tests.append(may_match & reduce(operator.or_, map(text.contains, cyrillic)))
+    return reduce(operator.or_, tests, F.lit(False))

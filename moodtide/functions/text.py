@@ -1,5 +1,6 @@
 """Cleaning and splitting of tweet text."""
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -21,8 +22,22 @@ def clean(text: Column | str) -> Column:
 
     The result is not trimmed: ``"@bob hi"`` gives ``" hi"`` and ``"!!!"`` gives ``" "``.
     """
-    spaced = F.regexp_replace(_without_links_and_mentions(text), _FOREIGN_CHARACTER, " ")
-    return F.regexp_replace(spaced, "  +", " ")
+    return only_words(without_links_and_mentions(text))
+
+
+def without_links_and_mentions(text: Column | str) -> Column:
+    """The first half of ``clean``: trimmed, lower-cased, and rid of links and mentions."""
+    return F.regexp_replace(F.regexp_replace(F.lower(F.trim(text)), LINK, ""), MENTION, "")
+
+
+def only_words(text: Column | str) -> Column:
+    """The second half of ``clean``: every run of characters other than kept letters and digits becomes one space."""
+    return F.regexp_replace(F.regexp_replace(text, _FOREIGN_CHARACTER, " "), "  +", " ")
+
+
+def is_plain_word(keyword: str) -> bool:
+    """Whether a keyword has only kept letters and digits, so that ``only_words`` neither makes nor breaks a match."""
+    return re.fullmatch(f"[a-z0-9{ACCENTED_LATIN}{CYRILLIC}]+", keyword) is not None
 
 
 def survives_cleaning(text: Column | str) -> Column:
@@ -30,7 +45,7 @@ def survives_cleaning(text: Column | str) -> Column:
 
     An inner space always survives, so nearly all rows are decided without a regular expression.
     """
-    return F.trim(text).contains(" ") | (_without_links_and_mentions(text) != "")
+    return F.trim(text).contains(" ") | (without_links_and_mentions(text) != "")
 
 
 def tokens(text_clean: Column | str) -> Column:
@@ -52,7 +67,3 @@ def is_repost(text: Column | str) -> Column:
 def message(text_clean: Column | str) -> Column:
     """What a cleaned text says, whoever passed it on: trimmed and without one leading repost marker."""
     return F.regexp_replace(F.trim(text_clean), "^rt ", "")
-
-
-def _without_links_and_mentions(text: Column | str) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.lower(F.trim(text)), LINK, ""), MENTION, "")

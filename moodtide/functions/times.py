@@ -33,8 +33,3 @@ def utc_hour(instant: Column | str) -> Column:
 def more_than_hours_after(later: Column | str, earlier: Column | str, hours: int) -> Column:
     """Whether more than ``hours`` of elapsed time lie between two instants."""
     return F.unix_micros(later) - F.unix_micros(earlier) > hours * _MICROS_PER_HOUR
-
-
-def period_number(instant: Column | str, days: int) -> Column:
-    """The number of the ``days``-long period since 1970 in which an instant lies."""
-    return F.floor(F.unix_micros(instant) / (days * 24 * _MICROS_PER_HOUR))

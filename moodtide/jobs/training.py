@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.functions.sampling import SEED, SPLIT_WEIGHTS, in_sample, split_side
 from moodtide.models import methods
-from moodtide.models.classifier import Classifier, class_number
+from moodtide.models.classifier import Classifier, with_label
 from moodtide.models.embeddings import word_vectors
 from moodtide.operators import metrics
 from moodtide.operators.cleaning import clean_tweets
@@ -41,7 +41,7 @@ class Learned:
 
     def scored(self) -> DataFrame:
         """All examples with their class number ``label`` and the classifier's scores."""
-        return self.classifier.score(self.examples).withColumn("label", class_number(self.classifier.classes))
+        return with_label(self.classifier.score(self.examples), self.classifier.classes)
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.errors import InputError
@@ -59,32 +59,21 @@ class Classifier:
         classes = self.classes
         scored = self.pipeline.transform(clean.withColumn("words", tokens("text_clean")))
         scored = scored.withColumn("probability", vector_to_array("probability"))
-        # A class without training rows has no place in the list.
-        by_name = [F.coalesce(F.get("probability", classes.index(name)), F.lit(0.0)) for name in SENTIMENTS]
         return scored.select(
             *clean.columns,
             "prediction",
             "predicted",
             F.array_max("probability").alias("confidence"),
             "probability",
-            *[probability.alias(name) for probability, name in zip(by_name, PROBABILITY_COLUMNS)],
+            *[F.get("probability", classes.index(name)).alias(f"p_{name}") for name in SENTIMENTS],
         )
 
     def top_terms(self, spark: SparkSession, count: int = 10) -> DataFrame:
         """For each ``sentiment``, the terms of a logistic regression with the greatest ``weight`` above 0."""
-        terms = self.terms
+        terms, classes = self.terms, self.classes
         weights = self._stage(LogisticRegressionModel).coefficientMatrix.toArray()[:, : len(terms)]
-        if len(weights) == 1:
-            # With two classes there is one row of weights, which speaks for the second class and against the first.
-            weights = np.vstack([-weights, weights])
-        table = pa.table(
-            {
-                "sentiment": np.repeat(self.classes[: len(weights)], len(terms)),
-                "term": terms * len(weights),
-                "weight": weights.ravel(),
-            }
-        )
-        speaking_for = spark.createDataFrame(table).where(F.col("weight") > 0)
+        cells = {"sentiment": np.repeat(classes, len(terms)), "term": terms * len(classes), "weight": weights.ravel()}
+        speaking_for = spark.createDataFrame(pa.table(cells)).where(F.col("weight") > 0)
         ranked = top_per_group(speaking_for, "sentiment", count, F.desc("weight"), "term")
         return ranked.select("sentiment", "position", "term", "weight")
 
@@ -95,6 +84,9 @@ class Classifier:
         raise InputError(f"This model has no {kind.__name__} stage.")
 
 
-def class_number(classes: list[str], sentiment: str = "sentiment") -> Column:
-    """The place of a row's sentiment in ``classes``, as the double that Spark ML expects."""
-    return (F.array_position(F.lit(classes), F.col(sentiment)) - 1).cast("double")
+def with_label(rows: DataFrame, classes: list[str]) -> DataFrame:
+    """Add ``label``, the place of a row's ``sentiment`` in ``classes``.
+
+    The column tells Spark ML of all classes, so a model also scores one that had no training rows.
+    """
+    return StringIndexerModel.from_labels(classes, inputCol="sentiment", outputCol="label").transform(rows)

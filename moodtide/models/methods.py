@@ -15,7 +15,7 @@ from moodtide.functions.columns import sentiment_counts
 from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.functions.sampling import SEED
 from moodtide.functions.text import tokens
-from moodtide.models.classifier import Classifier, class_number
+from moodtide.models.classifier import Classifier, with_label
 from moodtide.models.examples import ENGAGEMENT_COUNTS
 from moodtide.operators.features import Vocabulary, term_counter
 
@@ -95,7 +95,7 @@ def fit(rows: DataFrame, class_rows: Mapping[str, int], method: Method = word_co
     classes = sorted(SENTIMENTS, key=lambda name: (-class_rows[name], name))
     stages = method(TrainingSet(rows, class_rows, Vocabulary.learn(rows)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    prepared = rows.withColumns({"words": tokens("text_clean"), "label": class_number(classes)})
+    prepared = with_label(rows.withColumn("words", tokens("text_clean")), classes)
     return Classifier(Pipeline(stages=[*stages, naming]).fit(prepared))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.columns import evaluate_once
 from moodtide.functions.labels import KeywordLists, country, keyword_sentiment
 from moodtide.functions.lexicon import OTHER_COUNTRY, SENTIMENT_KEYWORDS, TARGET_LANGUAGES
-from moodtide.functions.text import clean, survives_cleaning
+from moodtide.functions.text import clean, is_plain_word, only_words, survives_cleaning, without_links_and_mentions
 from moodtide.functions.times import written_date
 
 
@@ -28,8 +28,15 @@ def clean_tweets(tweets: DataFrame, languages: Sequence[str] = TARGET_LANGUAGES)
 
 
 def labelled_tweets(tweets: DataFrame, keywords: KeywordLists = SENTIMENT_KEYWORDS) -> DataFrame:
-    """The clean tweets with their keyword ``sentiment``."""
-    return clean_tweets(tweets).withColumn("sentiment", keyword_sentiment(keywords=keywords))
+    """The clean tweets with their keyword ``sentiment``.
+
+    Plain words are looked for halfway through cleaning, so a query that needs only the label skips the second half.
+    """
+    sentiment = keyword_sentiment(keywords=keywords)
+    if "text_clean" in tweets.columns or not all(is_plain_word(word) for words in keywords.values() for word in words):
+        return clean_tweets(tweets).withColumn("sentiment", sentiment)
+    half_clean = tweets.where(is_clean_tweet()).withColumn("text_clean", without_links_and_mentions("text"))
+    return half_clean.withColumns({"text_clean": only_words("text_clean"), "sentiment": sentiment})
 
 
 def with_place_and_date(tweets: DataFrame) -> DataFrame:

@@ -4,13 +4,18 @@ Every pass ends in a table in the shared folder, so lineage stays short and a lo
 No node's neighbours are ever gathered in one row, and joins on nodes with very many edges avoid the shuffle.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from moodtide.operators.joins import has_key, hot_keys, lookup_join
-from moodtide.workspace import materialize
+from moodtide.workspace import PassResults, cached, materialize
+
+# Once contraction has left no more edges than this, one task settles them faster than further passes would.
+REMAINDER_EDGES = 200_000
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -23,57 +28,47 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
     degrees = ends.groupBy("node").agg(F.sum(1 - F.col("end")).alias("out_links"), F.sum("end").alias("in_links"))
     degrees = materialize(degrees, "degrees")
-    nodes = max(degrees.count(), 1)
+    nodes = degrees.count()
+    if not nodes:
+        return degrees.select("node", F.lit(0.0).alias("score"), "in_links")
 
     hot = hot_keys(links, "source")
     is_hot = has_key("source", hot)
     weighted = lookup_join(links, degrees.select(F.col("node").alias("source"), "out_links"), "source", hot=hot)
-    # Kept partitioned and sorted by source, so that each pass shuffles scores but not links.
-    ordinary = weighted.where(~is_hot).repartition("source").sortWithinPartitions("source").persist()
     from_hubs = materialize(weighted.where(is_hot), "hub-links") if hot else None
 
-    base = 1 / nodes
+    passes = PassResults("scores")
+    base, over_links = 1 / nodes, F.coalesce("arrived", F.lit(0.0))
     arrived = degrees.select("node", F.lit(0.0).alias("arrived")).limit(0)
-    try:
+    # Kept partitioned and sorted by source, so that each pass shuffles scores but not links.
+    with cached(weighted.where(~is_hot).repartition("source").sortWithinPartitions("source")) as ordinary:
         for _ in range(iterations):
             at_sources = arrived.withColumnRenamed("node", "source")
             sent = ordinary.join(at_sources, "source", "left")
             if from_hubs is not None:
                 at_hubs = F.broadcast(at_sources.where(is_hot))  # One row per hot key.
                 sent = sent.unionByName(from_hubs.join(at_hubs, "source", "left"))
-            share = damping * (base + F.coalesce("arrived", F.lit(0.0))) / F.col("out_links")
+            share = damping * (base + over_links) / F.col("out_links")
             received = sent.groupBy(F.col("target").alias("node")).agg(F.sum(share).alias("arrived"))
             total = Observation()
-            arrived = materialize(received.observe(total, F.sum("arrived").alias("arrived")), "scores")
-            base = (1 - (total.get["arrived"] or 0.0)) / nodes
-    finally:
-        ordinary.unpersist()
-    score = base + F.coalesce("arrived", F.lit(0.0))
-    return degrees.join(arrived, "node", "left").select("node", score.alias("score"), "in_links")
+            arrived = passes.store(received.observe(total, F.sum("arrived").alias("arrived")))
+            base = (1 - total.get["arrived"]) / nodes
+    return degrees.join(arrived, "node", "left").select("node", (base + over_links).alias("score"), "in_links")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and its ``component``, named by some member, for undirected edges between different ``a`` and ``b``.
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+    """``node`` and its ``component``, named by some member, for stored edges between different ``a`` and ``b``.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node joins the neighbour, or itself, that
     comes first in a fresh random order, and the groups become the nodes of the next pass. The graph shrinks by a
     constant factor on average, so even a long chain takes a logarithmic number of passes.
     """
     mappings = []
-    while not mappings or not edges.isEmpty():
-        seed = F.lit(len(mappings))
-        first_end = F.least(*[F.struct(F.xxhash64(seed, end).alias("draw"), F.col(end).alias("end")) for end in "ab"])
-        ends = edges.select(first_end.alias("first"), F.explode(F.array("a", "b")).alias("node"))
-        mapping = materialize(ends.groupBy("node").agg(F.min("first")["end"].alias("component")), "contraction")
+    while not mappings or edges.count() > remainder_edges:
+        mapping, edges = _contract(edges, seed=len(mappings))
         mappings.append(mapping)
-        hot = hot_keys(ends, "node")
-        for end in "ab":
-            moved = lookup_join(edges, mapping.toDF(end, "component"), end, hot=hot)
-            edges = moved.drop(end).withColumnRenamed("component", end)
-        crossing = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(crossing.select(*unordered_ends("a", "b")).distinct(), "contracted-edges")
-
-    components = mappings.pop()
+
+    components = materialize(edges.coalesce(1).mapInArrow(_union_find, edges.schema), "components")
     for mapping in reversed(mappings):
         resolved = lookup_join(mapping, components.toDF("component", "final"), "component", "left")
         components = resolved.select("node", F.coalesce("final", "component").alias("component"))
@@ -89,7 +84,7 @@ def unordered_ends(one: str, other: str) -> tuple[Column, Column]:
 def find_roots(children: DataFrame) -> DataFrame:
     """``node``, ``root`` and ``depth`` for a stored table with one ``parent`` per ``node``.
 
-    A parent without a row of its own is a root. Nodes that never reach one, because of a cycle, are left out.
+    A parent without a row of its own is a root. Nodes that never reach one, because of a cycle, get nulls.
 
     Pointer jumping: each pass replaces a node's ancestor by that ancestor's own, so the distance covered doubles
     and a chain of n nodes takes log2(n) passes. Depths have no gaps, so once a pass brings no further node to its
@@ -106,9 +101,46 @@ def find_roots(children: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"),
             F.coalesce("ends_at_root", F.lit(True)).alias("at_root"),
         )
+        progress = Observation()
+        jumped = jumped.observe(progress, F.count_if("at_root").alias("arrived"), F.count("*").alias("nodes"))
         jumped = materialize(jumped, "ancestors")
+        if progress.get["arrived"] in (0, progress.get["nodes"]):
+            break
         finished.append(jumped.where("at_root"))
         pending = jumped.where(~F.col("at_root"))
-        arrived, under_way = jumped.agg(F.count_if("at_root"), F.count_if(~F.col("at_root"))).first()
-        if not arrived or not under_way:
-            return reduce(DataFrame.unionByName, finished).select("node", F.col("ancestor").alias("root"), "depth")
+
+    at_root = F.col("at_root")
+    return reduce(DataFrame.unionByName, finished, jumped).select(
+        "node", F.when(at_root, F.col("ancestor")).alias("root"), F.when(at_root, F.col("depth")).alias("depth")
+    )
+
+
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: the group (``component``) that each ``node`` joins, and the edges that remain between groups."""
+    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in "ab"]
+    ends = edges.select(F.least(*draws).alias("first"), F.explode(F.array("a", "b")).alias("node"))
+    mapping = materialize(ends.groupBy("node").agg(F.min("first")["end"].alias("component")), "contraction")
+    hot = hot_keys(ends, "node")
+    for end in "ab":
+        moved = lookup_join(edges, mapping.toDF(end, "component"), end, hot=hot)
+        edges = moved.drop(end).withColumnRenamed("component", end)
+    crossing = edges.where(F.col("a") != F.col("b")).select(*unordered_ends("a", "b"))
+    return mapping, materialize(crossing.distinct(), "contracted-edges")
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the edges of one task: every node, beside the representative of its component."""
+    parents, schema = {}, None
+
+    def representative(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        schema = batch.schema
+        for one, other in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[representative(one)] = representative(other)
+    if nodes := list(parents):
+        yield pa.record_batch([nodes, [representative(node) for node in nodes]], schema=schema)

@@ -11,6 +11,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.sources.tables import estimated_bytes
+
+# A table below this size fits into one task as a whole, so none of its keys can be too heavy.
+SMALL_TABLE_BYTES = 8 * 1024**2
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 64 * 1024**2
@@ -23,6 +27,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
 
     This runs ``rows`` once for the key column alone, so pass a stored table or a simple projection of one.
     """
+    if estimated_bytes(rows) < SMALL_TABLE_BYTES:
+        return {}
     probe = rows.select(key).where(F.col(key).isNotNull()).sample(_PROBE_FRACTION, seed=0)
     heavy = probe.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
     heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()

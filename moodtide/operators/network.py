@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.text import mentioned_handles
 from moodtide.operators.graphs import connected_components, find_roots, page_rank, unordered_ends
-from moodtide.operators.joins import lookup_join
+from moodtide.operators.joins import hot_keys, lookup_join
 from moodtide.operators.latest import latest_rows
 from moodtide.workspace import materialize
 
@@ -47,19 +47,16 @@ def threads(tweets: DataFrame) -> DataFrame:
     A reply to a missing tweet begins a thread of its own. Tweets in or below a cycle of replies get nulls.
     """
     latest = materialize(latest_rows(tweets, "reply_to_id").toDF("node", "parent"), "reply-links")
-    replies = latest.where(F.col("parent").isNotNull())
-    present = latest.select(F.col("node").alias("parent"))
-    children = materialize(lookup_join(replies, present, "parent", "left_semi"), "replies")
+    is_reply = F.col("parent").isNotNull()
+    present = latest.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
+    replies = materialize(lookup_join(latest.where(is_reply), present, "parent", "left"), "replies")
 
-    rooted = find_roots(children)
+    traced = find_roots(replies.where("has_parent"))
+    rooted, stranded = traced.where(F.col("root").isNotNull()), traced.where(F.col("root").isNull())
     sizes = rooted.groupBy("root").agg((F.count("*") + 1).alias("thread_size"))
-    below_roots = children.select("node").join(lookup_join(rooted, sizes, "root"), "node", "left")
-    roots = (
-        latest.join(children, "node", "left_anti")
-        .select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
-        .join(sizes, "root", "left")
-        .fillna(1, ["thread_size"])
-    )
-    return roots.unionByName(below_roots).select(
+    roots = latest.where(~is_reply).unionByName(replies.where(F.col("has_parent").isNull()).drop("has_parent"))
+    members = roots.select("node", F.col("node").alias("root"), F.lit(0).alias("depth")).unionByName(rooted)
+    sized = lookup_join(members, sizes, "root", "left", hot=hot_keys(rooted, "root")).fillna(1, ["thread_size"])
+    return sized.unionByName(stranded, allowMissingColumns=True).select(
         F.col("node").alias("tweet_id"), F.col("root").alias("root_id"), F.col("depth").cast("int"), "thread_size"
     )

@@ -1,6 +1,6 @@
 """Messages that many accounts repost or copy."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.lexicon import TARGET_LANGUAGES
@@ -36,3 +36,23 @@ def widely_shared_messages(tweets: DataFrame, min_accounts: int = MIN_ACCOUNTS)
         )
         .where(F.col("users") >= min_accounts)
     )
+
+
+def cascades(tweets: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """How each widely shared message travels: one row for every day on which further accounts take it up.
+
+    ``new_users`` counts those accounts, ``audience`` sums their followers, and ``users_so_far`` includes earlier
+    days. Undated tweets and those without an author are left out. The window sees one row per day of a message.
+    """
+    adoptions = (
+        latest_messages(tweets, "user_followers")
+        .dropna(subset=["date", "user_id"])
+        .groupBy("message", "user_id")
+        .agg(F.min("date").alias("date"), F.max(F.greatest("user_followers", F.lit(0))).alias("followers"))
+    )
+    daily = adoptions.groupBy("message", "date").agg(
+        F.count("*").alias("new_users"), F.sum("followers").alias("audience")
+    )
+    days = Window.partitionBy("message")
+    users = {"users_so_far": F.sum("new_users").over(days.orderBy("date")), "users": F.sum("new_users").over(days)}
+    return daily.withColumns(users).where(F.col("users") >= min_accounts).drop("users")

@@ -27,6 +27,11 @@ def message_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.widely_shared_messages(load_table(spark, data_dir, "tweets"))
 
 
+def message_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-by-day spread of every widely shared message through new accounts and their audience."""
+    return spread.cascades(load_table(spark, data_dir, "tweets"))
+
+
 def user_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's volume, rhythm, response and audience."""
     return account_behaviour(load_table(spark, data_dir, "tweets"))

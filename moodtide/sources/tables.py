@@ -48,6 +48,11 @@ def replace_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = (
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate, which for a stored table follows from its files. No job is run."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def reading(path: str) -> Iterator[None]:
     """Turn a failure to open ``path`` into a short ``InputError`` that names it."""

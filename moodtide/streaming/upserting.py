@@ -81,7 +81,8 @@ def _corrections(counted: DataFrame, arrived: DataFrame) -> DataFrame:
         interactions = sign * F.coalesce(retweets, F.lit(0))
         return F.struct(F.col(date).alias("date"), sign.alias("tweets"), interactions.alias("interactions"))
 
-    compared = arrived.join(counted.toDF("tweet_id", "old_collected_at", "old_date", "old_retweets"), "tweet_id", "left")
+    old = counted.toDF("tweet_id", "old_collected_at", "old_date", "old_retweets")
+    compared = arrived.join(old, "tweet_id", "left")
     was_counted = F.col("old_collected_at").isNotNull()
     newer = compared.where(~was_counted | (F.col("collected_at") > F.col("old_collected_at")))
     entries = F.array(entry("date", "retweets", F.lit(1)), entry("old_date", "old_retweets", -was_counted.cast("int")))

@@ -17,8 +17,9 @@ from moodtide.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"moodtide-{uuid.uuid4().hex}"
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_RUN_NAME = f"moodtide-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,16 +35,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"
+    """A path that nothing has used yet, in this process's own part of the shared folder."""
+    run_folder = f"{shared_folder(spark)}/{_RUN_NAME}"
+    _run_folders.add(run_folder)
+    return f"{run_folder}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table, free of its lineage."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, name)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _store(frame, scratch_folder(frame.sparkSession, name))
+
+
+class PassResults:
+    """The results of an iterative algorithm in which a pass needs only the one before it. Only the last is kept."""
+
+    def __init__(self, name: str):
+        self.name = name
+        self._folder: str | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the table that the last call returned becomes invalid."""
+        folder = scratch_folder(frame.sparkSession, self.name)
+        stored = _store(frame, folder)
+        if self._folder:
+            filesystem.remove_tree(frame.sparkSession, self._folder)
+        self._folder = folder
+        return stored
 
 
 @contextmanager
@@ -57,4 +74,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables that this process wrote. Results that still read from them become invalid."""
-    filesystem.remove_tree(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    while _run_folders:
+        filesystem.remove_tree(spark, _run_folders.pop())
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -15,7 +15,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
