@@ -103,8 +103,11 @@ def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify tweets with a saved model."""
-    score = score_by_day if options.by_day else score_tweets
-    _show(score(labelled_tweets(_tweets(spark, options.tweets)), options.model, options.output))
+    tweets = _tweets(spark, options.tweets)
+    if options.by_day:
+        _show(score_by_day(labelled_tweets(tweets), options.model, options.output))
+    else:
+        _show(score_tweets(tweets, options.model, options.output))
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,18 +1,18 @@
 """Small expression helpers that several reports share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.lexicon import SENTIMENTS
 
 
-def evaluate_once(expression: Column) -> Column:
-    """The value of a costly expression, shielded from filter pushdown.
+def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """``withColumn`` for a costly expression that is filtered on afterwards.
 
     Catalyst moves a filter below a projection by copying the projected expression into it, which computes it again
     for every mention. It does not move filters below a generator.
     """
-    return F.explode(F.array(expression))
+    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -30,7 +30,6 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def sentiment_counts(column: str = "sentiment", weight: str | None = None) -> list[Column]:
-    """The aggregates ``positive``, ``negative`` and ``neutral``: rows of each class, or their summed ``weight``."""
-    amount = F.lit(1) if weight is None else F.col(weight)
-    return [sum_or_zero(F.when(F.col(column) == name, amount)).alias(name) for name in SENTIMENTS]
+def sentiment_counts(column: str = "sentiment") -> list[Column]:
+    """The aggregates ``positive``, ``negative`` and ``neutral``: the number of rows of each class."""
+    return [F.count_if(F.col(column) == name).alias(name) for name in SENTIMENTS]

@@ -1,8 +1,9 @@
-"""Labels from short, ordered keyword lists. Keywords are literal text and also match inside words."""
+"""Labels from short, ordered keyword lists. Keywords are literal text and also match inside words.
+
+Lists of more than a hundred or so keywords belong in a rule table; see ``moodtide.operators.rules``.
+"""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +15,9 @@ KeywordLists = Mapping[str, Sequence[str]]
 _CYRILLIC_LEAD_BYTE = b"\xd0"
 
 
-def first_matching_label(text: Column, keywords: KeywordLists, default: str) -> Column:
-    """The first label with a keyword anywhere in ``text``; ``default`` if there is none or the text is null."""
-    choices = [F.when(_contains_any(text, words), label) for label, words in keywords.items()]
-    return F.coalesce(*choices, F.lit(default))
-
-
 def keyword_sentiment(text_clean: str = "text_clean", keywords: KeywordLists = SENTIMENT_KEYWORDS) -> Column:
     """Positive, negative or neutral. Positive is tried first, so "war and peace" is positive."""
-    return first_matching_label(F.col(text_clean), keywords, NEUTRAL)
+    return _first_matching_label(f"`{text_clean}`", keywords, NEUTRAL)
 
 
 def country(location: str = "location", keywords: KeywordLists = COUNTRY_KEYWORDS) -> Column:
@@ -31,17 +26,28 @@ def country(location: str = "location", keywords: KeywordLists = COUNTRY_KEYWORD
     Short keywords catch more than their country: "Germany" holds ``ny`` and gives USA. Pass other ``keywords``
     to change that.
     """
-    return first_matching_label(F.lower(location), keywords, OTHER_COUNTRY)
+    return _first_matching_label(f"lower(`{location}`)", keywords, OTHER_COUNTRY)
+
 
+def _first_matching_label(text: str, keywords: KeywordLists, default: str) -> Column:
+    """The first label with a keyword in the SQL expression ``text``. As SQL, all tests reach Spark in one call."""
+    # A null check per keyword would make the generated method too long for the JVM to compile.
+    text = f"coalesce({text}, '')"
+    cases = [f"WHEN {_contains_any(text, words)} THEN {_quoted(label)}" for label, words in keywords.items() if words]
+    return F.expr(f"CASE {' '.join(cases)} ELSE {_quoted(default)} END") if cases else F.lit(default)
 
-def _contains_any(text: Column, words: Sequence[str]) -> Column:
+
+def _contains_any(text: str, words: Sequence[str]) -> str:
     """Plain substring tests, which scan bytes directly and are much faster than one regular expression.
 
     Most Cyrillic words start with the same byte, so one scan for it rules them all out in a text of another script.
     """
-    cyrillic = [word for word in words if word.encode().startswith(_CYRILLIC_LEAD_BYTE)]
-    tests = [text.contains(word) for word in words if word not in cyrillic]
-    if cyrillic:
-        may_match = F.contains(text.cast("binary"), F.lit(_CYRILLIC_LEAD_BYTE))
-        tests.append(may_match & reduce(operator.or_, map(text.contains, cyrillic)))
-    return reduce(operator.or_, tests, F.lit(False))
+    tests = {word: f"contains({text}, {_quoted(word)})" for word in words}
+    cyrillic = [tests.pop(word) for word in list(tests) if word.encode().startswith(_CYRILLIC_LEAD_BYTE)]
+    may_be_cyrillic = f"contains(binary({text}), X'{_CYRILLIC_LEAD_BYTE.hex()}')"
+    guarded = [f"{may_be_cyrillic} AND ({' OR '.join(cyrillic)})"] if cyrillic else []
+    return " OR ".join([*tests.values(), *guarded])
+
+
+def _quoted(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.operators.records import ACCEPTED, clean_tweets_from_files, clean_tweets_from_json, record_verdict
+from moodtide.operators.cleaning import clean_tweets
+from moodtide.operators.records import ACCEPTED, clean_tweets_from_files, record_verdict, type_json_lines
 from moodtide.sources.exports import open_exports
 from moodtide.sources.json_lines import open_json_lines
 from moodtide.sources.schemas import TWEET_FIELDS
@@ -35,7 +36,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> Ingested:
 
 def ingest_json(spark: SparkSession, source: str, output: str) -> Ingested:
     """Turn JSON lines into the clean tweet table, keeping where each row came from. Malformed lines are skipped."""
-    return _store_and_count(clean_tweets_from_json(open_json_lines(spark, source)), output)
+    return _store_and_count(clean_tweets(type_json_lines(open_json_lines(spark, source))), output)
 
 
 def validate_records(records: DataFrame, output: str) -> DataFrame:

@@ -9,6 +9,7 @@ from moodtide.operators.records import type_records
 from moodtide.sources.layered import LayeredTable
 from moodtide.sources.schemas import TWEET_FIELDS, TYPED_TWEET
 
+_SCHEMA = f"{TYPED_TWEET}, origin string, delivery int"
 _VALUES = [name for name in TWEET_FIELDS if name != "tweet_id"]
 
 
@@ -16,7 +17,7 @@ class TweetStore:
     """One row per ``tweet_id``. Its ``origin`` says whether it was kept from the start, replaced or inserted."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = LayeredTable(spark, folder, f"{TYPED_TWEET}, origin string, delivery int", _last_delivered)
+        self.table = LayeredTable(spark, folder, _SCHEMA, ["tweet_id"], _last_delivered)
 
     def create(self, tweets: DataFrame) -> None:
         """Start the table with the latest fetch of each of ``tweets``."""

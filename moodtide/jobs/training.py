@@ -39,9 +39,10 @@ class Learned:
     examples: DataFrame
     rows: int
 
-    def scored(self) -> DataFrame:
-        """All examples with their class number ``label`` and the classifier's scores."""
-        return with_label(self.classifier.score(self.examples), self.classifier.classes)
+    def scored(self, split: str | None = None) -> DataFrame:
+        """The examples, all or of one ``split``, with their class number ``label`` and the classifier's scores."""
+        examples = self.examples if split is None else self.examples.where(F.col("split") == split)
+        return with_label(self.classifier.score(examples), self.classifier.classes)
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def train_and_test(
     learned = learn(examples, settings)
     learned.classifier.save(model_folder)
     columns = [*PREDICTION_FIELDS, "probability"] if settings.curves else PREDICTION_FIELDS
-    predictions = replace_table(learned.scored().where(F.col("split") == "test").select(*columns), predictions_folder)
+    predictions = replace_table(learned.scored("test").select(*columns), predictions_folder)
 
     summary = metrics.summary_scores(metrics.confusion_counts(predictions))
     figures = summary.select("accuracy", "weighted_f1", "macro_f1").first().asDict()

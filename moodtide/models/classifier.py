@@ -20,7 +20,7 @@ from moodtide.errors import InputError
 from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.functions.text import tokens
 from moodtide.operators.ranking import top_per_group
-from moodtide.sources.tables import reading
+from moodtide.sources.tables import check_replaceable, reading
 
 PROBABILITY_COLUMNS = tuple(f"p_{name}" for name in SENTIMENTS)
 
@@ -38,6 +38,7 @@ class Classifier:
 
     def save(self, folder: str) -> None:
         """Store the model with its vocabulary and class names, in place of an earlier one."""
+        check_replaceable(SparkSession.active(), folder, marker="metadata/{_SUCCESS,_temporary,part-*}")
         self.pipeline.write().overwrite().save(folder)
 
     @property

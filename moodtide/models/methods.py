@@ -1,9 +1,10 @@
-"""The ways to learn a sentiment classifier. Each lists the Spark ML stages that lead from ``words`` to a class."""
+"""The ways to learn a sentiment classifier. Each lists the stages from ``words`` to ``features``, then an estimator."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+import pyarrow as pa
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct, IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.linalg import Vectors
@@ -18,6 +19,7 @@ from moodtide.functions.text import tokens
 from moodtide.models.classifier import Classifier, with_label
 from moodtide.models.examples import ENGAGEMENT_COUNTS
 from moodtide.operators.features import Vocabulary, term_counter
+from moodtide.workspace import cached
 
 # The settings of the standard logistic regression.
 LOGISTIC_SETTINGS = {"maxIter": 10, "regParam": 0.01, "elasticNetParam": 0.8}
@@ -29,6 +31,9 @@ BEHAVIOUR_SETTINGS = {"maxIter": 20, "regParam": 0.003, "elasticNetParam": 0.8}
 FOREST_SETTINGS = {"numTrees": 16, "maxDepth": 20, "maxBins": 4, "featureSubsetStrategy": "onethird", "seed": SEED}
 FOREST_TERMS = 128
 
+# Equal training rows are merged into at most this many weighted ones, so that bagging can still draw a part of them.
+_BUNDLES = 16
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -66,8 +71,12 @@ def forest(training: TrainingSet) -> Stages:
     """A random forest on the counts of the vocabulary's most telling terms.
 
     Spark's trees hold every feature of every row, zeros too, so leaving out the idle terms saves most of the memory.
+    Most rows are then equal to many others, and are passed on as weights.
     """
-    return [term_counter(_telling_terms(training, FOREST_TERMS), "features"), RandomForestClassifier(**FOREST_SETTINGS)]
+    return [
+        term_counter(_telling_terms(training, FOREST_TERMS), "features"),
+        RandomForestClassifier(weightCol="rows", **FOREST_SETTINGS),
+    ]
 
 
 def words_and_behaviour(training: TrainingSet) -> Stages:
@@ -93,10 +102,19 @@ def fit(rows: DataFrame, class_rows: Mapping[str, int], method: Method = word_co
     if not any(class_rows.values()):
         raise InputError("There are no clean tweets to train on.")
     classes = sorted(SENTIMENTS, key=lambda name: (-class_rows[name], name))
-    stages = method(TrainingSet(rows, class_rows, Vocabulary.learn(rows)))
+    *feature_stages, estimator = method(TrainingSet(rows, class_rows, Vocabulary.learn(rows)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    prepared = with_label(rows.withColumn("words", tokens("text_clean")), classes)
-    return Classifier(Pipeline(stages=[*stages, naming]).fit(prepared))
+    described = PipelineModel(feature_stages).transform(rows.withColumn("words", tokens("text_clean")))
+    labelled = with_label(described, classes)
+    vectors = _merge_equal_rows(labelled) if estimator.isSet("weightCol") else labelled.select("features", "label")
+    # Estimators go over their input several times before they start to iterate.
+    with cached(vectors):
+        return Classifier(PipelineModel([*feature_stages, estimator.fit(vectors), naming]))
+
+
+def _merge_equal_rows(labelled: DataFrame) -> DataFrame:
+    bundle = F.pmod(F.xxhash64("tweet_id"), F.lit(_BUNDLES)).alias("bundle")
+    return labelled.groupBy("features", "label", bundle).agg(F.count("*").alias("rows"))
 
 
 def _telling_terms(training: TrainingSet, count: int) -> list[str]:
@@ -108,5 +126,6 @@ def _telling_terms(training: TrainingSet, count: int) -> list[str]:
     observed = uses.groupBy("term").agg(F.count("*").alias("rows"), *sentiment_counts())
     expected = {name: F.col("rows") * (rows / training.size) for name, rows in training.class_rows.items() if rows}
     statistic = sum((F.col(name) - rows) ** 2 / rows for name, rows in expected.items())
-    chosen = observed.where(F.col("term").isin(terms)).orderBy(statistic.desc(), "term").limit(count)
+    known = training.rows.sparkSession.createDataFrame(pa.table({"term": terms}))
+    chosen = observed.join(F.broadcast(known), "term", "left_semi").orderBy(statistic.desc(), "term").limit(count)
     return [row.term for row in chosen.collect()]

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.columns import evaluate_once
+from moodtide.functions.columns import with_column_once
 from moodtide.functions.labels import KeywordLists, country
 from moodtide.functions.lexicon import OTHER_COUNTRY, SENTIMENT_KEYWORDS, TARGET_LANGUAGES
 from moodtide.operators.cleaning import clean_tweets, is_clean_tweet
@@ -66,9 +66,9 @@ def sentiment_keyword_hits(tweets: DataFrame, keywords: KeywordLists = SENTIMENT
 def unrecognised_places(tweets: DataFrame, count: int = 100) -> DataFrame:
     """The locations with most ``users`` that no country keyword matches."""
     places = (
-        tweets.select("user_id", F.lower(F.trim("location")).alias("place"), evaluate_once(country()).alias("country"))
-        .where((F.col("place") != "") & (F.col("country") == OTHER_COUNTRY))
-        .groupBy("place")
+        with_column_once(tweets.where(F.trim("location") != ""), "country", country())
+        .where(F.col("country") == OTHER_COUNTRY)
+        .groupBy(F.lower(F.trim("location")).alias("place"))
         .agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("tweet_rows"))
     )
     return top(places, count, F.desc("users"), "place").select("place", "position", "users", "tweet_rows")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.columns import evaluate_once
+from moodtide.functions.columns import with_column_once
 from moodtide.functions.labels import KeywordLists, country, keyword_sentiment
 from moodtide.functions.lexicon import OTHER_COUNTRY, SENTIMENT_KEYWORDS, TARGET_LANGUAGES
 from moodtide.functions.text import clean, is_plain_word, only_words, survives_cleaning, without_links_and_mentions
@@ -46,10 +46,9 @@ def with_place_and_date(tweets: DataFrame) -> DataFrame:
 
 def in_key_countries(tweets: DataFrame) -> DataFrame:
     """The rows whose location lies in a key country, with that country as ``user_location``."""
-    located = tweets.withColumn("user_location", evaluate_once(country()))
-    return located.where(F.col("user_location") != OTHER_COUNTRY)
+    return with_column_once(tweets, "user_location", country()).where(F.col("user_location") != OTHER_COUNTRY)
 
 
 def dated(tweets: DataFrame) -> DataFrame:
     """The rows with a readable creation time, with its day as ``date``."""
-    return tweets.withColumn("date", evaluate_once(written_date("created_at"))).where(F.col("date").isNotNull())
+    return with_column_once(tweets, "date", written_date("created_at")).where(F.col("date").isNotNull())

@@ -4,18 +4,19 @@ Every pass ends in a table in the shared folder, so lineage stays short and a lo
 No node's neighbours are ever gathered in one row, and joins on nodes with very many edges avoid the shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from moodtide.operators.joins import has_key, hot_keys, lookup_join
+from moodtide.functions.columns import sums
+from moodtide.operators.joins import has_key, hot_key_threshold, hot_keys, lookup_join
 from moodtide.workspace import PassResults, cached, materialize
 
 # Once contraction has left no more edges than this, one task settles them faster than further passes would.
-REMAINDER_EDGES = 200_000
+REMAINDER_EDGES = 100_000
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -27,33 +28,22 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = materialize(links, "links")
     ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
     degrees = ends.groupBy("node").agg(F.sum(1 - F.col("end")).alias("out_links"), F.sum("end").alias("in_links"))
-    degrees = materialize(degrees, "degrees")
-    nodes = degrees.count()
-    if not nodes:
-        return degrees.select("node", F.lit(0.0).alias("score"), "in_links")
-
-    hot = hot_keys(links, "source")
-    is_hot = has_key("source", hot)
-    weighted = lookup_join(links, degrees.select(F.col("node").alias("source"), "out_links"), "source", hot=hot)
-    from_hubs = materialize(weighted.where(is_hot), "hub-links") if hot else None
-
-    passes = PassResults("scores")
-    base, over_links = 1 / nodes, F.coalesce("arrived", F.lit(0.0))
-    arrived = degrees.select("node", F.lit(0.0).alias("arrived")).limit(0)
-    # Kept partitioned and sorted by source, so that each pass shuffles scores but not links.
-    with cached(weighted.where(~is_hot).repartition("source").sortWithinPartitions("source")) as ordinary:
-        for _ in range(iterations):
-            at_sources = arrived.withColumnRenamed("node", "source")
-            sent = ordinary.join(at_sources, "source", "left")
-            if from_hubs is not None:
-                at_hubs = F.broadcast(at_sources.where(is_hot))  # One row per hot key.
-                sent = sent.unionByName(from_hubs.join(at_hubs, "source", "left"))
-            share = damping * (base + over_links) / F.col("out_links")
-            received = sent.groupBy(F.col("target").alias("node")).agg(F.sum(share).alias("arrived"))
-            total = Observation()
-            arrived = passes.store(received.observe(total, F.sum("arrived").alias("arrived")))
-            base = (1 - total.get["arrived"]) / nodes
-    return degrees.join(arrived, "node", "left").select("node", (base + over_links).alias("score"), "in_links")
+    # The passes join on numbers, which is much cheaper than on names. Once stored, the numbers cannot change.
+    nodes = materialize(degrees.withColumn("number", F.monotonically_increasing_id()), "nodes")
+    node_count, link_count = nodes.agg(F.count("*"), F.sum("in_links")).first()
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("score"), "in_links")
+
+    is_hub = F.col("out_links") + F.col("in_links") >= hot_key_threshold(2 * link_count)
+    hubs = dict(nodes.where(is_hub).select("node", "number").collect())
+    senders = nodes.select(F.col("node").alias("source"), "number", "out_links")
+    receivers = nodes.select(F.col("node").alias("target"), F.col("number").alias("receiver"))
+    numbered = lookup_join(lookup_join(links, senders, "source", hot=hubs), receivers, "target", hot=hubs)
+    numbered = materialize(numbered.select("number", "receiver", "out_links"), "numbered-links")
+
+    surplus, base = _pass_scores_on(numbered, hubs.values(), node_count, iterations, damping)
+    score = base * (1 + F.coalesce("surplus", F.lit(0.0)))
+    return nodes.join(surplus, "number", "left").select("node", score.alias("score"), "in_links")
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
@@ -115,6 +105,31 @@ def find_roots(children: DataFrame) -> DataFrame:
     )
 
 
+def _pass_scores_on(
+    links: DataFrame, hubs: Collection[int], node_count: int, iterations: int, damping: float
+) -> tuple[DataFrame, float]:
+    """Each node ``number``'s final ``surplus`` over the common base, as a multiple of that base, and the base itself.
+
+    In these units the join and the aggregation are the same code in every pass, so they are compiled only once.
+    """
+    passes, is_hub = PassResults("scores"), has_key("number", hubs)
+    surplus, base = links.select("number", F.lit(0.0).alias("surplus")).limit(0), 1 / node_count
+    shares = F.sum((1 + F.coalesce("surplus", F.lit(0.0))) / F.col("out_links")).alias("shares")
+    # Kept partitioned and sorted by sender, so that each pass shuffles scores but not links.
+    with cached(links.where(~is_hub).repartition("number").sortWithinPartitions("number")) as ordinary:
+        for _ in range(iterations):
+            sent = ordinary.join(surplus.hint("merge"), "number", "left")
+            if hubs:
+                at_hubs = F.broadcast(surplus.where(is_hub))  # At most MAX_HOT_KEYS rows.
+                sent = sent.unionByName(links.where(is_hub).join(at_hubs, "number", "left"))
+            received, total = sent.groupBy(F.col("receiver").alias("number")).agg(shares), Observation()
+            received = passes.store(received.observe(total, *sums("shares")))
+            worth_of_share = damping * base
+            base = (1 - worth_of_share * total.get["shares"]) / node_count
+            surplus = received.select("number", (F.col("shares") * (worth_of_share / base)).alias("surplus"))
+    return surplus, base
+
+
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """One pass: the group (``component``) that each ``node`` joins, and the edges that remain between groups."""
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in "ab"]

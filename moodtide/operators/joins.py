@@ -15,24 +15,32 @@ from moodtide.sources.tables import estimated_bytes
 
 # A table below this size fits into one task as a whole, so none of its keys can be too heavy.
 SMALL_TABLE_BYTES = 8 * 1024**2
+MAX_BROADCAST_BYTES = 64 * 1024**2
+
+# A key is hot if it has this many rows and one part in MAX_HOT_KEYS of the table, which bounds their number.
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
-MAX_BROADCAST_BYTES = 64 * 1024**2
 
 _PROBE_FRACTION = 0.01
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
-    """The heaviest keys with their estimated row counts. Keys beyond the limit hold under 0.1% of the rows each.
+def hot_key_threshold(table_rows: float) -> float:
+    """The number of rows from which a key of a table counts as hot."""
+    return max(HOT_KEY_ROWS, table_rows / MAX_HOT_KEYS)
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
+    """The hot keys with their estimated row counts.
 
     This runs ``rows`` once for the key column alone, so pass a stored table or a simple projection of one.
     """
     if estimated_bytes(rows) < SMALL_TABLE_BYTES:
         return {}
     probe = rows.select(key).where(F.col(key).isNotNull()).sample(_PROBE_FRACTION, seed=0)
-    heavy = probe.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
-    heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {value: int(sampled / _PROBE_FRACTION) for value, sampled in heaviest}
+    counts = probe.rollup(key).agg((F.count("*") / _PROBE_FRACTION).alias("estimate"))
+    heaviest = dict(counts.orderBy(F.desc("estimate")).limit(MAX_HOT_KEYS + 1).collect())
+    threshold = hot_key_threshold(table_rows=heaviest.pop(None, 0))
+    return {value: estimate for value, estimate in heaviest.items() if estimate >= threshold}
 
 
 def has_key(key: str, values: Collection) -> Column:

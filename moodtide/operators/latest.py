@@ -36,4 +36,5 @@ def fetch_history(tweets: DataFrame) -> DataFrame:
     counts = tweets.groupBy("tweet_id").agg(
         F.count_distinct("collected_at").alias("fetches"), F.count("*").alias("stored_rows")
     )
-    return current.join(counts.hint("merge"), "tweet_id")
+    repeated = counts.where(F.col("stored_rows") > 1)
+    return current.join(repeated, "tweet_id", "left").fillna(1, ["fetches", "stored_rows"])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtide.functions.columns import sums
 from moodtide.workspace import materialize
 
 
@@ -37,7 +38,7 @@ def running_totals(rows: DataFrame, group: str, order: Column, amounts: Sequence
     earlier = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(group, "range")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .agg(*sums(*amounts))
         .select(group, "range", *[F.sum(name).over(earlier).alias(f"running_{name}") for name in amounts])
     )
     so_far = Window.partitionBy(group, "range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.columns import sum_or_zero
+from moodtide.functions.columns import sum_or_zero, sums
 
 # The usual layout of the store, and the endings of compressed exports.
 RAW_FOLDER = "/data/raw"
@@ -69,7 +69,7 @@ def folder_totals(listing: DataFrame) -> DataFrame:
         .withColumn("folder", F.expr("substring_index(parent, '/', depth)"))
         .where(F.col("folder") != "")
         .groupBy("folder")
-        .agg(*[F.sum(name).alias(name) for name in figures])
+        .agg(*sums(*figures))
     )
 
 

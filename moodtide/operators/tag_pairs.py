@@ -14,6 +14,8 @@ from moodtide.operators.latest import latest_rows
 from moodtide.workspace import materialize
 
 MIN_TOGETHER = 5
+
+# More tags than fit into a tweet of 280 characters.
 SHORT_SET = 64
 
 

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.columns import sentiment_counts, sum_or_zero
-from moodtide.functions.hashtags import may_have_tags, tags
-from moodtide.functions.lexicon import COUNTRY_KEYWORDS, OTHER_COUNTRY
+from moodtide.functions.columns import sentiment_counts, sum_or_zero, sums
+from moodtide.functions.hashtags import tags
+from moodtide.functions.lexicon import COUNTRY_KEYWORDS, OTHER_COUNTRY, SENTIMENTS
 from moodtide.functions.times import written_date
 from moodtide.operators.cleaning import in_key_countries, with_place_and_date
+from moodtide.operators.hashtags import tag_occurrences
 from moodtide.operators.joins import lookup_join, many_to_many_join
 from moodtide.operators.peaks import flag_peaks
 from moodtide.operators.ranking import top
@@ -66,35 +67,46 @@ def weighted_pairs(predictions: DataFrame, tweets: DataFrame, *details: str) ->
     return lookup_join(tweets.select("tweet_id", *details), weights, "tweet_id")
 
 
+def weighted_tweets(predictions: DataFrame, tweets: DataFrame, *details: str) -> DataFrame:
+    """The ``details`` of each predicted tweets row, with its id's ``pairs`` in all and for each of the three classes.
+
+    This saves a shuffle over ``weighted_pairs``, because the counts are already partitioned for the join.
+    """
+    weights = predictions.groupBy("tweet_id").agg(F.count("*").alias("pairs"), *sentiment_counts())
+    return lookup_join(tweets.select("tweet_id", *details), weights, "tweet_id")
+
+
 def sentiment_by_day(predictions: DataFrame, tweets: DataFrame) -> DataFrame:
     """One row per date, undated first, with a column for each sentiment."""
-    pairs = weighted_pairs(predictions, tweets, "created_at")
-    daily = pairs.groupBy(written_date("created_at").alias("date")).agg(*sentiment_counts(weight="pairs"))
-    return daily.orderBy("date")
+    weighted = weighted_tweets(predictions, tweets, "created_at")
+    return weighted.groupBy(written_date("created_at").alias("date")).agg(*sums(*SENTIMENTS)).orderBy("date")
 
 
 def sentiment_by_country(predictions: DataFrame, tweets: DataFrame) -> DataFrame:
     """One row per key country with a column for each sentiment, its ``total`` and its ``position`` by total."""
-    pairs = in_key_countries(weighted_pairs(predictions, tweets, "location"))
-    totals = pairs.groupBy("user_location").agg(*sentiment_counts(weight="pairs"), F.sum("pairs").alias("total"))
+    weighted = in_key_countries(weighted_tweets(predictions, tweets.where(F.col("location") != ""), "location"))
+    totals = weighted.groupBy("user_location").agg(*sums(*SENTIMENTS), F.sum("pairs").alias("total"))
     return top(totals, len(COUNTRY_KEYWORDS), F.desc("total"), "user_location")
 
 
 def sentiment_by_top_hashtag(predictions: DataFrame, tweets: DataFrame, count: int = TOP_TAGS) -> DataFrame:
     """Occurrences per sentiment of the most used tags, with their ``position`` and display name ``hashtag``."""
-    occurrences = _tag_pairs(predictions, tweets).groupBy("tag", "sentiment").agg(F.sum("pairs").alias("occurrences"))
-    return _keep_top_tags(occurrences, count)
+    uses = tag_occurrences(weighted_pairs(predictions, tweets, "hashtags"))
+    return _keep_top_tags(uses.groupBy("tag", "sentiment").agg(F.sum("pairs").alias("occurrences")), count)
 
 
 def sentiment_by_hashtag_and_day(predictions: DataFrame, tweets: DataFrame) -> DataFrame:
     """One row per date and tag, for all tags, with a column for each sentiment."""
-    return _tag_pairs(predictions, tweets).groupBy("date", "tag").agg(*sentiment_counts(weight="pairs"))
+    weighted = weighted_tweets(predictions, tweets, "created_at", "hashtags")
+    uses = tag_occurrences(weighted.withColumn("date", written_date("created_at")))
+    return uses.groupBy("date", "tag").agg(*sums(*SENTIMENTS))
 
 
 def engagement_by_day(predictions: DataFrame, tweets: DataFrame) -> DataFrame:
     """Summed retweets per date as ``interactions``, with the peak ``threshold`` and ``is_peak``."""
-    pairs = weighted_pairs(predictions, tweets, "created_at", "retweet_count")
-    return _flag_engagement(pairs.select(written_date("created_at").alias("date"), _weighted_retweets()))
+    weighted = weighted_tweets(predictions, tweets, "created_at", "retweet_count")
+    dated = weighted.withColumns({"date": written_date("created_at"), "retweets": _weighted_retweets()})
+    return _flag_engagement(dated)
 
 
 def strongest_peaks(engagement: DataFrame, count: int = TOP_PEAKS) -> DataFrame:
@@ -105,40 +117,32 @@ def strongest_peaks(engagement: DataFrame, count: int = TOP_PEAKS) -> DataFrame:
 
 
 def opinion_reports(predictions: DataFrame, tweets: DataFrame) -> OpinionReports:
-    """All four reports from one join and one aggregation: each pair counts toward its day, country and tags."""
+    """All four reports from one join and one large aggregation.
+
+    A pair counts once under a null tag, by date and country, and once more under each of its tags.
+    """
     pairs = weighted_pairs(predictions, tweets, "created_at", "location", "hashtags", "retweet_count")
-    cells = F.concat(
-        F.array(_cell("daily", F.col("date").cast("string")), _cell("country", F.col("user_location"))),
-        F.transform(tags(F.coalesce("hashtags", F.lit(""))), lambda tag: _cell("hashtag", tag)),
-    )
+    null_and_tags = F.array_prepend(tags(F.coalesce("hashtags", F.lit(""))), F.lit(None).cast("string"))
+    untagged = F.col("tag").isNull()
     totals = materialize(
         with_place_and_date(pairs)
-        .select("sentiment", "pairs", _weighted_retweets(), F.inline(cells))
-        .groupBy("section", "item", "sentiment")
-        .agg(F.sum("pairs").alias("pairs"), F.sum("retweets").alias("retweets")),
+        .withColumn("tag", F.explode(null_and_tags))
+        .groupBy("sentiment", "tag", *[F.when(untagged, F.col(name)).alias(name) for name in ("date", "user_location")])
+        .agg(F.sum("pairs").alias("pairs"), F.sum(_weighted_retweets()).alias("retweets")),
         "opinion-totals",
     )
-
-    def section(name: str, item: Column) -> DataFrame:
-        return totals.where(F.col("section") == name).select(item, "sentiment", "pairs", "retweets")
-
-    days = section("daily", F.col("item").cast("date").alias("date"))
-    countries = section("country", F.col("item").alias("user_location")).drop("retweets")
-    occurrences = section("hashtag", F.col("item").alias("tag")).withColumnRenamed("pairs", "occurrences")
+    counted_once = totals.where(untagged)
+    in_countries = counted_once.where(F.col("user_location") != OTHER_COUNTRY)
     return OpinionReports(
-        daily=days.drop("retweets"),
-        country=countries.where(F.col("user_location") != OTHER_COUNTRY),
-        hashtag=_keep_top_tags(occurrences, TOP_TAGS),
-        engagement=_flag_engagement(days),
+        daily=counted_once.groupBy("date", "sentiment").agg(*sums("pairs")),
+        country=in_countries.groupBy("user_location", "sentiment").agg(*sums("pairs")),
+        hashtag=_keep_top_tags(totals.where(~untagged).withColumnRenamed("pairs", "occurrences"), TOP_TAGS),
+        engagement=_flag_engagement(counted_once),
     )
 
 
-def _cell(section: str, item: Column) -> Column:
-    return F.struct(F.lit(section).alias("section"), item.alias("item"))
-
-
 def _weighted_retweets() -> Column:
-    return (F.col("retweet_count") * F.col("pairs")).alias("retweets")
+    return F.col("retweet_count") * F.col("pairs")
 
 
 def _flag_engagement(dated_retweets: DataFrame) -> DataFrame:
@@ -146,11 +150,6 @@ def _flag_engagement(dated_retweets: DataFrame) -> DataFrame:
     return flag_peaks(daily, "interactions").drop("z_score")
 
 
-def _tag_pairs(predictions: DataFrame, tweets: DataFrame) -> DataFrame:
-    pairs = weighted_pairs(predictions, tweets.where(may_have_tags()), "created_at", "hashtags")
-    return pairs.withColumn("date", written_date("created_at")).withColumn("tag", F.explode(tags("hashtags")))
-
-
 def _keep_top_tags(occurrences: DataFrame, count: int) -> DataFrame:
     """Each tag carries its few sentiment counts through the ranking, so the input is read only once."""
     by_tag = occurrences.groupBy("tag").agg(

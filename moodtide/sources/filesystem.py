@@ -18,6 +18,12 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def is_vacant(spark: SparkSession, folder: str) -> bool:
+    """Whether a path does not exist or is an empty folder."""
+    file_system, path = _locate(spark, folder)
+    return not file_system.exists(path) or len(file_system.listStatus(path)) == 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = _locate(spark, folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.columns import evaluate_once
+from moodtide.functions.columns import with_column_once
 from moodtide.sources.schemas import JSON_LINES, TWEET_FIELDS
 from moodtide.sources.tables import is_parquet, read_declared, reading
 
@@ -38,6 +38,6 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     """
     origin = [column for column in lines.columns if column != "line"]
     wrapped = F.concat(F.lit('{"items":['), F.col("line"), F.lit(",null]}"))
-    parsed = lines.select(*origin, evaluate_once(F.from_json(wrapped, _WRAPPER, _STRICT_JSON)).alias("parsed"))
+    parsed = with_column_once(lines, "parsed", F.from_json(wrapped, _WRAPPER, _STRICT_JSON))
     whole = parsed.where(F.col("parsed.malformed").isNull() & (F.size("parsed.items") == 2))
     return whole.select(*origin, F.get("parsed.items", 0).alias("tweet")).select(*origin, "tweet.*")

@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 
 from moodtide.errors import InputError
 from moodtide.sources import filesystem
+from moodtide.sources.tables import WHOLE_FOLDER, estimated_bytes
 
 LAYERS_PER_FOLD = 4
 
 _FINISHED_LAYER = re.compile(r"/changes-(\d+)-(\d+)/_SUCCESS$")
-_WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Layer(NamedTuple):
@@ -32,7 +32,7 @@ class Layer(NamedTuple):
 class LayeredTable:
     """A keyed table with one writer at a time.
 
-    ``combine`` reduces rows of the table's schema to one per key, and must give the same result however they are
+    ``combine`` reduces rows of the table's schema to one per ``key``, and must give the same result however they are
     grouped beforehand, as a sum or "the latest wins" does. A ``small`` table is folded whole on every change.
     """
 
@@ -41,12 +41,14 @@ class LayeredTable:
         spark: SparkSession,
         folder: str,
         schema: str,
+        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         small: bool = False,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = StructType.fromDDL(schema)
+        self.key = list(key)
         self.combine = combine
         self.small = small
         self._own_layers: set[Layer] = set()
@@ -58,8 +60,15 @@ class LayeredTable:
     def read(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``keep`` picks keys before the layers are combined, so other keys are not shuffled."""
         layers = self._current_layers()
-        rows = self._scan(layers) if keep is None else keep(self._scan(layers))
-        return self.combine(rows) if len(layers) > 1 else rows
+        rows = keep(self._scan(layers)) if keep and layers else self._scan(layers)
+        if len(layers) <= 1:
+            return rows
+        oldest, newer = self._scan(layers[:1]), self._scan(layers[1:])
+        if keep or estimated_bytes(newer) * LAYERS_PER_FOLD > estimated_bytes(oldest):
+            return self.combine(rows)
+        # Most keys were not touched since. If the others are few enough to broadcast, the bulk is not shuffled.
+        touched = oldest.join(newer, self.key, "left_semi").unionByName(newer)
+        return self.combine(touched).unionByName(oldest.join(newer, self.key, "left_anti"))
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Apply ``rows``, one per key, as change ``number``. Streams pass their batch number.
@@ -93,7 +102,7 @@ class LayeredTable:
     def _write(self, rows: DataFrame, layer: Layer, previous: Sequence[Layer]) -> None:
         """The ``previous`` layers stay for readers under way; older ones go if this very object wrote them."""
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.write.options(**_WITH_MARKER).mode("overwrite").parquet(self._path(layer))
+        typed.write.options(**WHOLE_FOLDER).mode("overwrite").parquet(self._path(layer))
         for outdated in self._own_layers.difference(previous):
             filesystem.remove_tree(self.spark, self._path(outdated))
         self._own_layers = self._own_layers.intersection(previous) | {layer}

@@ -8,7 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.errors import InputError
-from moodtide.sources import schemas
+from moodtide.sources import filesystem, schemas
+
+# Writer options under which a finished folder always holds ``_SUCCESS`` and nothing of an earlier write.
+WHOLE_FOLDER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,10 +47,17 @@ def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
 
 def replace_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as a Parquet folder in place of earlier output, and return what was written."""
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(folder)
+    check_replaceable(frame.sparkSession, folder, marker="{_SUCCESS,_temporary}")
+    frame.write.mode("overwrite").options(**WHOLE_FOLDER).partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def check_replaceable(spark: SparkSession, folder: str, marker: str) -> None:
+    """Refuse an output path that holds anything but earlier output, known by a ``marker`` glob, such as raw files."""
+    if not filesystem.matching_paths(spark, folder, marker) and not filesystem.is_vacant(spark, folder):
+        raise InputError(f"{folder} is neither empty nor the output of an earlier run, so it is not replaced.")
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate, which for a stored table follows from its files. No job is run."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodtide.functions.columns import evaluate_once, sentiment_counts, sums
+from moodtide.functions.columns import sentiment_counts, sums, with_column_once
 from moodtide.functions.labels import country
 from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.functions.times import more_than_hours_after, utc_hour, utc_instant, written_date
@@ -39,10 +39,11 @@ class DailySentiment(MergingJob):
 
     reads = ("tweet_id", "collected_at", "lang", "text", "created_at")
     schema = "date date, positive bigint, negative bigint, neutral bigint"
+    key = ("date",)
     small = True
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("date").agg(*sums(*SENTIMENTS))
+        return rows.groupBy(*self.key).agg(*sums(*SENTIMENTS))
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch.groupBy("date").agg(*sentiment_counts())) as counts:
@@ -65,12 +66,13 @@ class HourlyHashtags(MergingJob):
 
     reads = ("created_at", "collected_at", "hashtags")
     schema = "hour_start timestamp_ltz, tag string, on_time bigint, late bigint"
+    key = ("hour_start", "tag")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hour_start", "tag").agg(*sums("on_time", "late"))
+        return rows.groupBy(*self.key).agg(*sums("on_time", "late"))
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
-        timed = batch.withColumn("created_utc", evaluate_once(utc_instant("created_at")))
+        timed = with_column_once(batch, "created_utc", utc_instant("created_at"))
         is_late = more_than_hours_after("collected_at", "created_utc", LATE_AFTER_HOURS)
         counts = (
             tag_occurrences(timed.where(F.col("created_utc").isNotNull()))
@@ -89,6 +91,7 @@ class CountrySentiment(MergingJob):
 
     reads = PREDICTION_FIELDS
     schema = "user_location string, sentiment string, scored bigint, correct bigint"
+    key = ("user_location", "sentiment")
     small = True
 
     def __init__(self, spark: SparkSession, folder: str, tweets: DataFrame):
@@ -97,7 +100,7 @@ class CountrySentiment(MergingJob):
         self.countries = materialize(countries.sortWithinPartitions("tweet_id"), "countries")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_location", "sentiment").agg(*sums("scored", "correct"))
+        return rows.groupBy(*self.key).agg(*sums("scored", "correct"))
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
         per_tweet = batch.groupBy("tweet_id", "sentiment").agg(

@@ -15,7 +15,7 @@ from moodtide.sources.layered import LayeredTable
 from moodtide.streaming.base import MergingJob
 from moodtide.workspace import cached
 
-_CONTRIBUTIONS = "tweet_id bigint, collected_at timestamp_ltz, date date, retweets bigint"
+_COUNTED_FETCH = "tweet_id bigint, collected_at timestamp_ltz, date date, retweets bigint"
 
 
 class LatestTweets(MergingJob):
@@ -26,6 +26,7 @@ class LatestTweets(MergingJob):
         "tweet_id bigint, collected_at timestamp_ltz, text string, retweet_count bigint, like_count bigint, "
         "reply_count bigint, user_followers bigint"
     )
+    key = ("tweet_id",)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return _latest_fetches(rows)
@@ -43,11 +44,12 @@ class EngagementPeaks(MergingJob):
 
     reads = ("tweet_id", "collected_at", "created_at", "retweet_count")
     schema = "date date, tweets bigint, interactions bigint, threshold double, is_peak boolean"
+    key = ("date",)
     small = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.contributions = LayeredTable(spark, f"{folder}/contributions", _CONTRIBUTIONS, _latest_fetches)
+        self.counted = LayeredTable(spark, f"{folder}/counted", _COUNTED_FETCH, ["tweet_id"], _latest_fetches)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         # A refetch may move a tweet to another date, and leave its old date without tweets.
@@ -56,10 +58,10 @@ class EngagementPeaks(MergingJob):
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
         with cached(_latest_fetches(batch)) as arrived:
-            counted = self.contributions.read(keep=partial(with_ids_of, wanted=arrived))
+            counted = self.counted.read(keep=partial(with_ids_of, wanted=arrived))
             # The totals go first: after a stop between the two writes, they are already final and are not recomputed.
             self.table.add(_corrections(counted, arrived), number)
-            self.contributions.add(arrived, number)
+            self.counted.add(arrived, number)
 
     def result(self) -> DataFrame:
         return super().result().drop("tweets")

@@ -80,6 +80,12 @@ def test_own_keywords_may_be_phrases(spark):
     assert dict(labelled.select("tweet_id", "sentiment").collect()) == {1: "positive", 2: "neutral"}
 
 
+def test_own_keywords_are_literal_text(spark):
+    keywords = {"Côte d'Ivoire": ["d'ivoire", "a\\b", "c.e"], "Nowhere": []}
+    expected = {"D'Ivoire": "Côte d'Ivoire", "a\\b": "Côte d'Ivoire", "cde": "Other"}
+    check(spark, country("value", keywords), expected)
+
+
 def test_countries_are_tried_in_order(spark):
     expected = {
         "Sunny Kyiv": "Ukraine",

@@ -67,6 +67,13 @@ def test_a_second_ingest_replaces_the_first(spark, tmp_path):
     assert rows_of(spark.read.parquet(output).select("tweet_id")) == [(2,)]
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    raw = write_files(tmp_path / "raw", FILES)
+    with pytest.raises(InputError, match="not replaced"):
+        ingest_exports(spark, raw, str(tmp_path))
+    assert (tmp_path / "raw" / "a.csv.gzip").exists()
+
+
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="Cannot read .*nowhere"):
         ingest_exports(spark, str(tmp_path / "nowhere"), str(tmp_path / "clean"))
@@ -108,6 +115,11 @@ def test_sample_exports_agree_with_a_file_by_file_reading(spark, data_dir, tmp_p
     assert sum(file.kept_rows for file in ingest.export_file_report(spark, data_dir).collect()) == len(expected)
 
 
+@pytest.mark.parametrize("query", [ingest.etl_clean_tweets, ingest.export_file_report, streams.etl_incremental])
+def test_no_files_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
+
+
 def test_json_files_give_the_same_table_as_csv_files(spark, tmp_path):
     line = json.dumps({"lang": "en", "text": QUOTED, "tweet_id": 2**62 + 1, "created_at": "2022-03-01 10:00:00"})
     lines = f"{line}\nnotice\n\n{line[:-5]}\n{{'tweet_id': 1, 'lang': 'en', 'text': 'quotes'}}\n".encode()

@@ -41,7 +41,10 @@ def test_no_suffix_one_suffix_or_a_list(spark, tree):
 
 
 def totals_table(spark, folder, small=False):
-    return LayeredTable(spark, str(folder), "id long, n long", lambda rows: rows.groupBy("id").agg(*sums("n")), small)
+    def add_up(rows):
+        return rows.groupBy("id").agg(*sums("n"))
+
+    return LayeredTable(spark, str(folder), "id long, n long", ["id"], add_up, small)
 
 
 def ones(spark, keys):
@@ -62,6 +65,15 @@ def test_layers_are_folded_and_repeated_changes_count_once(spark, tmp_path):
         table.add(ones(spark, 1), 2)
 
 
+def test_a_small_change_to_a_large_table_is_joined_to_it(spark, tmp_path, capsys):
+    table = totals_table(spark, tmp_path)
+    table.add(ones(spark, 5000).where("id > 0"), 0)
+    table.add(ones(spark, 2), 1)
+    assert_same_rows(table.read(), [(key, 2 if key == 1 else 1) for key in range(5000)])
+    table.read().explain()
+    assert "LeftAnti" in capsys.readouterr().out
+
+
 def test_layers_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path):
     totals_table(spark, tmp_path, small=True).add(ones(spark, 1), 0)
     table = totals_table(spark, tmp_path, small=True)
