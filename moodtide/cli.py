@@ -16,7 +16,8 @@ from moodtide.jobs.store import TweetStore
 from moodtide.jobs.training import TrainingSettings, train_and_test, train_word_vectors
 from moodtide.jobs.workflow import STAGES, Workflow
 from moodtide.models import methods
-from moodtide.models.examples import keyword_examples, stored_label_examples
+from moodtide.models.examples import BEHAVIOUR_COLUMNS, keyword_examples, stored_label_examples
+from moodtide.operators.claims import false_claim_spread
 from moodtide.operators.cleaning import labelled_tweets
 from moodtide.operators.storage import COMPRESSED_SUFFIXES
 from moodtide.plans.catalog import named_queries
@@ -91,7 +92,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 def _train_behaviour(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, test and save a classifier of stored labels that also sees engagement and audience."""
     labels = read_table(spark, options.labels, ["tweet_id", "sentiment"])
-    examples = stored_label_examples(_tweets(spark, options.tweets), labels)
+    examples = stored_label_examples(_tweets(spark, options.tweets, "collected_at", *BEHAVIOUR_COLUMNS), labels)
     settings = TrainingSettings(methods.words_and_behaviour, curves=True)
     train_and_test(examples, options.model, options.predictions, settings)
 
@@ -121,6 +122,13 @@ def _trends(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(trends.reports.engagement.where("is_peak").orderBy("date"))
 
 
+def _claims(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow the false claims of a fact-checkers' table through accounts and days."""
+    claims = read_table(spark, options.claims, required=["claim_id", "claim"])
+    tweets = _tweets(spark, options.tweets, "collected_at", "created_at", "user_id", "user_followers")
+    _show(replace_table(false_claim_spread(tweets, claims), options.output))
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the size of the raw folder with that of the processed one."""
     _show(audit_folders(spark, options.raw, options.processed, options.suffixes))
@@ -136,7 +144,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job = appending.ScoreJsonFeed(spark, options.output, _required(options, "model"))
         arriving = arriving_json_lines(spark, inbox, files_per_batch)
     elif options.job == "country-sentiment":
-        job = counting.CountrySentiment(spark, options.output, _tweets(spark, _required(options, "tweets")))
+        tweets = _tweets(spark, _required(options, "tweets"), "collected_at", "location")
+        job = counting.CountrySentiment(spark, options.output, tweets)
         arriving = arriving_rows(spark, inbox, schemas.PREDICTIONS, files_per_batch)
     else:
         job = _TWEET_STREAMS[options.job](spark, options.output)
@@ -186,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("evaluate", _evaluate, "predictions", "output")
     command("trends", _trends, "predictions", "tweets", "output")
+    command("claims", _claims, "tweets", "claims", "output")
     audit = command("audit", _audit, "raw", "processed")
     audit.add_argument("--suffixes", nargs="*", default=COMPRESSED_SUFFIXES, help="raw file endings; none means all")
 
@@ -210,8 +220,8 @@ def _training_settings(options: argparse.Namespace) -> TrainingSettings:
     return TrainingSettings(_METHODS[options.method], options.sample, seed=options.seed, curves=options.curves)
 
 
-def _tweets(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, required=["tweet_id", "lang", "text"])
+def _tweets(spark: SparkSession, path: str, *also_required: str) -> DataFrame:
+    return read_table(spark, path, required=["tweet_id", "lang", "text", *also_required])
 
 
 def _required(options: argparse.Namespace, name: str) -> str:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.columns import sentiment_counts
@@ -24,6 +24,9 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 _Z_95_PERCENT = 1.96
 
+# The sketches of all scan tasks are first merged in this many lots, so that no task has to merge them all.
+_SKETCH_LOTS = 64
+
 
 def active_accounts(tweets: DataFrame, days: int = 7) -> DataFrame:
     """Per date: exact ``tweet_rows``, and the estimated distinct ``users`` of that day and of the last ``days``.
@@ -32,18 +35,18 @@ def active_accounts(tweets: DataFrame, days: int = 7) -> DataFrame:
     """
     daily = (
         dated(tweets)
-        .groupBy("date")
+        .withColumn("lot", _sketch_lot())
+        .groupBy("date", "lot")
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg("user_id", _THETA_LOG_ENTRIES).alias("sketch"))
-        .withColumn("users", F.theta_sketch_estimate("sketch"))
     )
     is_own_day = F.col("age") == 0
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("date", "age").alias("date"))
         .agg(
-            F.max(F.when(is_own_day, F.col("rows"))).alias("tweet_rows"),
-            F.max(F.when(is_own_day, F.col("users"))).alias("users"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", _THETA_LOG_ENTRIES)).alias(f"users_{days}d"),
+            F.sum(F.when(is_own_day, F.col("rows"))).alias("tweet_rows"),
+            _distinct_in(F.when(is_own_day, F.col("sketch"))).alias("users"),
+            _distinct_in(F.col("sketch")).alias(f"users_{days}d"),
         )
         .where(F.col("tweet_rows").isNotNull())
     )
@@ -66,12 +69,16 @@ def dominant_tags(tweets: DataFrame, min_share: float = 0.005, tolerance: float
     """
     if not 0 < tolerance < min_share:
         raise ValueError(f"The tolerance must lie between 0 and the minimum share, not {tolerance}.")
-    counters = math.ceil(2 * _FREQUENT_ITEMS_ERROR / tolerance)
     most_that_can_pass = math.ceil(1 / (min_share - tolerance))
-    candidates = F.expr(f"approx_top_k(tag, {most_that_can_pass}, {max(counters, most_that_can_pass)})")
+    counters = max(math.ceil(2 * _FREQUENT_ITEMS_ERROR / tolerance), most_that_can_pass)
+    candidates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_that_can_pass})")
     return (
         tag_occurrences(tweets)
-        .agg(candidates.alias("candidates"), F.count("*").alias("total"))
+        .withColumn("lot", _sketch_lot())
+        .groupBy("lot")
+        .agg(F.expr(f"approx_top_k_accumulate(tag, {counters})").alias("sketch"), F.count("*").alias("uses"))
+        .groupBy(F.lit("all"))  # Without a group, Spark fails to combine the sketches of an empty partition.
+        .agg(candidates.alias("candidates"), F.sum("uses").alias("total"))
         .select(F.inline("candidates").alias("tag", "estimate"), "total")
         .where(F.col("estimate") >= (min_share - tolerance / 2) * F.col("total"))
     )
@@ -94,3 +101,11 @@ def sentiment_shares(tweets: DataFrame, fraction: float = 0.1, seed: int = SEED)
     share = F.try_divide("rows", "sampled_rows")
     margin = _Z_95_PERCENT * F.sqrt(F.try_divide(share * (1 - share), "sampled_rows"))
     return counts.select("lang", "sentiment", "sampled_rows", share.alias("share"), margin.alias("margin"))
+
+
+def _sketch_lot() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_SKETCH_LOTS))
+
+
+def _distinct_in(sketches: Column) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, _THETA_LOG_ENTRIES))

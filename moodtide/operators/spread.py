@@ -39,20 +39,30 @@ def widely_shared_messages(tweets: DataFrame, min_accounts: int = MIN_ACCOUNTS)
 
 
 def cascades(tweets: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """How each widely shared message travels: one row for every day on which further accounts take it up.
+    """``day_by_day`` for every message that at least ``min_accounts`` accounts take up."""
+    daily = day_by_day(message_adoptions(tweets), "message")
+    users = F.sum("new_users").over(Window.partitionBy("message"))
+    return daily.withColumn("users", users).where(F.col("users") >= min_accounts).drop("users")
+
+
+def message_adoptions(tweets: DataFrame) -> DataFrame:
+    """``first_posts`` of every message. Undated tweets and those without an author are left out."""
+    posts = latest_messages(tweets, F.greatest("user_followers", F.lit(0)).alias("followers"))
+    return first_posts(posts.dropna(subset=["date", "user_id"]), "message")
+
+
+def first_posts(posts: DataFrame, subject: str) -> DataFrame:
+    """Per ``subject`` and account: the ``date`` of its first post, and its greatest number of ``followers``."""
+    return posts.groupBy(subject, "user_id").agg(F.min("date").alias("date"), F.max("followers").alias("followers"))
+
+
+def day_by_day(adoptions: DataFrame, subject: str) -> DataFrame:
+    """How a ``subject`` travels: one row for every day on which further accounts take it up.
 
     ``new_users`` counts those accounts, ``audience`` sums their followers, and ``users_so_far`` includes earlier
-    days. Undated tweets and those without an author are left out. The window sees one row per day of a message.
+    days. The window sees one row per day of a subject.
     """
-    adoptions = (
-        latest_messages(tweets, "user_followers")
-        .dropna(subset=["date", "user_id"])
-        .groupBy("message", "user_id")
-        .agg(F.min("date").alias("date"), F.max(F.greatest("user_followers", F.lit(0))).alias("followers"))
-    )
-    daily = adoptions.groupBy("message", "date").agg(
+    daily = adoptions.groupBy(subject, "date").agg(
         F.count("*").alias("new_users"), F.sum("followers").alias("audience")
     )
-    days = Window.partitionBy("message")
-    users = {"users_so_far": F.sum("new_users").over(days.orderBy("date")), "users": F.sum("new_users").over(days)}
-    return daily.withColumns(users).where(F.col("users") >= min_accounts).drop("users")
+    return daily.withColumn("users_so_far", F.sum("new_users").over(Window.partitionBy(subject).orderBy("date")))

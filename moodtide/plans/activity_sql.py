@@ -39,15 +39,15 @@ SELECT message, count(DISTINCT user_id) AS users, count(*) AS tweets, min(date)
 FROM {_MESSAGES} GROUP BY message HAVING users >= 5
 """
 
-MESSAGE_CASCADES_SQL = f"""
-WITH adoptions AS (
+WIDE_ADOPTIONS = f"""(
     SELECT message, user_id, min(date) AS date, greatest(max(user_followers), 0) AS followers
     FROM {_MESSAGES} WHERE date IS NOT NULL AND user_id IS NOT NULL GROUP BY message, user_id
-    QUALIFY count(*) OVER (PARTITION BY message) >= 5
-)
+    QUALIFY count(*) OVER (PARTITION BY message) >= 5)"""
+
+MESSAGE_CASCADES_SQL = f"""
 SELECT message, date, count(*) AS new_users, sum(followers)::BIGINT AS audience,
     sum(count(*)) OVER (PARTITION BY message ORDER BY date)::BIGINT AS users_so_far
-FROM adoptions GROUP BY message, date
+FROM {WIDE_ADOPTIONS} GROUP BY message, date
 """
 
 ACCOUNT_BEHAVIOUR_SQL = f"""

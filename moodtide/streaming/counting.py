@@ -46,10 +46,10 @@ class DailySentiment(MergingJob):
         return rows.groupBy(*self.key).agg(*sums(*SENTIMENTS))
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch.groupBy("date").agg(*sentiment_counts())) as counts:
-            # The state only moves on when the batch is computed, also if the table already holds its counts.
-            counts.count()
-            self.table.add(counts, number)
+        if number == self.table.last_change():
+            # The counts were stored before a stop, but the state only moves on if the batch is computed again.
+            batch.count()
+        self.table.add(batch.groupBy("date").agg(*sentiment_counts()), number)
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
         date = written_date("created_at").alias("date")

@@ -49,6 +49,14 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def separate_partitions(spark):
+    """Keeps small and empty shuffle partitions apart, as they would be with more data."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def eager_hot_keys(monkeypatch):
     """Makes a few hundred rows enough for a hot key, so that small inputs take the routes meant for skew."""

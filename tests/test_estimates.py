@@ -28,7 +28,7 @@ def test_daily_users_are_exact_while_they_are_few(spark, folder):
     assert_same_rows(estimates.approx_daily_users(spark, folder), rows_of(run_sql(exact, folder)))
 
 
-def test_daily_users_are_close_when_they_are_many(spark):
+def test_daily_users_are_close_when_they_are_many(spark, separate_partitions):
     day = F.floor(F.col("id") / 100_000)
     tweets = spark.range(300_000).select(
         F.concat(F.lit("2022-03-"), day + 1).alias("created_at"), (F.col("id") - day * 50_000).alias("user_id")
@@ -50,7 +50,7 @@ def test_quantiles_have_nearly_the_right_rank(spark, folder):
     assert not groups
 
 
-def test_frequent_hashtags(spark, folder):
+def test_frequent_hashtags(spark, folder, separate_partitions):
     exact = dict(rows_of(run_sql(f"SELECT tag, count(*) FROM ({TAG_OCCURRENCES_SQL}) GROUP BY tag", folder)))
     total = sum(exact.values())
     reported = estimates.approx_frequent_hashtags(spark, folder).collect()
@@ -61,7 +61,7 @@ def test_frequent_hashtags(spark, folder):
         assert abs(row.estimate - exact[row.tag]) <= 0.001 * total
 
 
-def test_frequent_hashtags_among_far_more_tags_than_counters(spark):
+def test_frequent_hashtags_among_far_more_tags_than_counters(spark, separate_partitions):
     rare = F.translate((F.col("id") + 1000).cast("string"), "0123456789", "abcdefghij")
     tag = F.when(F.col("id") % 200 == 0, "often").when(F.col("id") % 300 == 1, "seldom").otherwise(rare)
     (found,) = dominant_tags(spark.range(300_000).select(tag.alias("hashtags"))).collect()

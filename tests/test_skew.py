@@ -43,14 +43,10 @@ def test_reports_count_pairs_without_building_them(spark):
     assert rows_of(daily) == [(None, 0, 0, 10**10)]
 
 
-def test_running_totals_across_many_ranges(spark):
+def test_running_totals_across_many_ranges(spark, separate_partitions):
     rows = spark.range(5000).select((F.col("id") % 3 == 0).alias("group"), "id", (F.col("id") % 7).alias("n"))
     expected = rows.withColumn("running_n", F.sum("n").over(Window.partitionBy("group").orderBy(F.desc("id"))))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        totals = running_totals(rows, "group", F.desc("id"), ["n"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    totals = running_totals(rows, "group", F.desc("id"), ["n"])
     assert len(totals.inputFiles()) > 2
     assert_same_rows(totals, expected)
 
