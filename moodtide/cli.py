@@ -21,7 +21,7 @@ from moodtide.operators.claims import false_claim_spread
 from moodtide.operators.cleaning import labelled_tweets
 from moodtide.operators.storage import COMPRESSED_SUFFIXES
 from moodtide.plans.catalog import named_queries
-from moodtide.sources import schemas
+from moodtide.sources import filesystem, schemas
 from moodtide.sources.exports import export_records, open_exports
 from moodtide.sources.tables import read_table, replace_table
 from moodtide.streaming import appending, counting, upserting
@@ -46,6 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("moodtide").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"moodtide {options.command}").getOrCreate()
     try:
+        _check_distinct(spark, [getattr(options, name) for name in options.paths])
         options.run(spark, options)
     except InputError as error:
         print(f"moodtide: {error}", file=sys.stderr)
@@ -168,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable, *paths: str, **settings) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **settings)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, paths=paths)
         for path in paths:
             subparser.add_argument(path)
         return subparser
@@ -216,6 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check_distinct(spark: SparkSession, paths: Sequence[str]) -> None:
+    if len({filesystem.qualified(spark, path) for path in paths}) < len(paths):
+        raise InputError(f"Every input and output needs a path of its own, but they are {', '.join(paths)}.")
+
+
 def _training_settings(options: argparse.Namespace) -> TrainingSettings:
     return TrainingSettings(_METHODS[options.method], options.sample, seed=options.seed, curves=options.curves)
 

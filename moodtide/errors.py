@@ -1,5 +1,5 @@
 """Errors that a person running a job can act on."""
 
 
-class InputError(Exception):
+class InputError(ValueError):
     """An input or setting is missing, unreadable or of the wrong shape."""

@@ -7,6 +7,8 @@ the same answer when a task is retried, and treat all rows of one tweet alike.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodtide.errors import InputError
+
 SEED = 42
 SAMPLE_FRACTION = 0.005
 SPLIT_WEIGHTS = (0.8, 0.2)
@@ -15,7 +17,7 @@ SPLIT_WEIGHTS = (0.8, 0.2)
 def in_sample(tweet_id: Column | str, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> Column:
     """True for ``fraction`` of all ids. With one seed, a smaller sample is part of every larger one."""
     if not 0 <= fraction <= 1:
-        raise ValueError(f"The sample fraction must lie between 0 and 1, not {fraction}.")
+        raise InputError(f"The sample fraction must lie between 0 and 1, not {fraction}.")
     return _uniform(tweet_id, "sample", seed) < fraction
 
 
@@ -23,7 +25,7 @@ def split_side(tweet_id: Column | str, weights: tuple[float, float] = SPLIT_WEIG
     """Either "train" or "test", in proportion to ``weights`` and independently of ``in_sample``."""
     train, test = weights
     if min(weights) < 0 or train + test <= 0:
-        raise ValueError(f"Split weights must be non-negative and not both zero, not {weights}.")
+        raise InputError(f"Split weights must be non-negative and not both zero, not {weights}.")
     return F.when(_uniform(tweet_id, "split", seed) < train / (train + test), "train").otherwise("test")
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from moodtide.errors import InputError
 from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.functions.text import tokens
+from moodtide.models.examples import BEHAVIOUR_COLUMNS
 from moodtide.operators.ranking import top_per_group
-from moodtide.sources.tables import check_replaceable, reading
+from moodtide.sources.tables import check_replaceable, reading, require_columns
 
 PROBABILITY_COLUMNS = tuple(f"p_{name}" for name in SENTIMENTS)
 
@@ -51,12 +52,19 @@ class Classifier:
         """The vocabulary in order of the feature vector."""
         return self._stage(CountVectorizerModel).vocabulary
 
+    @property
+    def input_columns(self) -> tuple[str, ...]:
+        """What a row needs to be scored. Only models that also see behaviour have an SQL stage."""
+        sees_behaviour = any(isinstance(stage, SQLTransformer) for stage in self.pipeline.stages)
+        return ("text_clean", *BEHAVIOUR_COLUMNS) if sees_behaviour else ("text_clean",)
+
     def score(self, clean: DataFrame) -> DataFrame:
-        """Classify rows with ``text_clean``. Unknown terms are ignored.
+        """Classify rows with the ``input_columns``. Unknown terms are ignored.
 
         Adds the class number ``prediction``, its name ``predicted`` and its ``confidence``, and the probabilities of
         all classes, both by number (``probability``) and by name (``p_positive`` and so on).
         """
+        require_columns(clean, self.input_columns, name="The table to score")
         classes = self.classes
         scored = self.pipeline.transform(clean.withColumn("words", tokens("text_clean")))
         scored = scored.withColumn("probability", vector_to_array("probability"))

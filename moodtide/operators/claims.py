@@ -8,6 +8,7 @@ changed words. A message that quotes a claim in order to deny it matches as well
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtide.errors import InputError
 from moodtide.functions.text import clean, message
 from moodtide.operators.joins import lookup_join, many_to_many_join
 from moodtide.operators.spread import MIN_ACCOUNTS, day_by_day, first_posts, message_adoptions
@@ -33,7 +34,7 @@ def repeated_claims(messages: DataFrame, claims: DataFrame, min_overlap: float =
     common phrases bring no candidates and still no match is missed (Chaudhuri, Ganti and Kaushik, ICDE 2006).
     """
     if not 0 < min_overlap <= 1:
-        raise ValueError(f"The overlap must be above 0 and at most 1, not {min_overlap}.")
+        raise InputError(f"The overlap must be above 0 and at most 1, not {min_overlap}.")
     numbered = messages.select(F.monotonically_increasing_id().alias("number"), "message")
     messages = materialize(numbered.withColumn("held", _word_pairs("message")), "messages")
     worded = claims.select("claim_id", message(clean("claim")).alias("claim"))

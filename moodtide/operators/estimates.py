@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.errors import InputError
 from moodtide.functions.columns import sentiment_counts
 from moodtide.functions.labels import keyword_sentiment
 from moodtide.functions.lexicon import SENTIMENTS
@@ -38,15 +39,18 @@ def active_accounts(tweets: DataFrame, days: int = 7) -> DataFrame:
         .withColumn("lot", _sketch_lot())
         .groupBy("date", "lot")
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg("user_id", _THETA_LOG_ENTRIES).alias("sketch"))
+        .groupBy("date")
+        .agg(F.sum("rows").alias("rows"), F.theta_union_agg("sketch", _THETA_LOG_ENTRIES).alias("sketch"))
+        .withColumn("users", F.theta_sketch_estimate("sketch"))
     )
     is_own_day = F.col("age") == 0
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("date", "age").alias("date"))
         .agg(
-            F.sum(F.when(is_own_day, F.col("rows"))).alias("tweet_rows"),
-            _distinct_in(F.when(is_own_day, F.col("sketch"))).alias("users"),
-            _distinct_in(F.col("sketch")).alias(f"users_{days}d"),
+            F.max(F.when(is_own_day, F.col("rows"))).alias("tweet_rows"),
+            F.max(F.when(is_own_day, F.col("users"))).alias("users"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", _THETA_LOG_ENTRIES)).alias(f"users_{days}d"),
         )
         .where(F.col("tweet_rows").isNotNull())
     )
@@ -68,7 +72,7 @@ def dominant_tags(tweets: DataFrame, min_share: float = 0.005, tolerance: float
     The sketch is sized to be off by at most half the tolerance, and the cut lies in the middle of it.
     """
     if not 0 < tolerance < min_share:
-        raise ValueError(f"The tolerance must lie between 0 and the minimum share, not {tolerance}.")
+        raise InputError(f"The tolerance must lie between 0 and the minimum share, not {tolerance}.")
     most_that_can_pass = math.ceil(1 / (min_share - tolerance))
     counters = max(math.ceil(2 * _FREQUENT_ITEMS_ERROR / tolerance), most_that_can_pass)
     candidates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_that_can_pass})")
@@ -105,7 +109,3 @@ def sentiment_shares(tweets: DataFrame, fraction: float = 0.1, seed: int = SEED)
 
 def _sketch_lot() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(_SKETCH_LOTS))
-
-
-def _distinct_in(sketches: Column) -> Column:
-    return F.theta_sketch_estimate(F.theta_union_agg(sketches, _THETA_LOG_ENTRIES))

@@ -39,10 +39,15 @@ def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
     """A Parquet file or folder that must have the ``required`` columns."""
     with reading(path):
         table = spark.read.parquet(path)
+    require_columns(table, required, name=path)
+    return table
+
+
+def require_columns(table: DataFrame, required: Iterable[str], name: str) -> None:
+    """Stop with an ``InputError`` that speaks of the table as ``name``, unless it has the ``required`` columns."""
     missing = [column for column in required if column not in table.columns]
     if missing:
-        raise InputError(f"{path} has no column {', '.join(missing)}; its columns are {', '.join(table.columns)}.")
-    return table
+        raise InputError(f"{name} has no column {', '.join(missing)}; its columns are {', '.join(table.columns)}.")
 
 
 def replace_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from moodtide.errors import InputError
 from moodtide.functions.lexicon import SENTIMENT_KEYWORDS, SENTIMENTS
 from moodtide.functions.text import tokens
 from moodtide.jobs.training import TrainingSettings, learn, train_and_test
+from moodtide.models import methods
 from moodtide.models.classifier import PROBABILITY_COLUMNS, Classifier
 from moodtide.models.embeddings import DIMENSIONS, nearest_terms, word_vectors
 from moodtide.models.examples import keyword_examples, stored_label_examples
@@ -108,9 +109,30 @@ def test_alternative_models(spark, data_dir, query, labels, error_share):
     assert errors_against_guessing(held_out) < error_share
 
 
-def test_stored_labels_with_repeats_and_strange_names(spark, awkward_dir):
+@pytest.mark.parametrize("method", [methods.word_counts, methods.tfidf, methods.forest])
+def test_awkward_tweets_are_learned_and_equal_texts_score_alike(spark, awkward_dir, method):
+    examples = keyword_examples(load_table(spark, awkward_dir, "tweets"))
+    rows = learn(examples, TrainingSettings(method)).scored().toPandas()
+    assert_sound_scores(rows)
+    assert errors_against_guessing(rows[rows.split == "test"]) < 0.1
+    assert (rows.groupby("text_clean").p_positive.nunique() == 1).all()
+
+
+def test_null_and_negative_behaviour_drops_no_row(spark, awkward_dir):
     tables = [load_table(spark, awkward_dir, name) for name in ("tweets", "predictions")]
-    assert_matches_sql(stored_label_examples(*tables).select("tweet_id", "sentiment"), STORED_LABELS_SQL, awkward_dir)
+    learned = learn(stored_label_examples(*tables), TrainingSettings(methods.words_and_behaviour))
+    assert_matches_sql(learned.scored().select("tweet_id", "sentiment"), STORED_LABELS_SQL, awkward_dir)
+    assert_sound_scores(learned.scored().select("predicted", *PROBABILITY_COLUMNS).toPandas())
+    with pytest.raises(InputError, match="has no column like_count"):
+        learned.classifier.score(learned.examples.drop("like_count"))
+
+
+def test_behaviour_decides_where_the_words_do_not(spark):
+    tweets = [tweet(number, like_count=[0, 500, None][number % 3]) for number in range(150)]
+    labels = [{"tweet_id": number, "sentiment": SENTIMENTS[number % 3]} for number in range(150)]
+    examples = stored_label_examples(frame(spark, "tweets", tweets), frame(spark, "predictions", labels))
+    held_out = learn(examples, TrainingSettings(methods.words_and_behaviour)).scored("test").toPandas()
+    assert errors_against_guessing(held_out) == 0
 
 
 def test_top_terms_are_mostly_keywords(spark, data_dir):

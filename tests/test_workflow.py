@@ -108,6 +108,14 @@ def test_a_named_query_leaves_its_output_but_no_scratch_tables(spark, awkward_di
     assert not Path(workspace.shared_folder(spark).removeprefix("file:"), workspace._RUN_NAME).exists()
 
 
-def test_bad_input_ends_with_one_line(command, tmp_path, capsys):
-    assert command("train", tmp_path / "nowhere", tmp_path / "model", tmp_path / "predictions") == 1
-    assert "moodtide: Cannot read" in capsys.readouterr().err
+def test_bad_input_ends_with_one_line(finished, command, tmp_path, capsys):
+    outputs = (tmp_path / "model", tmp_path / "predictions")
+    mistakes = {
+        "Cannot read": ("train", tmp_path / "nowhere", *outputs),
+        "The sample fraction": ("train", finished.clean_tweets, *outputs, "--sample", 7),
+        "Every input and output": ("evaluate", finished.predictions, f"{finished.predictions}/"),
+        "The job score needs --model": ("stream", "score", *outputs),
+    }
+    for message, arguments in mistakes.items():
+        assert command(*arguments) == 1
+        assert f"moodtide: {message}" in capsys.readouterr().err
