@@ -91,9 +91,11 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
     )
     tile = ["set", "block", "facing"]
     opposite = blocks.select("set", "facing", "block", "tags").toDF(*tile, "facing_tags")
+    # A tile is small but yields many pairs. With a fixed number of tasks, Spark does not merge them by their size.
+    tasks = members.sparkSession.sparkContext.defaultParallelism
     return (
-        blocks.repartition(*tile)
-        .join(opposite, tile)
+        blocks.repartition(tasks, *tile)
+        .join(opposite.repartition(tasks, *tile), tile)
         .select(F.explode("tags").alias("tag_a"), "facing_tags", "tweets")
         .select("tag_a", F.explode("facing_tags").alias("tag_b"), "tweets")
         .where(F.col("tag_a") < F.col("tag_b"))

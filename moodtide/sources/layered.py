@@ -33,7 +33,8 @@ class LayeredTable:
     """A keyed table with one writer at a time.
 
     ``combine`` reduces rows of the table's schema to one per ``key``, and must give the same result however they are
-    grouped beforehand, as a sum or "the latest wins" does. A ``small`` table is folded whole on every change.
+    grouped beforehand, as a sum or "the latest wins" does. A ``small`` table is folded whole on every change;
+    any other must have no null in its key.
     """
 
     def __init__(

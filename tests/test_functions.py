@@ -1,4 +1,4 @@
-"""The column expressions, on hand-picked values and against plain Python on random ones."""
+"""The column expressions, on hand-picked and on random values. All of them, damaged text included, are made up."""
 
 import random
 import re

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from moodtide.functions.text import clean
+from moodtide.operators.latest import latest_dated_rows
 from moodtide.plans import features, hashtags, ingest, opinion, tweets
 from moodtide.plans.catalog import named_queries
 from moodtide.sources.tables import load_table
@@ -70,5 +71,10 @@ def test_opinion_reports_read_no_text(spark, data_dir, plan):
     assert sorted(schemas) == ["tweet_id:bigint,created_at:string", "tweet_id:bigint,sentiment:string"]
 
 
+def test_bucketed_tweets_need_no_shuffle_for_their_latest_fetch(spark, awkward_dir, plan):
+    load_table(spark, awkward_dir, "tweets").write.bucketBy(2, "tweet_id").saveAsTable("bucketed_tweets")
+    assert "Exchange" not in plan(latest_dated_rows(spark.table("bucketed_tweets"), "text"))
+
+
 def test_every_query_describes_itself_in_one_line():
     assert all(len(query.__doc__.splitlines()) == 1 for query in named_queries().values())

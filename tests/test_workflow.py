@@ -1,4 +1,4 @@
-"""The jobs in sequence, as a person runs them from Python and from the command line."""
+"""The jobs in sequence, as a person runs them from Python and from the command line. The tweets are made up."""
 
 from pathlib import Path
 
