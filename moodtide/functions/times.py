@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 _YEAR = r"^(?!0000)\d{4}"
 _STARTS_WITH_DATE = _YEAR + r"(?:-\d\d?(?:-\d\d?(?:[ T]|\z)|\z)|\z)"
 _DATE_AND_TIME = _YEAR + r"-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_OFFSET_LENGTH = len("+00:00")
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -18,10 +20,11 @@ def written_date(created_at: Column | str) -> Column:
 def utc_instant(created_at: Column | str) -> Column:
     """The instant of a full ISO date and time. A value without a zone is taken as UTC."""
     value = F.trim(created_at)
-    zoned = F.when(value.rlike(_DATE_AND_TIME + r"\z"), F.concat(value, F.lit("Z"))).when(
-        value.rlike(_DATE_AND_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"), value
-    )
-    return zoned.try_cast("timestamp_ltz")
+    # The offset is subtracted here, because Spark itself reads none beyond 18 hours.
+    offset = F.right(value, F.lit(_OFFSET_LENGTH)).try_cast("interval hour to minute")
+    shifted = _read_as_utc(F.left(value, F.length(value) - _OFFSET_LENGTH)) - offset
+    in_utc = F.when(value.rlike(rf"{_DATE_AND_TIME}Z?\z"), _read_as_utc(F.substring_index(value, "Z", 1)))
+    return in_utc.when(value.rlike(rf"{_DATE_AND_TIME}{_OFFSET}\z"), shifted)
 
 
 def utc_hour(instant: Column | str) -> Column:
@@ -33,3 +36,7 @@ def utc_hour(instant: Column | str) -> Column:
 def more_than_hours_after(later: Column | str, earlier: Column | str, hours: int) -> Column:
     """Whether more than ``hours`` of elapsed time lie between two instants."""
     return F.unix_micros(later) - F.unix_micros(earlier) > hours * _MICROS_PER_HOUR
+
+
+def _read_as_utc(date_and_time: Column) -> Column:
+    return F.concat(date_and_time, F.lit("Z")).try_cast("timestamp_ltz")

@@ -10,6 +10,7 @@ from moodtide.sources.tables import is_parquet, read_declared, reading
 # Members are read as text, so that ids keep every digit and one mistyped count does not cost the whole line.
 _TWEET = "struct<" + ", ".join(f"{field}: string" for field in TWEET_FIELDS) + ">"
 _WRAPPER = f"items array<{_TWEET}>, malformed string"
+_END = "end of the wrapped line"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
@@ -34,10 +35,10 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the tweet fields as text, dropping lines that are not exactly one JSON value.
 
     ``from_json`` stops after the first value and ignores what follows. Each line is therefore parsed as the first
-    of two array items: the second is only reached, and is only the last, if the line held nothing else.
+    item of an array, followed by an end marker, which comes second only if the line held nothing else.
     """
     origin = [column for column in lines.columns if column != "line"]
-    wrapped = F.concat(F.lit('{"items":['), F.col("line"), F.lit(",null]}"))
+    wrapped = F.concat(F.lit('{"items":['), F.col("line"), F.lit(f',{{"lang":"{_END}"}}]}}'))
     parsed = with_column_once(lines, "parsed", F.from_json(wrapped, _WRAPPER, _STRICT_JSON))
-    whole = parsed.where(F.col("parsed.malformed").isNull() & (F.size("parsed.items") == 2))
+    whole = parsed.where(F.col("parsed.malformed").isNull() & (F.get("parsed.items", 1)["lang"] == _END))
     return whole.select(*origin, F.get("parsed.items", 0).alias("tweet")).select(*origin, "tweet.*")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 import pytest
@@ -158,6 +159,35 @@ def test_instants_are_utc_unless_they_name_a_zone(spark):
     check(spark, utc_hour(utc_instant("value")), {"1969-12-31 23:45:00": datetime(1969, 12, 31, 23, tzinfo=UTC)})
 
 
+def test_times_agree_with_plain_python(spark):
+    def day(text):
+        if found := re.fullmatch(r"(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?", text.strip(" "), re.A | re.S):
+            with suppress(ValueError):
+                return date(*map(int, found.groups(default="1")))
+
+    def instant(text):
+        form = r"\d{4}-\d\d-\d\d[ T](?!24)\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?"
+        if found := re.fullmatch(form, text.strip(" "), re.A):
+            with suppress(ValueError):
+                return datetime.fromisoformat(found[0] + ("" if found[2] else "Z"))
+
+    parts = (
+        ["", "", "", " ", "\t", "+"],
+        ["2022", "2024", "1582", "0999", "0000", "22", "20222", "２０２２"],
+        ["-02", "-02", "-10", "-2", "-13", "-00", "-", ""],
+        ["-10", "-10", "-29", "-31", "-5", "-00", "-123", ""],
+        [" ", " ", "T", "T", "t", "  ", ""],
+        ["23:59:59", "00:00:00", "12:30:45", "23:59:60", "24:00:00", "1:00:00", "10:00", "noon", ""],
+        ["", "", ".5", ".123456", ".1234567", "."],
+        ["", "", "Z", "+05:30", "-00:00", "-18:00", "+23:59", "+05:60", "+0530", "z", " UTC"],
+        ["", "", "", " ", "\n"],
+    )
+    chance = random.Random(2)
+    texts = {"".join(map(chance.choice, parts)) for _ in range(60_000)}
+    check(spark, written_date("value"), {text: day(text) for text in texts})
+    check(spark, utc_instant("value"), {text: instant(text) for text in texts})
+
+
 def test_sample_and_split_are_fair_independent_and_repeatable(spark):
     def draw(partitions, seed):
         ids = spark.range(2**60, 2**60 + 200_000 * 4096, 4096, partitions)

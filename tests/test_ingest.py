@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import json
+import random
 import zlib
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 
 from moodtide.errors import InputError
 from moodtide.jobs.ingest import ingest_exports, ingest_json, validate_records
-from moodtide.operators.records import file_report
+from moodtide.operators.records import file_report, type_json_lines
 from moodtide.plans import ingest, streams
 from moodtide.plans.common_sql import clean
 from moodtide.plans.ingest_sql import TYPED_RECORDS_SQL
@@ -131,6 +132,25 @@ def test_json_files_give_the_same_table_as_csv_files(spark, tmp_path):
     )
 
 
+def test_exactly_the_lines_that_python_reads_as_one_tweet_are_kept(spark):
+    whole = '{"tweet_id": 12, "user": {"lang": "fr", "tags": [1, 2.5e3, null]}, "lang": "en", "text": "a\\u00e9\\n"}'
+    damage = [*",{}[\"'\\\t 0-", "", "]}", ",null]}", ",{}]}", "NaN", "/**/", whole]
+    chance = random.Random(4)
+    places = [chance.choice([0, len(whole), chance.randrange(len(whole))]) for _ in range(3000)]
+    lines = [whole[:place] + chance.choice(damage) + whole[place + chance.randrange(2) :] for place in places]
+
+    expected = []
+    for number, line in enumerate(lines):
+        try:
+            members = json.loads(line, parse_constant=int)
+        except ValueError:
+            continue
+        if isinstance(members, dict) and members.get("lang") == "en" and str(members.get("tweet_id")).isdigit():
+            expected.append((number, int(members["tweet_id"]), members.get("text", "")))
+    table = frame(spark, "json_lines", [{"line_no": number, "line": line} for number, line in enumerate(lines)])
+    assert_same_rows(type_json_lines(table).select("line_no", "tweet_id", "text"), expected)
+
+
 def test_rejected_records_are_stored_apart_with_their_fields(spark, tmp_path):
     folder = write_files(tmp_path / "raw", {"a.gzip": FILES["a.csv.gzip"]})
     validate_records(exports.export_records(exports.open_exports(spark, folder)), str(tmp_path / "out"))
