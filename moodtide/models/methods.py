@@ -100,7 +100,7 @@ def fit(rows: DataFrame, class_rows: Mapping[str, int], method: Method = word_co
     Classes are numbered from the most frequent, and alphabetically on ties.
     """
     if not any(class_rows.values()):
-        raise InputError("There are no clean tweets to train on.")
+        raise InputError("After sampling and splitting, there are no clean tweets to train on.")
     classes = sorted(SENTIMENTS, key=lambda name: (-class_rows[name], name))
     *feature_stages, estimator = method(TrainingSet(rows, class_rows, Vocabulary.learn(rows)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)

@@ -75,16 +75,6 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return rest.unionByName(right.where(is_hot).join(_broadcast_if_small(left.where(is_hot)), key))
 
 
-def with_ids_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of a large ``stored`` table whose ``tweet_id`` occurs in the cached or stored table ``wanted``.
-
-    Ids grow with time, so a batch covers a narrow range of them. That range reaches the Parquet scan, which skips
-    the rest of the history.
-    """
-    lowest, highest = wanted.agg(F.min("tweet_id"), F.max("tweet_id")).first()
-    return stored.where(F.col("tweet_id").between(lowest, highest)).join(wanted, "tweet_id", "left_semi")
-
-
 def _broadcast_if_small(partners: DataFrame) -> DataFrame:
     """Larger partner sets are shuffled, and adaptive execution splits the skewed partitions."""
     size = partners.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

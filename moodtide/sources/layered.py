@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from moodtide.errors import InputError
 from moodtide.sources import filesystem
-from moodtide.sources.tables import WHOLE_FOLDER, estimated_bytes
+from moodtide.sources.tables import WHOLE_FOLDER, estimated_bytes, rows_with_keys
 
 LAYERS_PER_FOLD = 4
 
@@ -58,19 +58,24 @@ class LayeredTable:
         """The number of the last finished change, or -1 before the first."""
         return max((layer.last for layer in self._finished_layers()), default=-1)
 
-    def read(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``keep`` picks keys before the layers are combined, so other keys are not shuffled."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         layers = self._current_layers()
-        rows = keep(self._scan(layers)) if keep and layers else self._scan(layers)
         if len(layers) <= 1:
-            return rows
+            return self._scan(layers)
         oldest, newer = self._scan(layers[:1]), self._scan(layers[1:])
-        if keep or estimated_bytes(newer) * LAYERS_PER_FOLD > estimated_bytes(oldest):
-            return self.combine(rows)
+        if estimated_bytes(newer) * LAYERS_PER_FOLD > estimated_bytes(oldest):
+            return self.combine(self._scan(layers))
         # Most keys were not touched since. If the others are few enough to broadcast, the bulk is not shuffled.
         touched = oldest.join(newer, self.key, "left_semi").unionByName(newer)
         return self.combine(touched).unionByName(oldest.join(newer, self.key, "left_anti"))
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys of the cached or stored table ``wanted``. No others are combined."""
+        layers = self._current_layers()
+        found = rows_with_keys(self._scan(layers), wanted, self.key) if layers else self._scan(layers)
+        return self.combine(found) if len(layers) > 1 else found
+
     def add(self, rows: DataFrame, number: int) -> None:
         """Apply ``rows``, one per key, as change ``number``. Streams pass their batch number.
 

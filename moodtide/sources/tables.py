@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodtide.errors import InputError
 from moodtide.sources import filesystem, schemas
@@ -50,6 +51,18 @@ def require_columns(table: DataFrame, required: Iterable[str], name: str) -> Non
         raise InputError(f"{name} has no column {', '.join(missing)}; its columns are {', '.join(table.columns)}.")
 
 
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large ``stored`` table whose numeric ``key`` occurs in the cached or stored table ``wanted``.
+
+    Ids and times grow, so a batch usually covers a narrow range of them. That range reaches the Parquet scan, which
+    skips the rest of the history.
+    """
+    ranges = wanted.agg(*[F.array(F.min(column), F.max(column)) for column in key]).first()
+    for column, (lowest, highest) in zip(key, ranges):
+        stored = stored.where(F.col(column).between(lowest, highest))
+    return stored.join(wanted, list(key), "left_semi")
+
+
 def replace_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as a Parquet folder in place of earlier output, and return what was written."""
     check_replaceable(frame.sparkSession, folder, marker="{_SUCCESS,_temporary}")

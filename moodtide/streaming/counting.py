@@ -1,11 +1,7 @@
 """Running counts. A batch is reduced to its own counts, and only those are added to the stored ones."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodtide.functions.columns import sentiment_counts, sums, with_column_once
 from moodtide.functions.labels import country
@@ -13,28 +9,23 @@ from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.functions.times import more_than_hours_after, utc_hour, utc_instant, written_date
 from moodtide.operators.cleaning import labelled_tweets
 from moodtide.operators.hashtags import tag_occurrences
-from moodtide.operators.joins import with_ids_of
 from moodtide.operators.latest import latest_rows
+from moodtide.sources.layered import LayeredTable
 from moodtide.sources.schemas import PREDICTION_FIELDS
+from moodtide.sources.tables import rows_with_keys
 from moodtide.streaming.base import MergingJob
 from moodtide.workspace import cached, materialize
 
 LATE_AFTER_HOURS = 48
 
-# Keeps state on the executors' disks instead of their heaps, and checkpoints only what a batch changed.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_FETCH = ["fetched_micros", "tweet_id"]
 
 
 class DailySentiment(MergingJob):
     """Clean tweets per date and keyword sentiment. A fetch that is delivered twice counts once.
 
-    The second delivery may come at any time, so the id and time of every fetch are remembered, in RocksDB.
+    The second delivery may come at any time, so a second table lists every fetch that was counted. Spark's own
+    ``dropDuplicates`` would hold them all as state, and would send all copies of a fetch to one task.
     """
 
     reads = ("tweet_id", "collected_at", "lang", "text", "created_at")
@@ -42,23 +33,22 @@ class DailySentiment(MergingJob):
     key = ("date",)
     small = True
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = "fetched_micros bigint, tweet_id bigint"
+        self.counted = LayeredTable(spark, f"{folder}/counted", schema, _FETCH, _in_order_of_time)
+
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*sums(*SENTIMENTS))
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
-        if number == self.table.last_change():
-            # The counts were stored before a stop, but the state only moves on if the batch is computed again.
-            batch.count()
-        self.table.add(batch.groupBy("date").agg(*sentiment_counts()), number)
-
-    def _writer(self, arriving: DataFrame) -> DataStreamWriter:
-        date = written_date("created_at").alias("date")
-        fetches = labelled_tweets(arriving).select("tweet_id", "collected_at", date, "sentiment")
-        return super()._writer(fetches.dropDuplicates(["tweet_id", "collected_at"]))
-
-    def _start(self, arriving: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        with _default_settings(arriving.sparkSession, _STATE_ON_DISK):
-            return super()._start(arriving, **trigger)
+        times = {"fetched_micros": F.unix_micros("collected_at"), "date": written_date("created_at")}
+        fetches = labelled_tweets(batch).withColumns(times).select(*_FETCH, "date", "sentiment")
+        with cached(fetches.distinct()) as arrived:
+            new = arrived.join(self.counted.look_up(arrived), _FETCH, "left_anti")
+            # The counts go first: after a stop between the two writes, they are already final and are not recomputed.
+            self.table.add(new.groupBy("date").agg(*sentiment_counts()), number)
+            self.counted.add(new, number)
 
 
 class HourlyHashtags(MergingJob):
@@ -107,18 +97,10 @@ class CountrySentiment(MergingJob):
             F.count("*").alias("scored"), F.count_if(F.col("prediction") == F.col("label")).alias("correct")
         )
         with cached(per_tweet):
-            located = per_tweet.join(with_ids_of(self.countries, per_tweet), "tweet_id", "left")
+            located = per_tweet.join(rows_with_keys(self.countries, per_tweet, ["tweet_id"]), "tweet_id", "left")
             self.table.add(self.combine(located), number)
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves open. A query copies its settings when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _in_order_of_time(fetches: DataFrame) -> DataFrame:
+    """No fetch is listed twice, so layers need no reducing. The order lets a look-up skip most of a large one."""
+    return fetches.sortWithinPartitions(*_FETCH)

@@ -1,14 +1,10 @@
 """Jobs in which a newer fetch of a tweet replaces an older one, in whichever order they arrive."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.functions.columns import sums
 from moodtide.functions.times import written_date
-from moodtide.operators.joins import with_ids_of
 from moodtide.operators.latest import latest_rows
 from moodtide.operators.peaks import flag_peaks
 from moodtide.sources.layered import LayeredTable
@@ -57,20 +53,15 @@ class EngagementPeaks(MergingJob):
         return flag_peaks(daily, "interactions")
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(_latest_fetches(batch)) as arrived:
-            counted = self.counted.read(keep=partial(with_ids_of, wanted=arrived))
+        date, retweets = written_date("created_at").alias("date"), F.col("retweet_count").alias("retweets")
+        with cached(latest_rows(batch, "collected_at", date, retweets)) as arrived:
             # The totals go first: after a stop between the two writes, they are already final and are not recomputed.
-            self.table.add(_corrections(counted, arrived), number)
+            self.table.add(_corrections(self.counted.look_up(arrived), arrived), number)
             self.counted.add(arrived, number)
 
     def result(self) -> DataFrame:
         return super().result().drop("tweets")
 
-    def _writer(self, arriving: DataFrame) -> DataStreamWriter:
-        date, retweets = written_date("created_at"), F.coalesce("retweet_count", F.lit(0))
-        fetches = arriving.select("tweet_id", "collected_at", date.alias("date"), retweets.alias("retweets"))
-        return super()._writer(fetches)
-
 
 def _latest_fetches(fetches: DataFrame) -> DataFrame:
     return latest_rows(fetches, *[name for name in fetches.columns if name != "tweet_id"])

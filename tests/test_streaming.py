@@ -6,13 +6,17 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from moodtide.plans import streams_sql
 from moodtide.sources import schemas
+from moodtide.sources.layered import LAYERS_PER_FOLD
+from moodtide.sources.tables import load_table
 from moodtide.streaming.appending import IngestExports
 from moodtide.streaming.counting import DailySentiment, HourlyHashtags
+from moodtide.streaming.replay import replay
 from moodtide.streaming.sources import arriving_exports, arriving_rows
 from moodtide.streaming.upserting import EngagementPeaks, LatestTweets
 from tests.builders import START, arrow_table, export_file, markup, record, tweet, write_files
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 FIRST = tweet(1, "war", hour=48, retweet_count=5, hashtags=markup("Aid"))
 OTHER = tweet(2, "hope", hour=9, retweet_count=7, created_at="2022-03-02")
@@ -20,6 +24,7 @@ DELIVERIES = [
     [FIRST, OTHER],
     [FIRST, tweet(1, "peace", hour=49, retweet_count=8, hashtags=markup("Aid"))],
     [OTHER, tweet(1, "stale", hour=1, retweet_count=100), tweet(2, None, hour=10, created_at="unknown")],
+    [],
 ]
 FINAL_RESULTS = {
     DailySentiment: [(date(2022, 3, 1), 1, 1, 1), (date(2022, 3, 2), 1, 0, 0)],
@@ -48,8 +53,11 @@ def fail_after_writing(table):
     table.add = add_and_fail
 
 
-@pytest.mark.parametrize("kind", FINAL_RESULTS)
-def test_a_batch_that_is_handled_twice_counts_once(spark, tmp_path, kind):
+@pytest.mark.parametrize(
+    ("kind", "last_written"),
+    [*[(kind, "table") for kind in FINAL_RESULTS], (DailySentiment, "counted"), (EngagementPeaks, "counted")],
+)
+def test_a_batch_that_is_handled_twice_counts_once(spark, tmp_path, kind, last_written):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     deliver(inbox, 0)
     arriving = arriving_rows(spark, str(inbox), schemas.TWEETS, files_per_batch=1)
@@ -57,29 +65,40 @@ def test_a_batch_that_is_handled_twice_counts_once(spark, tmp_path, kind):
 
     deliver(inbox, 1)
     failing = kind(spark, folder)
-    fail_after_writing(failing.table)
+    fail_after_writing(getattr(failing, last_written))
     with pytest.raises(Exception, match="power cut"):
         failing.catch_up(arriving)
 
     deliver(inbox, 2)
+    deliver(inbox, 3)
     restarted = kind(spark, folder)
     restarted.catch_up(arriving)
-    assert restarted.table.last_change() == 2
+    assert restarted.table.last_change() == 3
     assert_same_rows(restarted.result(), FINAL_RESULTS[kind])
 
 
-def test_a_following_job_keeps_its_result_current_and_leaves_the_session_alone(spark, tmp_path):
-    inbox, settings = tmp_path / "inbox", spark.conf.getAll
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [(DailySentiment, streams_sql.DAILY_FETCH_SENTIMENT_SQL), (EngagementPeaks, streams_sql.CURRENT_ENGAGEMENT_SQL)],
+    ids=["daily sentiment", "engagement peaks"],
+)
+def test_history_is_still_found_after_its_layers_were_folded(spark, awkward_dir, tmp_path, kind, statement):
+    job = kind(spark, str(tmp_path))
+    result = replay(load_table(spark, awkward_dir, "tweets"), job, deliveries=LAYERS_PER_FOLD + 1)
+    assert_matches_sql(result, statement, awkward_dir)
+
+
+def test_a_following_job_keeps_its_result_current(spark, tmp_path):
+    inbox = tmp_path / "inbox"
     deliver(inbox, 0)
     job = DailySentiment(spark, str(tmp_path / "job"))
     query = job.follow(arriving_rows(spark, str(inbox), schemas.TWEETS), "100 milliseconds")
     try:
         query.processAllAvailable()
-        assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
+        assert query.isActive
     finally:
         query.stop()
     assert_same_rows(job.result(), [(date(2022, 3, 1), 0, 1, 0), (date(2022, 3, 2), 1, 0, 0)])
-    assert spark.conf.getAll == settings
 
 
 def test_every_export_file_is_ingested_once_however_old(spark, tmp_path):
