@@ -19,10 +19,11 @@ from moodtide.models import methods
 from moodtide.models.examples import BEHAVIOUR_COLUMNS, keyword_examples, stored_label_examples
 from moodtide.operators.claims import false_claim_spread
 from moodtide.operators.cleaning import labelled_tweets
+from moodtide.operators.records import file_report
 from moodtide.operators.storage import COMPRESSED_SUFFIXES
 from moodtide.plans.catalog import named_queries
 from moodtide.sources import filesystem, schemas
-from moodtide.sources.exports import export_records, open_exports
+from moodtide.sources.exports import export_records, open_all_files, open_exports
 from moodtide.sources.tables import read_table, replace_table
 from moodtide.streaming import appending, counting, upserting
 from moodtide.streaming.sources import EXPORT_FILES_PER_BATCH, arriving_exports, arriving_json_lines, arriving_rows
@@ -69,6 +70,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(ingest(spark, options.source, options.output).tweets.select("lang", "text_clean"), rows=5)
 
 
+def _files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store what ingest makes of each delivered file, and show the exports that it cannot use."""
+    report = replace_table(file_report(open_all_files(spark, options.source)), options.output)
+    _show(report.where("status IN ('empty', 'unreadable')"))
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the accepted and the rejected records of raw exports apart."""
     validate_records(export_records(open_exports(spark, options.source)), options.output)
@@ -178,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--start-at", choices=STAGES, default=STAGES[0], help="reuse the output of earlier stages")
     ingest = command("ingest", _ingest, "source", "output")
     ingest.add_argument("--json", action="store_true", help="read JSON lines instead of compressed CSV")
+    command("files", _files, "source", "output")
     command("validate", _validate, "source", "output")
     merge = command("merge", _merge, "source", "store")
     merge.add_argument("--start-from", metavar="TWEETS", help="first create the store from this tweet table")

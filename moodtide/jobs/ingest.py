@@ -29,7 +29,10 @@ class Ingested:
 
 
 def ingest_exports(spark: SparkSession, source: str, output: str) -> Ingested:
-    """Turn compressed CSV exports into the clean tweet table. Unreadable files are skipped."""
+    """Turn the compressed CSV exports in all subfolders of ``source``, or in a table of files, into clean tweets.
+
+    Unreadable files are skipped; a ``source`` that cannot be listed stops the job before ``output`` is touched.
+    """
     clean = clean_tweets_from_files(open_exports(spark, source))
     return _store_and_count(clean.select(*TWEET_FIELDS, "text_clean"), output)
 

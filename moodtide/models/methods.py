@@ -19,7 +19,7 @@ from moodtide.functions.text import tokens
 from moodtide.models.classifier import Classifier, with_label
 from moodtide.models.examples import ENGAGEMENT_COUNTS
 from moodtide.operators.features import Vocabulary, term_counter
-from moodtide.workspace import cached
+from moodtide.workspace import cached, materialize
 
 # The settings of the standard logistic regression.
 LOGISTIC_SETTINGS = {"maxIter": 10, "regParam": 0.01, "elasticNetParam": 0.8}
@@ -114,7 +114,7 @@ def fit(rows: DataFrame, class_rows: Mapping[str, int], method: Method = word_co
 
 def _merge_equal_rows(labelled: DataFrame) -> DataFrame:
     bundle = F.pmod(F.xxhash64("tweet_id"), F.lit(_BUNDLES)).alias("bundle")
-    return labelled.groupBy("features", "label", bundle).agg(F.count("*").alias("rows"))
+    return materialize(labelled.groupBy("features", "label", bundle).agg(F.count("*").alias("rows")), "merged-rows")
 
 
 def _telling_terms(training: TrainingSet, count: int) -> list[str]:

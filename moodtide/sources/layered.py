@@ -71,7 +71,7 @@ class LayeredTable:
         return self.combine(touched).unionByName(oldest.join(newer, self.key, "left_anti"))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys of the cached or stored table ``wanted``. No others are combined."""
+        """The current rows for the keys of the stored table ``wanted``. No others are combined."""
         layers = self._current_layers()
         found = rows_with_keys(self._scan(layers), wanted, self.key) if layers else self._scan(layers)
         return self.combine(found) if len(layers) > 1 else found

@@ -52,7 +52,7 @@ def require_columns(table: DataFrame, required: Iterable[str], name: str) -> Non
 
 
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large ``stored`` table whose numeric ``key`` occurs in the cached or stored table ``wanted``.
+    """The rows of a large ``stored`` table whose numeric ``key`` occurs in ``wanted``, which is read twice.
 
     Ids and times grow, so a batch usually covers a narrow range of them. That range reaches the Parquet scan, which
     skips the rest of the history.
@@ -71,7 +71,7 @@ def replace_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = (
 
 
 def check_replaceable(spark: SparkSession, folder: str, marker: str) -> None:
-    """Refuse an output path that holds anything but earlier output, known by a ``marker`` glob, such as raw files."""
+    """Refuse an output folder that has contents but no ``marker`` of earlier output, so a typo wipes no raw files."""
     if not filesystem.matching_paths(spark, folder, marker) and not filesystem.is_vacant(spark, folder):
         raise InputError(f"{folder} is neither empty nor the output of an earlier run, so it is not replaced.")
 

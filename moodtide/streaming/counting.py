@@ -14,7 +14,7 @@ from moodtide.sources.layered import LayeredTable
 from moodtide.sources.schemas import PREDICTION_FIELDS
 from moodtide.sources.tables import rows_with_keys
 from moodtide.streaming.base import MergingJob
-from moodtide.workspace import cached, materialize
+from moodtide.workspace import materialize
 
 LATE_AFTER_HOURS = 48
 
@@ -36,7 +36,7 @@ class DailySentiment(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "fetched_micros bigint, tweet_id bigint"
-        self.counted = LayeredTable(spark, f"{folder}/counted", schema, _FETCH, _in_order_of_time)
+        self.counted = LayeredTable(spark, f"{folder}/counted", schema, _FETCH, _distinct_fetches)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*sums(*SENTIMENTS))
@@ -44,11 +44,11 @@ class DailySentiment(MergingJob):
     def merge_batch(self, batch: DataFrame, number: int) -> None:
         times = {"fetched_micros": F.unix_micros("collected_at"), "date": written_date("created_at")}
         fetches = labelled_tweets(batch).withColumns(times).select(*_FETCH, "date", "sentiment")
-        with cached(fetches.distinct()) as arrived:
-            new = arrived.join(self.counted.look_up(arrived), _FETCH, "left_anti")
-            # The counts go first: after a stop between the two writes, they are already final and are not recomputed.
-            self.table.add(new.groupBy("date").agg(*sentiment_counts()), number)
-            self.counted.add(new, number)
+        arrived = self.hold(fetches.distinct())
+        new = arrived.join(self.counted.look_up(arrived), _FETCH, "left_anti")
+        # The counts go first: after a stop between the two writes, they are already final and are not recomputed.
+        self.table.add(new.groupBy("date").agg(*sentiment_counts()), number)
+        self.counted.add(arrived.select(*_FETCH), number)
 
 
 class HourlyHashtags(MergingJob):
@@ -96,11 +96,11 @@ class CountrySentiment(MergingJob):
         per_tweet = batch.groupBy("tweet_id", "sentiment").agg(
             F.count("*").alias("scored"), F.count_if(F.col("prediction") == F.col("label")).alias("correct")
         )
-        with cached(per_tweet):
-            located = per_tweet.join(rows_with_keys(self.countries, per_tweet, ["tweet_id"]), "tweet_id", "left")
-            self.table.add(self.combine(located), number)
+        arrived = self.hold(per_tweet)
+        located = arrived.join(rows_with_keys(self.countries, arrived, ["tweet_id"]), "tweet_id", "left")
+        self.table.add(self.combine(located), number)
 
 
-def _in_order_of_time(fetches: DataFrame) -> DataFrame:
-    """No fetch is listed twice, so layers need no reducing. The order lets a look-up skip most of a large one."""
-    return fetches.sortWithinPartitions(*_FETCH)
+def _distinct_fetches(fetches: DataFrame) -> DataFrame:
+    """They are stored in order of time, which lets a look-up skip most of a large layer."""
+    return fetches.distinct().sortWithinPartitions(*_FETCH)

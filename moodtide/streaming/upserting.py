@@ -9,7 +9,6 @@ from moodtide.operators.latest import latest_rows
 from moodtide.operators.peaks import flag_peaks
 from moodtide.sources.layered import LayeredTable
 from moodtide.streaming.base import MergingJob
-from moodtide.workspace import cached
 
 _COUNTED_FETCH = "tweet_id bigint, collected_at timestamp_ltz, date date, retweets bigint"
 
@@ -54,10 +53,10 @@ class EngagementPeaks(MergingJob):
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
         date, retweets = written_date("created_at").alias("date"), F.col("retweet_count").alias("retweets")
-        with cached(latest_rows(batch, "collected_at", date, retweets)) as arrived:
-            # The totals go first: after a stop between the two writes, they are already final and are not recomputed.
-            self.table.add(_corrections(self.counted.look_up(arrived), arrived), number)
-            self.counted.add(arrived, number)
+        arrived = self.hold(latest_rows(batch, "collected_at", date, retweets))
+        # The totals go first: after a stop between the two writes, they are already final and are not recomputed.
+        self.table.add(_corrections(self.counted.look_up(arrived), arrived), number)
+        self.counted.add(arrived, number)
 
     def result(self) -> DataFrame:
         return super().result().drop("tweets")

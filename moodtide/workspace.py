@@ -47,7 +47,7 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
 
 
 class PassResults:
-    """The results of an iterative algorithm in which a pass needs only the one before it. Only the last is kept."""
+    """Scratch tables of a loop in which a pass needs at most the one before it. Only the last is kept."""
 
     def __init__(self, name: str):
         self.name = name

@@ -17,7 +17,7 @@ from moodtide.plans import ingest, streams
 from moodtide.plans.common_sql import clean
 from moodtide.plans.ingest_sql import TYPED_RECORDS_SQL
 from moodtide.sources import exports
-from tests.builders import START, csv_bytes, export_file, frame, record, write_files, write_tables
+from tests.builders import csv_bytes, export_file, frame, record, write_files, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 QUOTED = 'She said "no",\r\nthen C:\\path\\'
@@ -90,12 +90,23 @@ def test_large_files_are_streamed_and_give_the_same_records(spark, tmp_path, mon
     assert len(loaded) == 3012
 
 
-def test_file_report_accounts_for_every_file(spark):
-    packed = [{"path": path, "modified_at": START, "content": content} for path, content in FILES.items()]
-    report = file_report(exports.from_packed_files(frame(spark, "export_files", packed)))
+@pytest.mark.parametrize("source", ["raw", "export_files.parquet"])
+def test_file_report_accounts_for_every_file(spark, tmp_path, source):
+    files = {f"file:{tmp_path}/raw/{name}": content for name, content in FILES.items()}
+    write_files(tmp_path / "raw", FILES)
+    write_tables(tmp_path, {"export_files": [{"path": path, "content": content} for path, content in files.items()]})
+    report = file_report(exports.open_all_files(spark, f"{tmp_path}/{source}"))
     outcomes = [("read", 8, 2), ("read", 1, 1), ("read", 2, 2), *[("unreadable", 0, 0)] * 3, ("empty", 0, 0)]
     outcomes += [("ignored", 0, 0)] * 2
-    assert_same_rows(report, [(path, len(FILES[path]), *outcome) for path, outcome in zip(FILES, outcomes)])
+    assert_same_rows(report, [(path, len(files[path]), *outcome) for path, outcome in zip(files, outcomes)])
+
+
+def test_hidden_files_of_a_folder_are_passed_over_and_reported_so(spark, tmp_path):
+    names = ["a.gzip", "_b.gzip", ".c.gzip", "_temporary/d.gzip"]
+    raw = write_files(tmp_path / "_outer" / "raw", dict.fromkeys(names, export_file(record(1))))
+    assert exports.export_records(exports.open_exports(spark, raw)).count() == 1
+    statuses = file_report(exports.open_all_files(spark, f"{raw}/")).groupBy("status").count()
+    assert_same_rows(statuses, [("read", 1), ("ignored", 3)])
 
 
 def test_sample_exports_agree_with_a_file_by_file_reading(spark, data_dir, tmp_path):
