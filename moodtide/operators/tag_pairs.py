@@ -1,13 +1,14 @@
 """Hashtags that are used together.
 
 Tweets are never paired with each other: pairs arise inside one tweet's own tag set, and equal sets are counted
-first, so a million copies of a tweet cost as much as one. A short set yields a bounded number of pairs. Long sets
-are thinned and split before any pair is formed, and no count is lost by that.
+first, so a million copies of a tweet cost as much as one. Tags that are too rare to be part of a frequent pair are
+dropped before any pair is formed, and long sets are thinned further and split. No count is lost by that.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.functions.columns import sums
 from moodtide.functions.hashtags import distinct_tags, may_have_tags
 from moodtide.operators.joins import hot_keys, lookup_join
 from moodtide.operators.latest import latest_rows
@@ -30,20 +31,36 @@ def frequent_tag_pairs(tweets: DataFrame, min_together: int = MIN_TOGETHER, shor
     ).where(F.size("tags") > 0)
     tagged_tweets, longest = tag_sets.agg(F.sum("tweets"), F.max(F.size("tags"))).first()
 
+    usage = tag_sets.select(F.explode("tags").alias("tag"), "tweets").groupBy("tag").agg(*sums("tweets"))
+    frequent = materialize(usage.where(F.col("tweets") >= min_together), "frequent-tags")
+
     is_short = F.size("tags") <= short_set
-    pairs = _add_up(_pairs_within(tag_sets.where(is_short)))
+    pairs = _add_up(_pairs_within(_thinned(tag_sets.where(is_short), frequent)))
     if (longest or 0) > short_set:
         pairs = _add_long_sets(pairs, tag_sets.where(~is_short), min_together, short_set)
     pairs = materialize(pairs.where(F.col("tweets") >= min_together).toDF("tag_a", "tag_b", "together"), "tag-pairs")
 
-    usage = tag_sets.select(F.explode("tags").alias("tag"), "tweets").groupBy("tag").agg(F.sum("tweets"))
     hot = hot_keys(pairs.select(F.explode(F.array("tag_a", "tag_b")).alias("tag")), "tag")
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, usage.toDF(f"tag_{side}", f"tweets_{side}"), f"tag_{side}", hot=hot)
+        pairs = lookup_join(pairs, frequent.toDF(f"tag_{side}", f"tweets_{side}"), f"tag_{side}", hot=hot)
     lift = F.col("together") * float(tagged_tweets or 0) / (F.col("tweets_a").cast("double") * F.col("tweets_b"))
     return pairs.select("tag_a", "tag_b", "together", "tweets_a", "tweets_b", lift.alias("lift"))
 
 
+def _members(tag_sets: DataFrame) -> DataFrame:
+    """One row per ``tag`` of each sorted set, which goes by a short name. Tags never hold a comma."""
+    named = tag_sets.withColumn("set", F.unhex(F.sha2(F.array_join("tags", ","), 256)))
+    return named.select("set", F.explode("tags").alias("tag"), "tweets")
+
+
+def _thinned(tag_sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The sets with only their ``frequent`` tags. Up to three tags give no more pairs than tags, so those stay."""
+    worth_thinning = F.size("tags") > 3
+    kept = lookup_join(_members(tag_sets.where(worth_thinning)), frequent, "tag", "left_semi")
+    regrouped = kept.groupBy("set", "tweets").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+    return tag_sets.where(~worth_thinning).unionByName(regrouped.drop("set"))
+
+
 def _pairs_within(sorted_sets: DataFrame) -> DataFrame:
     firsts = sorted_sets.select("tags", "tweets", F.posexplode("tags").alias("place", "tag_a"))
     later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
@@ -51,7 +68,7 @@ def _pairs_within(sorted_sets: DataFrame) -> DataFrame:
 
 
 def _add_up(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("tag_a", "tag_b").agg(F.sum("tweets").alias("tweets"))
+    return pairs.groupBy("tag_a", "tag_b").agg(*sums("tweets"))
 
 
 def _add_long_sets(short_pairs: DataFrame, long_sets: DataFrame, min_together: int, block_size: int) -> DataFrame:
@@ -61,8 +78,7 @@ def _add_long_sets(short_pairs: DataFrame, long_sets: DataFrame, min_together: i
     short set. Any other pair matters only if it is already counted, so it is looked up instead of generated.
     """
     short_pairs = materialize(short_pairs, "short-pairs")
-    identified = long_sets.select(_fingerprint("tags").alias("set"), "tags", "tweets")
-    members = materialize(identified.select("set", F.explode("tags").alias("tag"), "tweets"), "set-members")
+    members = materialize(_members(long_sets), "set-members")
     usage = members.groupBy("tag").agg((F.sum("tweets") >= min_together).alias("is_common"))
     members = materialize(lookup_join(members, usage, "tag"), "set-members")
     common, rare = members.where("is_common"), members.where(~F.col("is_common"))
@@ -100,8 +116,3 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
         .select("tag_a", F.explode("facing_tags").alias("tag_b"), "tweets")
         .where(F.col("tag_a") < F.col("tag_b"))
     )
-
-
-def _fingerprint(tags: str) -> Column:
-    """A short name for a sorted tag set. Tags never hold a comma."""
-    return F.unhex(F.sha2(F.array_join(tags, ","), 256))

@@ -57,6 +57,7 @@ def test_tag_pairs_agree_with_counting_by_hand(spark, short_set):
     names = [f"tag{first}{second}" for first in "abcdef" for second in "abcdefgh"]
     weights = [1 / (1 + chance.randrange(40)) for _ in names]
     sets = [set(chance.choices(names, weights, k=size)) for size in [0, 1, 2, 3, 3] * 300 + [9, 40] * 6]
+    sets += [{*names[:3], "fourtimes"}] * 4 + [{*names[:3], "fivetimes"}] * 4 + [{names[0], "fivetimes"}]
     singles = Counter(tag for tags in sets for tag in tags)
     together = Counter(pair for tags in sets for pair in combinations(sorted(tags), 2))
     tagged = sum(map(bool, sets))
