@@ -84,7 +84,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert raw exports into a stored tweet table."""
     store = TweetStore(spark, options.store)
-    if options.start_from:
+    if options.start_from and not store.exists():
         store.create(read_table(spark, options.start_from, [*schemas.TWEET_FIELDS, "collected_at"]))
     store.merge(export_records(open_exports(spark, options.source)))
     if options.compact:
@@ -188,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     command("files", _files, "source", "output")
     command("validate", _validate, "source", "output")
     merge = command("merge", _merge, "source", "store")
-    merge.add_argument("--start-from", metavar="TWEETS", help="first create the store from this tweet table")
+    merge.add_argument("--start-from", metavar="TWEETS", help="create a missing store from this tweet table")
     merge.add_argument("--compact", action="store_true", help="end with one plain Parquet folder and print its path")
 
     train = command("train", _train, "tweets", "model", "predictions")

@@ -19,9 +19,13 @@ class TweetStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = LayeredTable(spark, folder, _SCHEMA, ["tweet_id"], _last_delivered)
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self.table.last_change() >= 0
+
     def create(self, tweets: DataFrame) -> None:
         """Start the table with the latest fetch of each of ``tweets``."""
-        if self.table.last_change() >= 0:
+        if self.exists():
             raise InputError(f"{self.table.folder} already holds a table.")
         self._add(latest_rows(tweets, *_VALUES), "kept")
 

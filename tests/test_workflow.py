@@ -95,11 +95,12 @@ def test_scoring_from_the_command_line(spark, finished, command, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/feed/table").select("tweet_id", "predicted")) == [(1, "positive")]
 
 
-def test_merging_from_the_command_line(spark, raw, command, tmp_path, capsys):
-    assert command("merge", raw, tmp_path) == 0
-    assert command("merge", raw, tmp_path, "--compact") == 0
+def test_the_same_merge_command_can_be_run_again(spark, raw, awkward_dir, command, tmp_path, capsys):
+    merge = ("merge", raw, tmp_path, "--start-from", f"{awkward_dir}/tweets.parquet")
+    assert command(*merge) == 0
+    assert command(*merge, "--compact") == 0
     merged = spark.read.parquet(capsys.readouterr().out.strip())
-    assert rows_of(merged.groupBy("origin").count()) == [("replaced", 300)]
+    assert_same_rows(merged.groupBy("origin").count(), [("replaced", 300), ("kept", 2)])
 
 
 def test_a_named_query_leaves_its_output_but_no_scratch_tables(spark, awkward_dir, command, tmp_path):
