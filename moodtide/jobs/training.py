@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.functions.sampling import SEED, SPLIT_WEIGHTS, in_sample, split_side
 from moodtide.models import methods
-from moodtide.models.classifier import Classifier, with_label
+from moodtide.models.classifier import MODEL_MARKER, Classifier, with_label
 from moodtide.models.embeddings import word_vectors
 from moodtide.operators import metrics
 from moodtide.operators.cleaning import clean_tweets
 from moodtide.sources.schemas import PREDICTION_FIELDS
-from moodtide.sources.tables import replace_table
+from moodtide.sources.tables import check_replaceable, replace_table
 from moodtide.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,9 @@ def train_and_test(
     examples: DataFrame, model_folder: str, predictions_folder: str, settings: TrainingSettings = TrainingSettings()
 ) -> Tested:
     """Learn a classifier, save it, store its predictions for the test rows, and report how good they are."""
+    # Training takes long, so folders that would be refused afterwards are refused now.
+    check_replaceable(examples.sparkSession, model_folder, MODEL_MARKER)
+    check_replaceable(examples.sparkSession, predictions_folder)
     learned = learn(examples, settings)
     learned.classifier.save(model_folder)
     columns = [*PREDICTION_FIELDS, "probability"] if settings.curves else PREDICTION_FIELDS

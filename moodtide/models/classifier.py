@@ -24,6 +24,7 @@ from moodtide.operators.ranking import top_per_group
 from moodtide.sources.tables import check_replaceable, reading, require_columns
 
 PROBABILITY_COLUMNS = tuple(f"p_{name}" for name in SENTIMENTS)
+MODEL_MARKER = "metadata/{_SUCCESS,_temporary,part-*}"
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Classifier:
 
     def save(self, folder: str) -> None:
         """Store the model with its vocabulary and class names, in place of an earlier one."""
-        check_replaceable(SparkSession.active(), folder, marker="metadata/{_SUCCESS,_temporary,part-*}")
+        check_replaceable(SparkSession.active(), folder, MODEL_MARKER)
         self.pipeline.write().overwrite().save(folder)
 
     @property

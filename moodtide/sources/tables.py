@@ -65,12 +65,12 @@ def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) ->
 
 def replace_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as a Parquet folder in place of earlier output, and return what was written."""
-    check_replaceable(frame.sparkSession, folder, marker="{_SUCCESS,_temporary}")
+    check_replaceable(frame.sparkSession, folder)
     frame.write.mode("overwrite").options(**WHOLE_FOLDER).partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def check_replaceable(spark: SparkSession, folder: str, marker: str) -> None:
+def check_replaceable(spark: SparkSession, folder: str, marker: str = "{_SUCCESS,_temporary}") -> None:
     """Refuse an output folder that has contents but no ``marker`` of earlier output, so a typo wipes no raw files."""
     if not filesystem.matching_paths(spark, folder, marker) and not filesystem.is_vacant(spark, folder):
         raise InputError(f"{folder} is neither empty nor the output of an earlier run, so it is not replaced.")

@@ -19,7 +19,7 @@ from moodtide.plans import models, streams
 from moodtide.plans.common_sql import CLEAN, LATEST
 from moodtide.plans.ingest_sql import CLEAN_JSON_TWEETS_SQL, RECORD_VERDICTS_SQL
 from moodtide.sources.tables import load_table
-from tests.builders import frame, tweet
+from tests.builders import frame, tweet, write_files
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 LABELS_SQL = f"SELECT tweet_id, sentiment FROM {CLEAN}"
@@ -190,6 +190,14 @@ def test_an_empty_sample_stops_training_with_a_clear_error(spark):
         learn(keyword_examples(frame(spark, "tweets", [tweet(1)])), TrainingSettings(sample_fraction=0.0))
 
 
+@pytest.mark.parametrize("occupied", ["model", "predictions"])
+def test_an_occupied_folder_is_refused_before_training_starts(spark, tmp_path, occupied):
+    write_files(tmp_path / occupied, {"notes.txt": b"keep"})
+    nothing_to_learn = keyword_examples(frame(spark, "tweets", []))
+    with pytest.raises(InputError, match=f"{occupied} is neither empty"):
+        train_and_test(nothing_to_learn, f"{tmp_path}/model", f"{tmp_path}/predictions")
+
+
 def test_word_vectors_bring_words_of_one_language_together(spark, data_dir):
     vectors = models.train_word_embeddings(spark, data_dir)
     uses = f"(SELECT lang, unnest(words) AS term FROM {CLEAN})"
