@@ -1,22 +1,18 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Every pass ends in a table in the shared folder, so lineage stays short and a lost executor costs at most one pass.
-No node's neighbours are ever gathered in one row, and joins on nodes with very many edges avoid the shuffle.
+No node's neighbours are ever gathered in one row, and no join leaves a node with very many edges to one task.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from moodtide.functions.columns import sums
-from moodtide.operators.joins import has_key, hot_key_threshold, hot_keys, lookup_join
-from moodtide.workspace import PassResults, cached, materialize
-
-# Once contraction has left no more edges than this, one task settles them faster than further passes would.
-REMAINDER_EDGES = 100_000
+from moodtide.operators.joins import has_key, hot_key_threshold, lookup_join
+from moodtide.workspace import PassResults, Store, cached, materialize, temporary_tables
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -46,24 +42,24 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return nodes.join(surplus, "number", "left").select("node", score.alias("score"), "in_links")
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and its ``component``, named by some member, for stored edges between different ``a`` and ``b``.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node joins the neighbour, or itself, that
     comes first in a fresh random order, and the groups become the nodes of the next pass. The graph shrinks by a
     constant factor on average, so even a long chain takes a logarithmic number of passes.
     """
-    mappings = []
-    while not mappings or edges.count() > remainder_edges:
-        mapping, edges = _contract(edges, seed=len(mappings))
-        mappings.append(mapping)
+    with temporary_tables(edges.sparkSession) as store:
+        mappings = []
+        while not mappings or not edges.isEmpty():
+            mapping, edges = _contract(edges, len(mappings), store)
+            mappings.append(mapping)
 
-    components = materialize(edges.coalesce(1).mapInArrow(_union_find, edges.schema), "components")
-    for mapping in reversed(mappings):
-        resolved = lookup_join(mapping, components.toDF("component", "final"), "component", "left")
-        components = resolved.select("node", F.coalesce("final", "component").alias("component"))
-        components = materialize(components, "components")
-    return components
+        components = mappings.pop()
+        for mapping in reversed(mappings):
+            resolved = mapping.join(components.toDF("component", "final"), "component", "left")
+            components = resolved.select("node", F.coalesce("final", "component").alias("component"))
+        return materialize(components, "components")
 
 
 def unordered_ends(one: str, other: str) -> tuple[Column, Column]:
@@ -130,32 +126,12 @@ def _pass_scores_on(
     return surplus, base
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(edges: DataFrame, seed: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """One pass: the group (``component``) that each ``node`` joins, and the edges that remain between groups."""
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in "ab"]
     ends = edges.select(F.least(*draws).alias("first"), F.explode(F.array("a", "b")).alias("node"))
-    mapping = materialize(ends.groupBy("node").agg(F.min("first")["end"].alias("component")), "contraction")
-    hot = hot_keys(ends, "node")
+    mapping = store(ends.groupBy("node").agg(F.min("first")["end"].alias("component")), "contraction")
     for end in "ab":
-        moved = lookup_join(edges, mapping.toDF(end, "component"), end, hot=hot)
-        edges = moved.drop(end).withColumnRenamed("component", end)
+        edges = edges.join(mapping.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
     crossing = edges.where(F.col("a") != F.col("b")).select(*unordered_ends("a", "b"))
-    return mapping, materialize(crossing.distinct(), "contracted-edges")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the edges of one task: every node, beside the representative of its component."""
-    parents, schema = {}, None
-
-    def representative(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for one, other in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[representative(one)] = representative(other)
-    if nodes := list(parents):
-        yield pa.record_batch([nodes, [representative(node) for node in nodes]], schema=schema)
+    return mapping, store(crossing.distinct(), "contracted-edges")

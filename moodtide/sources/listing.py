@@ -4,10 +4,12 @@ Spark's file sources hide empty files and names that start with ``.`` or ``_``,
 Executors reach the files through Arrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
 """
 
+import io
 import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,10 +46,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).drop("is_folder")
 
 
-def open_file(location: str) -> pa.NativeFile:
-    """Open a file for reading inside a task."""
+def open_file(location: str) -> BinaryIO:
+    """Open a file for reading and seeking inside a task."""
     file_system, path = _resolve(location)
-    return file_system.open_input_stream(path, compression=None, buffer_size=8 * 1024**2)
+    return io.BufferedReader(file_system.open_input_file(path), buffer_size=4 * 1024**2)
 
 
 def _list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ A result that is read twice, or that ends one pass of an iterative algorithm, is
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from moodtide.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _RUN_NAME = f"moodtide-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
@@ -63,6 +65,21 @@ class PassResults:
         return stored
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed at the end of the block."""
+    folder = scratch_folder(spark, "temporary")
+    try:
+        yield lambda frame, name: _store(frame, f"{folder}/{name}-{uuid.uuid4().hex[:12]}")
+    finally:
+        filesystem.remove_tree(spark, folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of shuffles whose results are stored. Spark itself gets to that every half hour."""
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. It keeps its lineage, so a lost part is computed again."""

@@ -4,9 +4,8 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
-from moodtide.operators.graphs import REMAINDER_EDGES, connected_components, find_roots, page_rank
+from moodtide.operators.graphs import connected_components, find_roots, page_rank
 from tests.compare import assert_same_rows
 
 
@@ -28,11 +27,10 @@ def test_page_rank_with_a_hub_agrees_with_dense_iteration(spark, eager_hot_keys)
     assert_same_rows(ranked, zip(range(nodes), scores.tolist(), in_links.tolist()))
 
 
-@pytest.mark.parametrize("remainder_edges", [0, REMAINDER_EDGES])
-def test_components_of_a_chain_a_star_and_a_pair(spark, eager_hot_keys, remainder_edges):
+def test_components_of_a_chain_a_star_and_a_pair(spark):
     edges = [(node, node + 1) for node in range(60)] + [(100, leaf) for leaf in range(101, 1500)] + [(-1, -2)]
     members = defaultdict(set)
-    for node, component in connected_components(edge_table(spark, edges, "a", "b"), remainder_edges).collect():
+    for node, component in connected_components(edge_table(spark, edges, "a", "b")).collect():
         members[component].add(node)
     assert sorted(members.values(), key=len) == [{-1, -2}, set(range(61)), set(range(100, 1500))]
 
