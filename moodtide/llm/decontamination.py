@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.rows import keyed_texts, row_key, text_or_empty, without_rows
+from moodtide.llm.rows import keyed_texts, text_or_empty, whole_rows, without_rows
 from moodtide.llm.words import SEPARATORS, WORD, word_count, word_positions
 from moodtide.workspace import materialize, temporary_tables
 
@@ -57,7 +57,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """All documents, with each hit word and the separators after it cut from ``text``. Nothing else changes."""
     leaks = _leaks(docs, benchmark, window_words)
-    whole_rows = docs.select(row_key().alias("row"), F.struct("*").alias("whole")).join(leaks, "row", "left")
+    rows = whole_rows(docs).join(leaks, "row", "left")
     text, is_hit = F.col("whole.text"), F.col("spans").isNotNull()
     pieces = F.when(is_hit, F.regexp_extract_all(text, F.lit(f"{WORD}[{SEPARATORS}]*"), 0))
     gaps = F.zip_with(
@@ -67,7 +67,7 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
     )
     rest = F.concat_ws("", F.regexp_extract(text, f"^[{SEPARATORS}]*", 0), gaps)
     cut = F.col("whole").withField("text", F.when(is_hit, rest).otherwise(text))
-    return whole_rows.withColumn("pieces", pieces).select(F.inline(F.array(cut)))
+    return rows.withColumn("pieces", pieces).select(F.inline(F.array(cut)))
 
 
 def _leaks(

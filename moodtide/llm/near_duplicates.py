@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from moodtide.llm.arrays import map_texts, mix, offsets_of
 from moodtide.llm.bag_minhash import bag_signatures, shingle_bags
 from moodtide.llm.linking import Linker
-from moodtide.llm.rows import elect_survivors, keep_survivors, keyed_texts
+from moodtide.llm.rows import elect_survivors, keep_survivors, keyed_texts, with_suspects
 from moodtide.llm.words import WORD
 from moodtide.workspace import materialize, release_shuffles, temporary_tables
 
@@ -77,7 +77,8 @@ def _elect(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         wanted = store(nodes.join(members, "node", "left_semi").select("row", "node"), "candidates")
         units = map_texts(_worded(F.col("text")), partial(_units, similarity), "array<bigint>")
-        bags = store(texts.join(wanted, "row").dropDuplicates(["row"]).select("node", units.alias("units")), "bags")
+        candidates = with_suspects(texts, wanted).where("suspect").join(wanted, "row").dropDuplicates(["row"])
+        bags = store(candidates.select("node", units.alias("units")), "bags")
         release_shuffles(docs.sparkSession)
 
         classes = Linker(bags, similarity.threshold, store).classes(members)

@@ -12,6 +12,7 @@ from moodtide.sources.tables import estimated_bytes
 from moodtide.workspace import materialize
 
 ROW_KEY_TYPE = "struct<unnamed: boolean, id: bigint, text_hash: bigint>"
+FILTER_WORDS = 2**20
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -61,11 +62,30 @@ def keep_survivors(docs: DataFrame, election: DataFrame) -> DataFrame:
     uncontested, repeated = without_rows(docs, contested), contested.where("kept").select("row")
     if repeated.isEmpty():
         return uncontested
-    whole_rows = docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
-    return uncontested.union(whole_rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]).select("whole.*"))
+    copies = with_suspects(whole_rows(docs), repeated).where("suspect").join(repeated, "row", "left_semi")
+    return uncontested.union(copies.dropDuplicates(["row"]).select("whole.*"))
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs`` without the ``row`` keys of a stored table. Spark broadcasts that table if its size allows."""
-    keys = unwanted.select("row")
-    return docs.join(keys, row_key() == keys["row"], "left_anti")
+    """``docs`` without the ``row`` keys of a stored table. Only suspects are joined; the others stay where they lie."""
+    rows = with_suspects(whole_rows(docs), unwanted)
+    cleared = rows.where("suspect").join(unwanted, "row", "left_anti")
+    return rows.where(~F.col("suspect")).select("whole.*").union(cleared.select("whole.*"))
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """The ``row`` key beside a struct ``whole`` of all columns, whose names can then clash with no others."""
+    return docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
+
+
+def with_suspects(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``suspect``, which is true for every ``row`` among the ``keys`` and for few others, without a shuffle.
+
+    The keys are hashed into a bitmap of ``FILTER_WORDS`` words, so the broadcast is bounded however many there are.
+    """
+    hashed = F.xxhash64("row")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    suspect = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return rows.withColumn("word", word).join(bitmap, "word", "left").select(*rows.columns, suspect.alias("suspect"))
