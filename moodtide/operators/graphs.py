@@ -47,7 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node joins the neighbour, or itself, that
     comes first in a fresh random order, and the groups become the nodes of the next pass. The graph shrinks by a
-    constant factor on average, so even a long chain takes a logarithmic number of passes.
+    constant factor on average, so even a long chain takes a logarithmic number of passes. In every other pass a node
+    may not choose itself, which folds a star at once instead of halving it.
     """
     with temporary_tables(edges.sparkSession) as store:
         mappings = []
@@ -129,7 +130,9 @@ def _pass_scores_on(
 def _contract(edges: DataFrame, seed: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """One pass: the group (``component``) that each ``node`` joins, and the edges that remain between groups."""
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in "ab"]
-    ends = edges.select(F.least(*draws).alias("first"), F.explode(F.array("a", "b")).alias("node"))
+    choices = [F.least(*draws)] * 2 if seed % 2 else draws[::-1]
+    options = [F.struct(F.col(end).alias("node"), choice.alias("first")) for end, choice in zip("ab", choices)]
+    ends = edges.select(F.inline(F.array(*options)))
     mapping = store(ends.groupBy("node").agg(F.min("first")["end"].alias("component")), "contraction")
     for end in "ab":
         edges = edges.join(mapping.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
