@@ -44,7 +44,7 @@ class Linker:
         classes = connected_components(links)
 
         last_links = self._verified(self._open_pairs(self._in_mixed_groups(regrouped, classes)))
-        return classes if last_links.isEmpty() else connected_components(links.union(last_links))
+        return classes if last_links.isEmpty() else connected_components(_stars(classes).union(last_links))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs of nodes, as ``a`` and ``b``, whose exact weighted similarity reaches the threshold."""
@@ -95,3 +95,8 @@ class Linker:
             & (F.col("other.size") <= F.col("one.reach"))
         )
         return pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+
+
+def _stars(classes: DataFrame) -> DataFrame:
+    """Links from each node straight to the one that names its class. They contract faster than the links found."""
+    return classes.where(F.col("node") != F.col("component")).toDF("a", "b")
