@@ -77,6 +77,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Free the executors' disks of shuffles whose results are stored. Spark itself gets to that every half hour."""
+    spark.range(0).collect()  # The session refers to its latest query until another one runs.
     spark._jvm.System.gc()
 
 
