@@ -20,7 +20,7 @@ from moodtide.llm.rows import ROW_KEY_TYPE
 from moodtide.workspace import Store, release_shuffles, temporary_tables
 
 _BLOCK_WINDOWS = 128 * 1024
-_FRAGMENT = f"row {ROW_KEY_TYPE}, start bigint, end bigint, bytes binary, anchor bigint"
+_FRAGMENT = f"row {ROW_KEY_TYPE}, start bigint, end bigint, bytes binary, anchor bigint, recurring boolean"
 
 
 class Anchoring(NamedTuple):
@@ -43,8 +43,9 @@ class _Runs(NamedTuple):
 def suspect_fragments(pieces: DataFrame, anchoring: Anchoring, store: Store) -> DataFrame:
     """A stored table of fragments that hold every window which occurs more than once in ``pieces``.
 
-    Pieces and fragments have a ``row``, their ``start`` in it and ``bytes``; fragments also ``end`` and ``anchor``.
-    Anchors find their way back to a piece by a hash of its place. A collision there only adds anchors to look for.
+    Pieces and fragments have a ``row``, their ``start`` in it and ``bytes``; fragments also ``end``, ``anchor``
+    and whether that is ``recurring`` within them. Anchors find their way back to a piece by a hash of its place. A
+    collision there only adds anchors to look for.
     """
     spark = pieces.sparkSession
     pieces = pieces.select("row", "start", "bytes", F.xxhash64("row", "start").alias("piece"))
@@ -72,12 +73,12 @@ def _fragments(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Itera
         (data, offsets), wanted = raw_bytes(pieces["bytes"]), pieces["wanted"].flatten()
         for runs in _runs(data, offsets, anchoring):
             is_wanted = pc.is_in(runs.anchors, wanted).to_numpy(zero_copy_only=False)
-            owners, starts, lengths, anchors, _ = (field[is_wanted] for field in runs)
+            owners, starts, lengths, anchors, recurring = (field[is_wanted] for field in runs)
             run, place = unroll(lengths)
             in_row = pieces["start"].to_numpy()[owners] + starts - offsets[owners]
             content = binaries(data[starts[run] + place], offsets_of(lengths))
-            columns = [pieces["row"].take(owners), in_row, in_row + lengths, content, anchors]
-            yield pa.record_batch(columns, names=["row", "start", "end", "bytes", "anchor"])
+            columns = [pieces["row"].take(owners), in_row, in_row + lengths, content, anchors, recurring]
+            yield pa.record_batch(columns, names=["row", "start", "end", "bytes", "anchor", "recurring"])
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, anchoring: Anchoring) -> Iterator[_Runs]:

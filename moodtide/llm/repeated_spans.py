@@ -25,6 +25,7 @@ MATCH_BYTES = 100
 SHARD_BYTES = 128 * 1024
 
 _PLACE = ["row", "start", "end"]
+_CONTENT = ["anchor", "recurring", "bytes"]
 _SPANS = f"row {ROW_KEY_TYPE}, start bigint, end bigint"
 _RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start:bigint, end:bigint>>, kept binary"
 
@@ -71,13 +72,15 @@ def _repeats(texts: DataFrame, match_bytes: int, shard_bytes: int, store: Store)
 def _originals(pieces: DataFrame, anchoring: Anchoring, store: Store) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of identical suspect fragments, and the places of all the others."""
     fragments = suspect_fragments(pieces, anchoring, store)
-    earliest = fragments.groupBy("anchor", "bytes").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    originals = store(earliest.select("anchor", "bytes", "place.*"), "original-fragments")
+    earliest = fragments.groupBy(*_CONTENT).agg(F.min(F.struct(*_PLACE)).alias("place"))
+    originals = store(earliest.select(*_CONTENT, "place.*"), "original-fragments")
+    release_shuffles(pieces.sparkSession)
     return originals, fragments.select(*_PLACE).join(originals, _PLACE, "left_anti")
 
 
 def _later_uses(shard: pa.Table, match_bytes: int) -> pa.Table:
     """The spans of a shard's windows that also start earlier. Equal windows are neighbours in the suffix array."""
+    shard = _with_company(shard)
     data, offsets = raw_bytes(shard["bytes"].combine_chunks())
     suffixes = suffix_array(data)
     strings = np.empty(len(data), np.int64)
@@ -94,6 +97,12 @@ def _later_uses(shard: pa.Table, match_bytes: int) -> pa.Table:
     return pa.table({"row": shard["row"].take(fragments), "start": starts, "end": ends})
 
 
+def _with_company(shard: pa.Table) -> pa.Table:
+    """Leaves out fragments whose anchor occurs only once now that their copies are gone. They can match nothing."""
+    _, anchors, uses = np.unique(shard["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    return shard.filter((uses[anchors] > 1) | shard["recurring"].to_numpy())
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches, "bytes"):
         (data, offsets), repeats = raw_bytes(docs["bytes"]), docs["repeats"]
