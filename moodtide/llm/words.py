@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.arrays import GOLDEN, eight_byte_view, mix, offsets_of, raw_bytes, unroll
 
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_BETWEEN_WORDS = "".join(symbol for symbol in map(chr, range(128)) if not symbol.isalnum())
+
+# Listed one by one, which Java checks in a single bitmap. As four ranges they cost several times as much.
+SEPARATORS = "".join(rf"\x{ord(symbol):02X}" for symbol in _BETWEEN_WORDS)
 WORD = f"[^{SEPARATORS}]+"
 
 _BLOCK_WORDS = 512
@@ -24,7 +27,9 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def words(text: Column | str) -> Column:
     """The lower-cased words of a text."""
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+    spaces = " " * len(_BETWEEN_WORDS)
+    spaced = F.translate(text, string.ascii_uppercase + _BETWEEN_WORDS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column | str) -> Column:
