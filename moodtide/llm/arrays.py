@@ -5,18 +5,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are many times the size of their texts, so texts are handled in slices that fit the CPU's cache.
 SLICE_BYTES = 512 * 1024
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python 4 MB at a time instead of 64. Both sides hold several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``function`` makes of a never null text column, which it gets one slice at a time."""
 

@@ -9,6 +9,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,18 +20,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodtide.llm.arrays import SLICE_BYTES, binaries, map_texts, offsets_of, raw_bytes, slices
+from moodtide.llm.arrays import binaries, map_texts, offsets_of, raw_bytes, slices
 from moodtide.llm.rows import broadcast_if_small, text_or_empty
 from moodtide.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
 ID_BYTES = 4
 
-_WORDWISE_BYTES = 48 * 1024**2
-_WORDS_PER_CALL = 512
+_WORDWISE_BYTES = 2 * 1024**2
+_SLICES_PER_GROUP = 24
+_CALL_WORDS = 512
 _WORD_MARK = " \0 "
 _TOKENIZED = "doc_id bigint, part int, before bigint, doc_tokens bigint, ids binary"
 
+_ByDocument = tuple[pa.Array, pa.ListArray]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -102,22 +106,21 @@ def _tokenize(definition: str, vocabulary: Vocabulary, batches: Iterator[pa.Reco
     tokenizer, before = Tokenizer.from_str(definition), 0
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode, size = (_encode_wordwise, _WORDWISE_BYTES) if vocabulary.wordwise else (_encode, SLICE_BYTES)
-    encoded = (docs.append_column("ids", encode(tokenizer, docs["text"])) for docs in slices(batches, "text", size))
-    for docs in slices(encoded, "text"):
-        counts = docs["ids"].value_lengths().to_numpy()
-        ids = np.insert(docs["ids"].flatten().to_numpy(), np.cumsum(counts), vocabulary.end_id)
+    for doc_ids, encoded in (_encoded_wordwise if vocabulary.wordwise else _encoded_whole)(tokenizer, batches):
+        counts = encoded.value_lengths().to_numpy()
+        ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(counts), vocabulary.end_id)
         offsets = offsets_of(counts + 1)
         yield pa.record_batch(
             {
-                "doc_id": docs["doc_id"],
-                "part": np.full(len(docs), TaskContext.get().partitionId(), np.int32),
+                "doc_id": doc_ids,
+                "part": np.full(len(doc_ids), TaskContext.get().partitionId(), np.int32),
                 "before": before + offsets[:-1],
                 "doc_tokens": np.diff(offsets),
                 "ids": binaries(ids.astype("<u4", copy=False), offsets),
             }
         )
         before += len(ids)
+    pa.default_memory_pool().release_unused()
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -125,13 +128,27 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
 
-def _encode_wordwise(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.values.dictionary_encode()
-    calls = range(0, len(coded.dictionary), _WORDS_PER_CALL)
-    known = pa.concat_arrays([_encode_words(tokenizer, coded.dictionary.slice(at, _WORDS_PER_CALL)) for at in calls])
-    ids = known.take(coded.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+def _encoded_whole(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[_ByDocument]:
+    return ((docs["doc_id"], _encode(tokenizer, docs["text"])) for docs in slices(batches, "text"))
+
+
+def _encoded_wordwise(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[_ByDocument]:
+    """Slices wait as word numbers, without their text, until enough have gathered to encode their words together."""
+    for group in batched(map(_numbered_words, slices(batches, "text", _WORDWISE_BYTES)), _SLICES_PER_GROUP):
+        spellings = [words.values.dictionary for _, words in group]
+        distinct = pa.concat_arrays(spellings).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        calls = (distinct.dictionary.slice(at, _CALL_WORDS) for at in range(0, len(distinct.dictionary), _CALL_WORDS))
+        known = pa.concat_arrays([_encode_words(tokenizer, words) for words in calls])
+        for (doc_ids, words), (start, end) in zip(group, pairwise(offsets_of([*map(len, spellings)]))):
+            ids = known.take(distinct.indices[start:end]).take(words.values.indices)
+            yield doc_ids, pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _numbered_words(docs: pa.RecordBatch) -> _ByDocument:
+    """The ids are copied, because a view of them would keep the whole batch in memory."""
+    words = pc.ascii_split_whitespace(docs["text"])
+    return pa.concat_arrays([docs["doc_id"]]), pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
