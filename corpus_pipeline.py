@@ -10,6 +10,7 @@ the toxicity and benchmark filters, and either deduplication keeps one of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.llm.arrays import use_small_batches
 from moodtide.llm.decontamination import drop_contaminated
 from moodtide.llm.exact_duplicates import drop_exact_duplicates
 from moodtide.llm.inputs import corpus_table, folder_toxicity_model, word_vocabulary
@@ -21,6 +22,7 @@ from moodtide.workspace import PassResults, release_shuffles
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents predicts to be toxic."""
+    use_small_batches(spark)
     return drop_toxic(docs, folder_toxicity_model(spark, sf_dir))
 
 
@@ -31,6 +33,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of texts whose five-word shingles are at least 0.8 alike."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +44,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of sequences of 4,096 tokens, with their token ids and a checksum of those."""
+    use_small_batches(spark)
     return pack_documents(docs, word_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
 
 
