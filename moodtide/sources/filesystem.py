@@ -18,6 +18,23 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether a path is ``folder`` or lies below it."""
+    return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file and its parents, unless it exists."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
+
+
 def is_vacant(spark: SparkSession, folder: str) -> bool:
     """Whether a path does not exist or is an empty folder."""
     file_system, path = _locate(spark, folder)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,6 +11,12 @@ from pyspark.sql import functions as F
 
 from moodtide.errors import InputError
 from moodtide.sources import filesystem, schemas
+from moodtide.workspace import scratch_folder
+
+ROWS_PER_FILE = 2_000_000
+
+# Raw folders may hold a ``_SUCCESS`` too, so only this file shows that a folder is output and may be replaced.
+OUTPUT_MARKER = "_MOODTIDE_OUTPUT"
 
 # Writer options under which a finished folder always holds ``_SUCCESS`` and nothing of an earlier write.
 WHOLE_FOLDER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
@@ -63,19 +70,57 @@ def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) ->
     return stored.join(wanted, list(key), "left_semi")
 
 
-def replace_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` as a Parquet folder in place of earlier output, and return what was written."""
+def replace_table(
+    frame: DataFrame, folder: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Write ``frame`` as a Parquet folder in place of earlier output, and return what was written.
+
+    Earlier output stays untouched until the new rows are all computed and stored in the shared folder. Should the
+    copy from there fail, they remain in that folder.
+    """
+    spark = frame.sparkSession
+    check_replaceable(spark, folder)
+    if filesystem.is_vacant(spark, folder):
+        overwrite_table(frame, folder, partition_by, rows_per_file)
+    else:
+        check_outside(spark, {unquote(file).rpartition("/")[0] for file in frame.inputFiles()}, folder)
+        staged = scratch_folder(spark, "staged")
+        frame.write.parquet(staged)
+        overwrite_table(spark.read.schema(frame.schema).parquet(staged), folder, partition_by, rows_per_file)
+        filesystem.remove_tree(spark, staged)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def overwrite_table(frame: DataFrame, folder: str, partition_by: Sequence[str], rows_per_file: int) -> None:
+    """Write straight over earlier output, for rows that are safe elsewhere, and mark the folder as output."""
     check_replaceable(frame.sparkSession, folder)
-    frame.write.mode("overwrite").options(**WHOLE_FOLDER).partitionBy(*partition_by).parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    writer = frame.write.mode("overwrite").options(**WHOLE_FOLDER, maxRecordsPerFile=rows_per_file)
+    try:
+        writer.partitionBy(*partition_by).parquet(folder)
+    finally:
+        filesystem.touch(frame.sparkSession, f"{folder}/{OUTPUT_MARKER}")
 
 
-def check_replaceable(spark: SparkSession, folder: str, marker: str = "{_SUCCESS,_temporary}") -> None:
+def check_replaceable(spark: SparkSession, folder: str, marker: str = OUTPUT_MARKER) -> None:
     """Refuse an output folder that has contents but no ``marker`` of earlier output, so a typo wipes no raw files."""
     if not filesystem.matching_paths(spark, folder, marker) and not filesystem.is_vacant(spark, folder):
         raise InputError(f"{folder} is neither empty nor the output of an earlier run, so it is not replaced.")
 
 
+def check_outside(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
+    """Refuse an output folder that contains one of the ``inputs``."""
+    for path in inputs:
+        if filesystem.lies_within(spark, path, output):
+            raise InputError(f"{output} contains the input {path}, so it is not replaced.")
+
+
+def require_folder(spark: SparkSession, folder: str) -> None:
+    """Stop with an ``InputError`` unless ``folder`` exists."""
+    with reading(folder):
+        if not filesystem.exists(spark, folder):
+            raise InputError(f"Cannot read {folder}: there is no such folder.")
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate, which for a stored table follows from its files. No job is run."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
