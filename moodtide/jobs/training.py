@@ -22,13 +22,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How to train. ``curves`` also stores the probabilities and reports each class's precision-recall area."""
+    """How to train. ``curves`` also stores the probabilities and reports each class's precision-recall area.
+
+    ``max_fitted_rows`` bounds what the estimator holds in memory, by a sample. Every row is still scored.
+    """
 
     method: methods.Method = methods.word_counts
     sample_fraction: float | None = None
     split_weights: tuple[float, float] = SPLIT_WEIGHTS
     seed: int = SEED
     curves: bool = False
+    max_fitted_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,8 @@ def learn(examples: DataFrame, settings: TrainingSettings = TrainingSettings())
     examples = materialize(examples.withColumn("split", side), "examples")
     counts = {(split, name): rows for split, name, rows in examples.groupBy("split", "sentiment").count().collect()}
     class_rows = {name: counts.get(("train", name), 0) for name in SENTIMENTS}
-    classifier = methods.fit(examples.where(F.col("split") == "train"), class_rows, settings.method)
+    training = examples.where(F.col("split") == "train")
+    [classifier] = methods.fit_each(training, class_rows, [settings.method], settings.max_fitted_rows)
     return Learned(classifier, examples, sum(counts.values()))
 
 

@@ -1,9 +1,9 @@
 """Word vectors from the collection's own co-occurrence counts.
 
-A term is described by how much more often than by chance it stands near each of the most frequent terms (positive
-pointwise mutual information), and these profiles are reduced to their principal axes. Levy and Goldberg (NeurIPS
-2014) show that skip-gram factorises the same matrix. Counting is a plain aggregation, so unlike Spark's ``Word2Vec``
-no machine ever holds the vocabulary, and the result does not depend on partitioning.
+A term is described by how much more often than by chance it stands near every other term (positive pointwise mutual
+information). Levy and Goldberg (NeurIPS 2014) show that skip-gram factorises the same matrix. A signed hash projection
+folds each whole row into a profile of fixed width, and the profiles are reduced to their principal axes. Counting is a
+plain aggregation, so unlike with Spark's ``Word2Vec`` no machine ever holds the vocabulary.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,43 +17,36 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.functions.sampling import SEED
 from moodtide.operators.ranking import top_per_group
-from moodtide.workspace import materialize
+from moodtide.workspace import Store, materialize, temporary_tables
 
-DIMENSIONS = 64
+DIMENSIONS = 96
 WINDOW = 2
-CONTEXTS = 768
 MIN_OCCURRENCES = 5
 
 _VECTORS = "term string, occurrences bigint, vector array<float>"
 _CONTEXT_SMOOTHING = 0.75
-_ITSELF = -1
+_PROFILE_WIDTH = 1024
+_HASHES_PER_CONTEXT = 2
 
-# The last place of every vector holds this, so that even a term that never stands near a context has a direction.
-_RESIDUE = 1e-3
+# A term is faintly its own context, so that even one that stands near no other has a direction of its own.
+_OWN_WEIGHT = 0.01
+
+# A third of the dimensions keep, at this weight, a random mixture of everything that the principal axes leave out.
+_REMAINDER_WEIGHT = 0.25
 
 
 def word_vectors(
-    clean: DataFrame,
-    dimensions: int = DIMENSIONS,
-    window: int = WINDOW,
-    contexts: int = CONTEXTS,
-    min_occurrences: int = MIN_OCCURRENCES,
+    clean: DataFrame, dimensions: int = DIMENSIONS, window: int = WINDOW, min_occurrences: int = MIN_OCCURRENCES
 ) -> DataFrame:
     """``term``, exact ``occurrences`` and a unit-length ``vector`` for every term that occurs often enough."""
-    texts = materialize(clean.select(F.trim("text_clean").alias("text")), "texts")
-    words = texts.where(F.col("text") != "").select(F.split("text", " ").alias("words"))
-    occurrences = words.select(F.explode("words").alias("term")).groupBy("term").count()
-    frequent = occurrences.orderBy(F.desc("count"), "term").limit(contexts).toArrow()
-    if not frequent.num_rows:
+    with temporary_tables(clean.sparkSession) as store:
+        profiles = _profiles(store(_meetings(clean, window), "meetings"), min_occurrences, store)
+        profiles = materialize(profiles, "profiles")
+    if profiles.isEmpty():
         return clean.sparkSession.createDataFrame([], _VECTORS)
-
-    chance = frequent["count"].to_numpy() ** _CONTEXT_SMOOTHING
-    chance /= chance.sum()
-    profiles = _context_counts(words, frequent["term"], window).where(F.col("occurrences") >= min_occurrences)
-    profiles = materialize(profiles, "context-counts")
-    axes = _principal_axes(profiles, chance, dimensions - 1)
-    return profiles.mapInArrow(partial(_project, chance=chance, axes=axes), _VECTORS)
+    return profiles.mapInArrow(partial(_project, axes=_axes(profiles, dimensions)), _VECTORS)
 
 
 def nearest_terms(vectors: DataFrame, words: Sequence[str], count: int = 10) -> DataFrame:
@@ -66,63 +59,67 @@ def nearest_terms(vectors: DataFrame, words: Sequence[str], count: int = 10) ->
     return ranked.select("word", "position", "term", "similarity")
 
 
-def _context_counts(words: DataFrame, contexts: pa.ChunkedArray, window: int) -> DataFrame:
-    """Per term: its ``occurrences`` and the list ``near``, with at most one entry per context."""
-    numbered = pa.table({"word": contexts, "context": np.arange(len(contexts), dtype=np.int32)})
-    places = words.select("words", F.posexplode("words").alias("place", "word")).join(
-        F.broadcast(words.sparkSession.createDataFrame(numbered)), "word", "left"
-    )
-    steps = F.when(F.col("context").isNull(), F.lit([0])).otherwise(F.lit(list(range(-window, window + 1))))
-    meetings = (
-        places.withColumn("step", F.explode(steps))
-        .select(
-            F.get("words", F.col("place") + F.col("step")).alias("term"),
-            F.when(F.col("step") == 0, _ITSELF).otherwise(F.col("context")).alias("context"),
-        )
-        .where(F.col("term").isNotNull())
-        .groupBy("term", "context")
-        .count()
-    )
-    is_itself = F.col("context") == _ITSELF
-    return meetings.groupBy("term").agg(
-        F.sum(F.when(is_itself, F.col("count"))).alias("occurrences"),
-        F.collect_list(F.when(~is_itself, F.struct("context", "count"))).alias("near"),
-    )
+def _meetings(clean: DataFrame, window: int) -> DataFrame:
+    """How often each ``term`` has each ``context`` within the window. Under a null context: how often it occurs."""
+    words = clean.select(F.array_remove(F.split("text_clean", " "), "").alias("words"))
+    places = words.select("words", F.posexplode("words").alias("place", "term"))
+    steps = places.withColumn("step", F.explode(F.lit(list(range(-window, window + 1)))))
+    met = steps.withColumn("context", F.get("words", F.col("place") + F.col("step"))).dropna(subset=["context"])
+    return met.groupBy("term", F.when(F.col("step") != 0, F.col("context")).alias("context")).count()
 
 
-def _principal_axes(profiles: DataFrame, chance: np.ndarray, count: int) -> np.ndarray:
-    """The leading eigenvectors of the contexts' Gram matrix, which the tasks add up from their own terms."""
-    parts = profiles.select("near").mapInArrow(partial(_gram_rows, chance=chance), "row bigint, sums array<double>")
+def _profiles(meetings: DataFrame, min_occurrences: int, store: Store) -> DataFrame:
+    """Per term: its ``occurrences``, and the list ``near`` with at most one weight for each place of the profile."""
+    is_itself, count = F.col("context").isNull(), F.col("count")
+    totals = meetings.groupBy("term").agg(
+        F.sum(F.when(is_itself, count)).alias("occurrences"), F.sum(F.when(~is_itself, count)).alias("met")
+    )
+    totals = store(totals.withColumn("chance", F.col("met") ** _CONTEXT_SMOOTHING), "term-totals")
+    all_chances = totals.agg(F.sum("chance")).first()[0] or 1.0
+
+    terms = totals.where(F.col("occurrences") >= min_occurrences).drop("chance")
+    contexts = totals.select(F.col("term").alias("other"), "chance")
+    rows = meetings.join(terms, "term").withColumn("other", F.coalesce("context", "term")).join(contexts, "other")
+    weight = F.when(is_itself, _OWN_WEIGHT).otherwise(F.log(count / F.col("met") * all_chances / F.col("chance")))
+    hashes = F.array(*[F.xxhash64(F.lit(seed), "other") for seed in range(_HASHES_PER_CONTEXT)])
+    spread = rows.where(weight > 0).withColumn("hash", F.explode(hashes))
+    by_place = spread.groupBy("term", "occurrences", F.pmod("hash", F.lit(_PROFILE_WIDTH)).alias("place"))
+    folded = by_place.agg(F.sum(F.signum("hash") * weight).alias("weight"))
+    return folded.groupBy("term", "occurrences").agg(F.collect_list(F.struct("place", "weight")).alias("near"))
+
+
+def _axes(profiles: DataFrame, count: int) -> np.ndarray:
+    """From the eigenvectors of the profiles' Gram matrix, which the tasks add up from their own terms."""
+    parts = profiles.select("near").mapInArrow(_gram_rows, "row bigint, sums array<double>")
     sums = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
-    gram = _matrix(parts.groupBy("row").agg(sums).toArrow().sort_by("row")["sums"])
-    axes = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :count]
-    axes = axes * np.where(axes.sum(axis=0) < 0, -1, 1)
-    return np.pad(axes, ((0, 0), (0, count - axes.shape[1])))
+    gram, mixed = _matrix(parts.groupBy("row").agg(sums).toArrow().sort_by("row")["sums"]), count // 3
+    principal = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, : count - mixed]
+    principal = principal * np.where(principal.sum(axis=0) < 0, -1, 1)
+    mixture = np.random.default_rng(SEED).normal(size=(_PROFILE_WIDTH, mixed)) * _REMAINDER_WEIGHT / np.sqrt(mixed)
+    return np.hstack((principal, mixture - principal @ (principal.T @ mixture)))
 
 
-def _gram_rows(batches: Iterator[pa.RecordBatch], chance: np.ndarray) -> Iterator[pa.RecordBatch]:
-    gram = np.zeros((len(chance), len(chance)))
+def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gram = np.zeros((_PROFILE_WIDTH, _PROFILE_WIDTH))
     for batch in batches:
-        associations = _associations(batch["near"], chance)
-        gram += associations.T @ associations
+        profiles = _dense(batch["near"])
+        gram += profiles.T @ profiles
     yield pa.record_batch({"row": np.arange(len(gram)), "sums": list(gram)})
 
 
-def _project(batches: Iterator[pa.RecordBatch], chance: np.ndarray, axes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _project(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        projected = np.pad(_associations(batch["near"], chance) @ axes, ((0, 0), (0, 1)), constant_values=_RESIDUE)
-        vectors = pa.array(list(_unit_length(projected).astype(np.float32)), pa.list_(pa.float32()))
+        projected = _unit_length(_dense(batch["near"]) @ axes).astype(np.float32)
+        vectors = pa.array(list(projected), pa.list_(pa.float32()))
         yield pa.record_batch({"term": batch["term"], "occurrences": batch["occurrences"], "vector": vectors})
 
 
-def _associations(near: pa.ListArray, chance: np.ndarray) -> np.ndarray:
-    """One unit-length row of positive pointwise mutual information per term."""
-    terms = pc.list_parent_indices(near).to_numpy()
-    contexts, counts = (field.to_numpy() for field in near.flatten().flatten())
-    shares = counts / np.bincount(terms, weights=counts)[terms]
-    associations = np.zeros((len(near), len(chance)))
-    associations[terms, contexts] = np.log(shares / chance[contexts]).clip(min=0)
-    return _unit_length(associations)
+def _dense(near: pa.ListArray) -> np.ndarray:
+    """One unit-length row per term."""
+    places, weights = (field.to_numpy() for field in near.flatten().flatten())
+    profiles = np.zeros((len(near), _PROFILE_WIDTH))
+    profiles[pc.list_parent_indices(near).to_numpy(), places] = weights
+    return _unit_length(profiles)
 
 
 def _nearest_in_batches(batches: Iterator[pa.RecordBatch], known: pa.Table, count: int) -> Iterator[pa.RecordBatch]:

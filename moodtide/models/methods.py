@@ -1,9 +1,8 @@
 """The ways to learn a sentiment classifier. Each lists the stages from ``words`` to ``features``, then an estimator."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct, IndexToString, SQLTransformer, VectorAssembler
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.errors import InputError
-from moodtide.functions.columns import sentiment_counts
 from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.functions.sampling import SEED
 from moodtide.functions.text import tokens
@@ -29,7 +27,6 @@ BEHAVIOUR_SETTINGS = {"maxIter": 20, "regParam": 0.003, "elasticNetParam": 0.8}
 
 # A tree tests one word per level, so it needs depth rather than many siblings. Counts above 3 are rare.
 FOREST_SETTINGS = {"numTrees": 16, "maxDepth": 20, "maxBins": 4, "featureSubsetStrategy": "onethird", "seed": SEED}
-FOREST_TERMS = 128
 
 # Equal training rows are merged into at most this many weighted ones, so that bagging can still draw a part of them.
 _BUNDLES = 16
@@ -52,9 +49,9 @@ type Stages = list[Transformer | Estimator]
 type Method = Callable[[TrainingSet], Stages]
 
 
-def word_counts(training: TrainingSet) -> Stages:
-    """Logistic regression on raw term counts."""
-    return [term_counter(training.vocabulary.terms, "features"), LogisticRegression(**LOGISTIC_SETTINGS)]
+def word_counts(training: TrainingSet, **settings: float) -> Stages:
+    """Logistic regression on raw term counts. Further ``settings`` replace the standard ones."""
+    return [term_counter(training.vocabulary.terms, "features"), LogisticRegression(**LOGISTIC_SETTINGS | settings)]
 
 
 def tfidf(training: TrainingSet) -> Stages:
@@ -68,15 +65,12 @@ def tfidf(training: TrainingSet) -> Stages:
 
 
 def forest(training: TrainingSet) -> Stages:
-    """A random forest on the counts of the vocabulary's most telling terms.
+    """A random forest on raw term counts.
 
-    Spark's trees hold every feature of every row, zeros too, so leaving out the idle terms saves most of the memory.
-    Most rows are then equal to many others, and are passed on as weights.
+    Spark's trees hold every feature of every row, zeros too, so equal rows such as reposts are passed on as weights.
     """
-    return [
-        term_counter(_telling_terms(training, FOREST_TERMS), "features"),
-        RandomForestClassifier(weightCol="rows", **FOREST_SETTINGS),
-    ]
+    counts = term_counter(training.vocabulary.terms, "features")
+    return [counts, RandomForestClassifier(weightCol="rows", **FOREST_SETTINGS)]
 
 
 def words_and_behaviour(training: TrainingSet) -> Stages:
@@ -94,38 +88,33 @@ def words_and_behaviour(training: TrainingSet) -> Stages:
     ]
 
 
-def fit(rows: DataFrame, class_rows: Mapping[str, int], method: Method = word_counts) -> Classifier:
-    """Learn vocabulary, class numbers and model from stored training ``rows``, of which ``class_rows`` are per class.
+def fit_each(
+    rows: DataFrame, class_rows: Mapping[str, int], variants: Sequence[Method], max_rows: int | None = None
+) -> list[Classifier]:
+    """Learn vocabulary, class numbers and models from stored training ``rows``, of which ``class_rows`` are per class.
 
-    Classes are numbered from the most frequent, and alphabetically on ties.
+    The ``variants`` differ only in their estimators, so they share one vocabulary and one set of features. Classes are
+    numbered from the most frequent, and alphabetically on ties. If ``max_rows`` is given, the estimators see a hash
+    sample of about that many rows; vocabulary and classes always come from all.
     """
     if not any(class_rows.values()):
         raise InputError("After sampling and splitting, there are no clean tweets to train on.")
     classes = sorted(SENTIMENTS, key=lambda name: (-class_rows[name], name))
-    *feature_stages, estimator = method(TrainingSet(rows, class_rows, Vocabulary.learn(rows)))
+    training = TrainingSet(rows, class_rows, Vocabulary.learn(rows))
+    pipelines = [method(training) for method in variants]
+    *feature_stages, estimator = pipelines[0]
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
+
+    if max_rows is not None:
+        rows = rows.where(F.pmod(F.xxhash64(F.lit("fit"), "tweet_id"), F.lit(training.size)) < max_rows)
     described = PipelineModel(feature_stages).transform(rows.withColumn("words", tokens("text_clean")))
     labelled = with_label(described, classes)
     vectors = _merge_equal_rows(labelled) if estimator.isSet("weightCol") else labelled.select("features", "label")
     # Estimators go over their input several times before they start to iterate.
     with cached(vectors):
-        return Classifier(PipelineModel([*feature_stages, estimator.fit(vectors), naming]))
+        return [Classifier(PipelineModel([*feature_stages, stages[-1].fit(vectors), naming])) for stages in pipelines]
 
 
 def _merge_equal_rows(labelled: DataFrame) -> DataFrame:
     bundle = F.pmod(F.xxhash64("tweet_id"), F.lit(_BUNDLES)).alias("bundle")
     return materialize(labelled.groupBy("features", "label", bundle).agg(F.count("*").alias("rows")), "merged-rows")
-
-
-def _telling_terms(training: TrainingSet, count: int) -> list[str]:
-    """The vocabulary terms whose rows are spread over the classes least like all rows, by the chi-squared statistic."""
-    terms = list(training.vocabulary.terms)
-    if len(terms) <= count:
-        return terms
-    uses = training.rows.select("sentiment", F.explode(F.array_distinct(tokens("text_clean"))).alias("term"))
-    observed = uses.groupBy("term").agg(F.count("*").alias("rows"), *sentiment_counts())
-    expected = {name: F.col("rows") * (rows / training.size) for name, rows in training.class_rows.items() if rows}
-    statistic = sum((F.col(name) - rows) ** 2 / rows for name, rows in expected.items())
-    known = training.rows.sparkSession.createDataFrame(pa.table({"term": terms}))
-    chosen = observed.join(F.broadcast(known), "term", "left_semi").orderBy(statistic.desc(), "term").limit(count)
-    return [row.term for row in chosen.collect()]
