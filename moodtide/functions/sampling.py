@@ -29,6 +29,11 @@ def split_side(tweet_id: Column | str, weights: tuple[float, float] = SPLIT_WEIG
     return F.when(_uniform(tweet_id, "split", seed) < train / (train + test), "train").otherwise("test")
 
 
+def fold_number(tweet_id: Column | str, folds: int, seed: int = SEED) -> Column:
+    """A number from 1 to ``folds``, drawn evenly and independently of sample and split."""
+    return (F.floor(_uniform(tweet_id, "fold", seed) * folds) + 1).cast("int")
+
+
 def _uniform(tweet_id: Column | str, purpose: str, seed: int) -> Column:
     """A number in [0, 1) from the top 53 bits of the hash, which a double holds exactly."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), tweet_id), 11) / float(2**53)

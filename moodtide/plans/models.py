@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.functions.lexicon import SENTIMENT_KEYWORDS
 from moodtide.jobs.scoring import score_by_day, score_tweets
+from moodtide.jobs.topics import find_topics
 from moodtide.jobs.training import TrainingSettings, learn, train_and_test, train_word_vectors
+from moodtide.jobs.tuning import tune_and_test
 from moodtide.jobs.workflow import Workflow
 from moodtide.models import methods
 from moodtide.models.classifier import PROBABILITY_COLUMNS
@@ -37,6 +39,16 @@ def train_behaviour_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_alternative(stored_label_examples(tweets, predictions), methods.words_and_behaviour)
 
 
+def tune_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the classifier's penalty by cross-validated macro F1, then refit, test and save the winner."""
+    return tune_and_test(keyword_examples(load_table(spark, data_dir, "tweets")), scratch_folder(spark, "tuned-model"))
+
+
+def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn twenty topics from the words alone, and give each tweet the one that fits it best."""
+    return find_topics(load_table(spark, data_dir, "tweets"), scratch_folder(spark, "topics"))
+
+
 def model_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms that push the word-count classifier most toward each sentiment."""
     return learn(keyword_examples(load_table(spark, data_dir, "tweets"))).classifier.top_terms(spark)

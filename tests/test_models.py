@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from moodtide.errors import InputError
 from moodtide.functions.lexicon import SENTIMENT_KEYWORDS, SENTIMENTS
 from moodtide.functions.text import tokens
+from moodtide.jobs.topics import find_topics
 from moodtide.jobs.training import TrainingSettings, learn, train_and_test
+from moodtide.jobs.tuning import tune_and_test
 from moodtide.models import methods
 from moodtide.models.classifier import PROBABILITY_COLUMNS, Classifier
 from moodtide.models.embeddings import DIMENSIONS, nearest_terms, word_vectors
@@ -229,3 +231,45 @@ def test_keyword_neighbours(spark, awkward_dir, empty_dir):
     assert set(neighbours.keyword) == {"war", "peace", "hope", "мир", "війна", "pokój", "töten"}
     assert (neighbours.groupby("keyword").size() == 10).all() and (neighbours.term != neighbours.keyword).all()
     assert models.keyword_neighbours(spark, empty_dir).isEmpty()
+
+
+def test_the_forest_sees_the_whole_vocabulary_and_scores_rows_it_was_not_fitted_on(spark):
+    texts = [f"{'war' if number % 2 else 'hope'} term{number % 150}" for number in range(3000)]
+    examples = keyword_examples(frame(spark, "tweets", map(tweet, range(3000), texts)))
+    learned = learn(examples, TrainingSettings(methods.forest, max_fitted_rows=500))
+    assert learned.classifier.terms == Vocabulary.learn(learned.examples.where("split = 'train'")).terms
+    assert len(learned.classifier.terms) == 152
+    assert learned.scored().where("predicted = sentiment").count() == 3000
+
+
+def test_rare_words_are_placed_by_their_own_rare_contexts(spark):
+    chance = np.random.default_rng(0)
+    common = [" ".join(f"w{number}" for number in chance.integers(900, size=10)) for _ in range(3000)]
+    rare = ["mały kot śpi", "mały pies śpi", "sehr schnell fahren"] * 5
+    vectors = word_vectors(spark.createDataFrame(zip(common + rare), ["text_clean"]))
+    by_term = dict(rows_of(vectors.select("term", "vector")))
+    assert np.dot(by_term["kot"], by_term["pies"]) > 0.95
+    assert abs(np.dot(by_term["kot"], by_term["schnell"])) < 0.5
+
+
+def test_tuning_refits_and_saves_the_best_candidate(spark, trained, tmp_path):
+    examples = trained.examples.drop("split")
+    rows = tune_and_test(examples, str(tmp_path), candidates=[(0.01, 0.8), (5.0, 0.8)], folds=2).toPandas()
+    rows["f1"] = 2 * rows.correct / (rows.support + rows.predicted)
+    folds, test = rows[rows.fold > 0].groupby("regularisation"), rows[rows.fold == 0]
+    assert np.allclose(folds.f1.mean(), folds.cv_f1.max()) and list(folds.size()) == [6, 6]
+    assert (rows.chosen == (rows.regularisation == 0.01)).all() and test.chosen.all()
+    assert test.support.sum() == trained.examples.where("split = 'test'").count()
+    assert (folds.support.sum() + test.support.sum() == trained.rows).all()
+    assert Classifier.load(spark, str(tmp_path)).terms == trained.classifier.terms
+
+
+def test_topics_separate_two_vocabularies(spark, tmp_path, empty_dir):
+    themes = [[f"{theme}{number}" for number in range(10)] for theme in ("crop", "ball")]
+    chance = np.random.default_rng(0)
+    texts = [" ".join(chance.choice(themes[number % 2], 6)) for number in range(400)] + ["unheard", "!!!"]
+    found = find_topics(frame(spark, "tweets", map(tweet, range(402), texts)), str(tmp_path), topics=2)
+    described = found.select(F.when(F.col("tweet_id") < 400, F.col("tweet_id") % 2), F.sort_array("terms"))
+    assert_same_rows(described.distinct(), [*enumerate(themes), (None, None)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/daily").select("tweets"), [(200,), (200,), (2,)])
+    assert models.discover_topics(spark, empty_dir).isEmpty()
