@@ -1,15 +1,18 @@
 """Labelling with an analyst's own ordered keyword table.
 
-The keywords are compiled into an Aho-Corasick automaton, which finds all of them in one scan of a text however many
-there are. Tweets are not shuffled. The size of the rule table is measured before it is broadcast; one that is too
-large is applied in several parts, with the same result.
+The keywords are arranged as a prefix tree in one regular expression, which finds all of them in one scan of a text.
+Tweets are neither shuffled nor passed to Python. The size of the rule table is measured before it is read; one that is
+too large is applied in several parts, with the same result.
 """
 
+import json
 import math
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from itertools import groupby
+from operator import itemgetter
+from os.path import commonprefix
 
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +20,10 @@ from moodtide.functions.lexicon import NEUTRAL, OTHER_COUNTRY
 from moodtide.operators.cleaning import clean_tweets
 from moodtide.workspace import materialize
 
-MAX_RULE_BYTES = 4 * 1024**2
+MAX_RULE_BYTES = 256 * 1024
 
 _BYTES_PER_RULE_ID = 8
 _DECISION = "struct<rule_id: bigint, outcome: string>"
-_DECISION_ARROW = pa.struct([("rule_id", pa.int64()), ("outcome", pa.string())])
 
 
 def label_with_rules(tweets: DataFrame, sentiment_rules: DataFrame) -> DataFrame:
@@ -62,28 +64,33 @@ def first_applying_rule(texts: DataFrame, rules: DataFrame, max_rule_bytes: int
 
 
 def _best_rule(rules: DataFrame) -> Column:
-    by_keyword: dict[str, dict[str | None, tuple[int, str]]] = {}
+    by_scope: dict[str | None, dict[str, tuple[int, str]]] = defaultdict(dict)
     for keyword, scope, rule_id, outcome in sorted(rules.collect(), key=lambda rule: rule.rule_id):
-        by_keyword.setdefault(keyword, {}).setdefault(scope, (rule_id, outcome))
-    if not by_keyword:
-        return F.lit(None).cast(_DECISION)
-    automaton = ahocorasick.Automaton()
-    for keyword, by_scope in by_keyword.items():
-        automaton.add_word(keyword, by_scope)
-    automaton.make_automaton()
-    shared = rules.sparkSession.sparkContext.broadcast(automaton)
-
-    @F.arrow_udf(_DECISION)
-    def decide(texts: pa.Array, scopes: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), scopes.to_pylist())
-        return pa.array([min(_applying(shared.value, *row), default=None) for row in rows], _DECISION_ARROW)
-
-    return decide("text", "scope")
-
-
-def _applying(automaton: ahocorasick.Automaton, text: str | None, scope: str | None) -> Iterator[tuple[int, str]]:
-    for _, by_scope in automaton.iter(text or ""):
-        if None in by_scope:
-            yield by_scope[None]
-        if scope in by_scope:
-            yield by_scope[scope]
+        by_scope[scope].setdefault(keyword, (rule_id, outcome))
+    general = specific = F.lit(None).cast(_DECISION)
+    if None in by_scope:
+        general = _best_in_text(by_scope.pop(None))
+    if by_scope:
+        specific = F.coalesce(*[F.when(F.col("scope") == scope, _best_in_text(own)) for scope, own in by_scope.items()])
+    return F.least(general, specific)
+
+
+def _best_in_text(decisions: dict[str, tuple[int, str]]) -> Column:
+    """Only the longest keyword at each place is found, so it stands for the best of all keywords that begin it."""
+
+    def best(keyword: str) -> dict:
+        beginnings = (keyword[:end] for end in range(len(keyword) + 1))
+        return dict(zip(("rule_id", "outcome"), min(filter(None, map(decisions.get, beginnings)))))
+
+    lookup = F.from_json(F.lit(json.dumps({one: best(one) for one in decisions})), f"map<string, {_DECISION}>")
+    found = F.regexp_extract_all("text", F.lit(f"(?=({_longest_of(sorted(decisions))}))"), 1)
+    return F.array_min(F.transform(F.array_distinct(found), lambda keyword: lookup[keyword]))
+
+
+def _longest_of(keywords: list[str]) -> str:
+    """A pattern for the longest of the sorted ``keywords`` that is there, which tests each shared prefix only once."""
+    branches = []
+    for _, group in groupby(filter(None, keywords), itemgetter(0)):
+        shared = commonprefix(alike := list(group))
+        branches.append(re.escape(shared) + _longest_of([keyword[len(shared) :] for keyword in alike]))
+    return f"(?:{'|'.join(branches)}){'?' if '' in keywords else ''}" if branches else ""

@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.columns import sentiment_counts, sum_or_zero, sums
+from moodtide.functions.columns import sum_or_zero, sums
 from moodtide.functions.hashtags import tags
 from moodtide.functions.lexicon import COUNTRY_KEYWORDS, OTHER_COUNTRY, SENTIMENTS
 from moodtide.functions.times import written_date
 from moodtide.operators.cleaning import in_key_countries, with_place_and_date
 from moodtide.operators.hashtags import tag_occurrences
-from moodtide.operators.joins import lookup_join, many_to_many_join
 from moodtide.operators.peaks import flag_peaks
 from moodtide.operators.ranking import top
 from moodtide.workspace import materialize
@@ -58,22 +57,23 @@ class OpinionReports:
 def attach_tweet_details(predictions: DataFrame, tweets: DataFrame) -> DataFrame:
     """One row per pair of a prediction and a tweets row with the same id, with country and date."""
     labels = predictions.select("tweet_id", "sentiment", "prediction", "label")
-    return with_place_and_date(many_to_many_join(labels, tweets.select("tweet_id", *TWEET_DETAILS), "tweet_id"))
+    return with_place_and_date(labels.join(tweets.select("tweet_id", *TWEET_DETAILS), "tweet_id"))
 
 
 def weighted_pairs(predictions: DataFrame, tweets: DataFrame, *details: str) -> DataFrame:
-    """The ``details`` of each tweets row, once per stored ``sentiment`` of its id and weighted by ``pairs``."""
+    """The ``details`` of each tweets row, once per stored ``sentiment`` of its id and weighted by ``pairs``.
+
+    The counts are grouped by more than the join key and so are shuffled anew. Only then can adaptive execution split
+    the partition of a heavy id, which it does by bytes per task, whatever share of the table that id has.
+    """
     weights = predictions.groupBy("tweet_id", "sentiment").agg(F.count("*").alias("pairs"))
-    return lookup_join(tweets.select("tweet_id", *details), weights, "tweet_id")
+    return tweets.select("tweet_id", *details).join(weights, "tweet_id")
 
 
 def weighted_tweets(predictions: DataFrame, tweets: DataFrame, *details: str) -> DataFrame:
-    """The ``details`` of each predicted tweets row, with its id's ``pairs`` in all and for each of the three classes.
-
-    This saves a shuffle over ``weighted_pairs``, because the counts are already partitioned for the join.
-    """
-    weights = predictions.groupBy("tweet_id").agg(F.count("*").alias("pairs"), *sentiment_counts())
-    return lookup_join(tweets.select("tweet_id", *details), weights, "tweet_id")
+    """``weighted_pairs`` with a column for each of the three classes, which holds the weight or 0."""
+    weights = {name: F.when(F.col("sentiment") == name, F.col("pairs")).otherwise(0) for name in SENTIMENTS}
+    return weighted_pairs(predictions, tweets, *details).withColumns(weights)
 
 
 def sentiment_by_day(predictions: DataFrame, tweets: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def test_lookup_join(spark, eager_hot_keys, how):
 def test_join_with_hot_keys_on_both_sides(spark, eager_hot_keys, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     left, right = skewed(spark, 7, "left"), skewed(spark, 8, "right")
-    assert_same_rows(joins.many_to_many_join(left, right, "key"), left.join(right, "key"))
+    assert_same_rows(joins.lookup_join(left, right, "key"), left.join(right, "key"))
 
 
 def test_reports_count_pairs_without_building_them(spark):
@@ -72,6 +72,20 @@ def test_tag_pairs_agree_with_counting_by_hand(spark, short_set):
     )
 
 
+def test_overlapping_keywords_and_pattern_characters_match_literally(spark):
+    chance = random.Random(6)
+
+    def texts(count, longest):
+        return ["".join(chance.choices("aab .*(\\d😀\n", k=chance.randint(2, longest))) for _ in range(count)]
+
+    rules = [(number, word, chance.choice([None, "en", "de"]), word) for number, word in enumerate(texts(150, 4))]
+    rows = [(text, chance.choice(["en", "pl"])) for text in texts(500, 14)]
+    table = spark.createDataFrame(rules, "rule_id long, keyword string, scope string, outcome string")
+    firsts = [next((n for n, word, of, _ in rules if word in text and of in (None, own)), None) for text, own in rows]
+    decided = first_applying_rule(spark.createDataFrame(rows, ["text", "scope"]), table).drop("outcome")
+    assert_same_rows(decided, [(*row, first) for row, first in zip(rows, firsts)])
+
+
 def test_a_rule_table_that_is_too_large_is_applied_in_parts(spark):
     words = ["ab", "bc", "abc", "c", "ca", "bb"]
     rules = spark.createDataFrame(
@@ -82,3 +96,20 @@ def test_a_rule_table_that_is_too_large_is_applied_in_parts(spark):
     decided = first_applying_rule(spark.createDataFrame([(text, "en") for text in texts], ["text", "scope"]), rules, 30)
     expected = {text: next((word for word in reversed(words) if word in text), None) for text in texts}
     assert dict(decided.select("text", "outcome").collect()) == expected
+
+
+def test_a_heavy_id_is_split_however_small_its_share_of_the_table(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "10000")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    is_heavy = F.col("id") % (2 * joins.MAX_HOT_KEYS) == 0
+    bulk = F.array_join(F.transform(F.sequence("id", F.col("id") + 200), lambda n: F.sha1(n.cast("string"))), "")
+    tweet_id, created_at = F.when(is_heavy, 0).otherwise(F.col("id")), F.when(is_heavy, bulk)
+    tweets = session.range(100_000).select(tweet_id.alias("tweet_id"), created_at.alias("created_at"))
+    predictions = session.range(9).select(F.col("id").alias("tweet_id"), F.hex("id").alias("sentiment"))
+    daily = trends.sentiment_by_day(predictions.repartition(2), tweets)
+    daily.collect()
+    daily.explain()
+    assert "skew=true" in capsys.readouterr().out
