@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.columns import sum_or_zero
 from moodtide.operators import metrics, storage, trends
+from moodtide.operators.charts import ChartTables, chart_tables
 from moodtide.sources.listing import list_files
 from moodtide.sources.tables import read_table, replace_table
 
@@ -25,9 +26,10 @@ class Evaluation:
 
 @dataclass(frozen=True)
 class Trends:
-    """The four stored ``reports``, the number of paired rows behind them, and the retweet total a peak must pass."""
+    """The stored ``reports`` and ``charts``, the paired rows behind them, and the retweet total a peak must pass."""
 
     reports: trends.OpinionReports
+    charts: ChartTables
     rows: int
     peak_threshold: float | None
 
@@ -44,17 +46,15 @@ def evaluate_predictions(spark: SparkSession, predictions_path: str, output: str
 
 
 def report_trends(spark: SparkSession, predictions_path: str, tweets_path: str, output: str) -> Trends:
-    """Store the opinion reports in the subfolders ``daily``, ``country``, ``hashtag`` and ``engagement``."""
+    """Store the opinion reports ``daily``, ``country``, ``hashtag`` and ``engagement``, and their ``charts``."""
     predictions = read_table(spark, predictions_path, required=["tweet_id", "sentiment"])
     tweets = read_table(spark, tweets_path, required=["tweet_id", *trends.TWEET_DETAILS])
-    computed = trends.opinion_reports(predictions, tweets)
-    stored = trends.OpinionReports(
-        *[replace_table(getattr(computed, report.name), f"{output}/{report.name}") for report in fields(computed)]
-    )
+    stored = _store_each(trends.opinion_reports(predictions, tweets), output)
+    charts = _store_each(chart_tables(stored), f"{output}/charts")
     rows = stored.daily.agg(sum_or_zero("pairs")).first()[0]
     threshold = stored.engagement.agg(F.max("threshold")).first()[0]
     log.info("Wrote reports on %d paired rows to %s; the peak threshold is %s", rows, output, threshold)
-    return Trends(stored, rows, threshold)
+    return Trends(stored, charts, rows, threshold)
 
 
 def audit_folders(
@@ -63,3 +63,9 @@ def audit_folders(
     """Compare two real folder trees by files and bytes. A folder that does not exist counts as empty."""
     raw_files = storage.data_files(list_files(spark, raw), raw_suffixes)
     return storage.size_reduction(raw_files, storage.data_files(list_files(spark, processed)))
+
+
+def _store_each[Tables](tables: Tables, output: str) -> Tables:
+    """Replace the subfolder named after each field of a dataclass of frames, and return the frames as read back."""
+    names = [field.name for field in fields(tables)]
+    return type(tables)(*[replace_table(getattr(tables, name), f"{output}/{name}") for name in names])

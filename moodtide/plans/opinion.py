@@ -14,6 +14,12 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_trends(spark, predictions, tweets, scratch_folder(spark, "trends")).reports.stacked()
 
 
+def publish_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pivoted, ordered and labelled tables behind the four charts, and return them stacked."""
+    predictions, tweets = table_path(data_dir, "predictions"), table_path(data_dir, "tweets")
+    return report_trends(spark, predictions, tweets, scratch_folder(spark, "trends")).charts.stacked()
+
+
 def trend_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored prediction with the time, place, hashtags and retweets of its tweet."""
     return trends.attach_tweet_details(*_predictions_and_tweets(spark, data_dir))

@@ -3,11 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodtide import cli, workspace
 from moodtide.errors import InputError
+from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.jobs.reports import evaluate_predictions, report_trends
 from moodtide.jobs.workflow import STAGES, Workflow
+from moodtide.plans import opinion
 from moodtide.plans.models import run_all_jobs
 from tests.builders import export_file, markup, record, write_files
 from tests.compare import assert_same_rows, rows_of
@@ -46,7 +49,23 @@ def test_the_stages_fit_together(finished):
     counts = {row.sentiment: row for row in finished.row_counts().collect()}
     assert {name: row.clean_rows for name, row in counts.items()} == {"negative": 150, "positive": 100, "neutral": 50}
     assert all(0 < row.correct_rows == row.test_rows == row.trend_rows < row.clean_rows for row in counts.values())
-    assert {path.name for path in Path(finished.trends).iterdir()} == {"daily", "country", "hashtag", "engagement"}
+    reports = {"daily", "country", "hashtag", "engagement"}
+    assert {path.name for path in Path(finished.trends).iterdir()} == reports | {"charts"}
+    assert {path.name for path in Path(finished.trends, "charts").iterdir()} == reports | {"peaks"}
+
+
+def test_the_chart_tables_hold_what_the_single_queries_give(spark, data_dir):
+    charts = opinion.publish_chart_tables(spark, data_dir).withColumn("date", F.try_to_date("item"))
+    daily, engagement = (charts.where(F.col("chart") == name).orderBy("position") for name in ("daily", "engagement"))
+    assert rows_of(daily.select("date", *SENTIMENTS)) == rows_of(opinion.daily_sentiment(spark, data_dir))
+    countries = opinion.country_sentiment(spark, data_dir).select("user_location", "position", *SENTIMENTS)
+    assert_same_rows(charts.where("chart = 'country'").select("item", "position", *SENTIMENTS), countries)
+    tags = opinion.top_hashtag_sentiment(spark, data_dir).groupBy("hashtag", "position")
+    tags = tags.pivot("sentiment", list(SENTIMENTS)).sum("occurrences").fillna(0)
+    assert_same_rows(charts.where("chart = 'hashtag'").select("item", "position", *SENTIMENTS), tags)
+    days, peaks = opinion.daily_engagement(spark, data_dir), opinion.engagement_top_peaks(spark, data_dir)
+    assert_same_rows(engagement.select(days.columns), days)
+    assert_same_rows(engagement.select("date", "peak_label").dropna(), peaks.select("date", "day_label"))
 
 
 def test_a_second_run_piles_nothing_up(finished):
