@@ -1,9 +1,13 @@
 """Sizes of the file store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodtide.jobs.monthly_store import MonthlyStore
 from moodtide.operators import storage
 from moodtide.sources.tables import load_table
+from moodtide.streaming.replay import DELIVERIES
+from moodtide.workspace import scratch_folder
 
 
 def storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +20,12 @@ def storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def storage_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes below every folder, in all and for compressed exports."""
     return storage.folder_totals(load_table(spark, data_dir, "file_listing"))
+
+
+def compact_tweet_store(spark: SparkSession, data_dir: str, rows_per_file: int = 100_000) -> DataFrame:
+    """Upsert the tweets in several deliveries, compact them into monthly files, and describe what each month holds."""
+    tweets, store = load_table(spark, data_dir, "tweets"), MonthlyStore(spark, scratch_folder(spark, "monthly-store"))
+    for delivery in range(DELIVERIES):
+        store.upsert(tweets.where(F.pmod(F.xxhash64("collected_at"), F.lit(DELIVERIES)) == delivery))
+    store.compact(rows_per_file)
+    return store.monthly_files()
