@@ -1,8 +1,8 @@
 """Following the claims that fact-checkers have found false.
 
 Nothing in a tweet says whether it is true, so the verdicts come as a table of ``claim_id`` and ``claim``. A message
-repeats a claim if it holds most of the claim's pairs of neighbouring words, which allows for cuts, additions and
-changed words. A message that quotes a claim in order to deny it matches as well.
+repeats a claim if either holds most of the other's pairs of neighbouring words. That allows for cuts, additions and
+changed words, and for a claim that quotes several posts. A message that quotes a claim to deny it matches as well.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from moodtide.errors import InputError
 from moodtide.functions.text import clean, message
-from moodtide.operators.joins import lookup_join, many_to_many_join
+from moodtide.operators.joins import lookup_join
 from moodtide.operators.spread import MIN_ACCOUNTS, day_by_day, first_posts, message_adoptions
 from moodtide.workspace import materialize
 
 MIN_OVERLAP = 0.6
 
+# Fewer pairs than this are a common phrase rather than a claim.
+MIN_PAIRS = 4
+
 
 def false_claim_spread(
     tweets: DataFrame, claims: DataFrame, min_accounts: int = MIN_ACCOUNTS, min_overlap: float = MIN_OVERLAP
@@ -28,10 +31,9 @@ def false_claim_spread(
 
 
 def repeated_claims(messages: DataFrame, claims: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """``claim_id``, ``message`` and ``overlap`` wherever a distinct message holds that share of a claim's word pairs.
+    """``claim_id``, ``message`` and ``overlap`` wherever a claim and a distinct message have enough in common.
 
-    A message that may lack only k of a claim's pairs must hold one of its k + 1 rarest. Only those are looked up, so
-    common phrases bring no candidates and still no match is missed (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+    The overlap is the share of the shorter one's word pairs that both hold, and at least ``MIN_PAIRS`` are needed.
     """
     if not 0 < min_overlap <= 1:
         raise InputError(f"The overlap must be above 0 and at most 1, not {min_overlap}.")
@@ -40,19 +42,30 @@ def repeated_claims(messages: DataFrame, claims: DataFrame, min_overlap: float =
     worded = claims.select("claim_id", message(clean("claim")).alias("claim"))
     claims = materialize(worded.select("claim_id", _word_pairs("claim").alias("wanted")), "claims")
 
-    holders = messages.select("number", F.explode("held").alias("pair"))
-    may_lack = F.ceil(F.size("wanted") * (1 - min_overlap))
-    wanted = claims.select("claim_id", may_lack.alias("may_lack"), F.explode("wanted").alias("pair"))
-    rarity = F.row_number().over(Window.partitionBy("claim_id").orderBy(F.asc_nulls_first("count"), "pair"))
-    ranked = lookup_join(wanted, holders.groupBy("pair").count(), "pair", "left").withColumn("rarity", rarity)
-    rarest = materialize(ranked.where(F.col("rarity") <= F.col("may_lack") + 1).select("claim_id", "pair"), "rarest")
-
-    candidates = materialize(many_to_many_join(rarest, holders, "pair").drop("pair").distinct(), "candidates")
-    compared = lookup_join(materialize(lookup_join(candidates, claims, "claim_id"), "candidates"), messages, "number")
-    overlap = F.try_divide(F.size(F.array_intersect("wanted", "held")), F.size("wanted"))
+    in_messages = _may_lie_in(claims, messages.drop("message"), min_overlap)
+    in_claims = _may_lie_in(messages.drop("message"), claims, min_overlap).select("whole", "part")
+    candidates = in_messages.union(in_claims).distinct().toDF("claim_id", "number")
+    shared = F.size(F.array_intersect("wanted", "held"))
+    overlap = F.try_divide(shared, F.least(F.size("wanted"), F.size("held")))
+    compared = candidates.join(claims, "claim_id").join(messages, "number").where(shared >= MIN_PAIRS)
     return compared.select("claim_id", "message", overlap.alias("overlap")).where(F.col("overlap") >= min_overlap)
 
 
+def _may_lie_in(parts: DataFrame, wholes: DataFrame, min_overlap: float) -> DataFrame:
+    """Candidate ids ``part`` and ``whole``, from two tables of an id and its word pairs.
+
+    A whole that may lack only k of a part's pairs must hold one of its k + 1 rarest. Only those are looked up, so
+    common phrases bring no candidates and still no match is missed (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+    """
+    holders = wholes.toDF("whole", "pairs").select("whole", F.explode("pairs").alias("pair"))
+    may_lack = F.least(F.ceil(F.size("pairs") * (1 - min_overlap)), F.size("pairs") - MIN_PAIRS)
+    wanted = parts.toDF("part", "pairs").withColumn("may_lack", may_lack).withColumn("pair", F.explode("pairs"))
+    counted = wanted.drop("pairs").join(materialize(holders.groupBy("pair").count(), "pair-counts"), "pair", "left")
+    rarity = F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_first("count"), "pair"))
+    rarest = counted.withColumn("rarity", rarity).where(F.col("rarity") <= F.col("may_lack") + 1)
+    return rarest.join(holders, "pair").select("part", "whole")
+
+
 def _word_pairs(text: str) -> Column:
     """The distinct pairs of neighbouring words of a trimmed, clean text; none for a single word."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\S)(?=(\S++ \S++))"), 1))

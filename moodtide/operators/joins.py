@@ -64,17 +64,6 @@ def lookup_join(
     return shuffled.unionByName(in_place)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join in which either side may have hot keys. Each stays in place on the side where it is heavier."""
-    left_hot, right_hot = hot_keys(left, key), hot_keys(right, key)
-    heavier_right = {value for value, rows in right_hot.items() if rows > left_hot.get(value, 0)}
-    if not heavier_right:
-        return lookup_join(left, right, key, hot=left_hot)
-    is_hot = has_key(key, heavier_right)
-    rest = lookup_join(left.where(~is_hot), right.where(~is_hot), key, hot=left_hot.keys() - heavier_right)
-    return rest.unionByName(right.where(is_hot).join(_broadcast_if_small(left.where(is_hot)), key))
-
-
 def _broadcast_if_small(partners: DataFrame) -> DataFrame:
     """Larger partner sets are shuffled, and adaptive execution splits the skewed partitions."""
     size = partners.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -39,16 +39,16 @@ def widely_shared_messages(tweets: DataFrame, min_accounts: int = MIN_ACCOUNTS)
 
 
 def cascades(tweets: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """``day_by_day`` for every message that at least ``min_accounts`` accounts take up."""
+    """``day_by_day`` for every message that at least ``min_accounts`` accounts post, with or without a date."""
     daily = day_by_day(message_adoptions(tweets), "message")
     users = F.sum("new_users").over(Window.partitionBy("message"))
     return daily.withColumn("users", users).where(F.col("users") >= min_accounts).drop("users")
 
 
 def message_adoptions(tweets: DataFrame) -> DataFrame:
-    """``first_posts`` of every message. Undated tweets and those without an author are left out."""
+    """``first_posts`` of every message. Tweets without an author are left out."""
     posts = latest_messages(tweets, F.greatest("user_followers", F.lit(0)).alias("followers"))
-    return first_posts(posts.dropna(subset=["date", "user_id"]), "message")
+    return first_posts(posts.dropna(subset=["user_id"]), "message")
 
 
 def first_posts(posts: DataFrame, subject: str) -> DataFrame:
@@ -60,9 +60,10 @@ def day_by_day(adoptions: DataFrame, subject: str) -> DataFrame:
     """How a ``subject`` travels: one row for every day on which further accounts take it up.
 
     ``new_users`` counts those accounts, ``audience`` sums their followers, and ``users_so_far`` includes earlier
-    days. The window sees one row per day of a subject.
+    days. Accounts with only undated posts come last, under a null date. The window sees one row per day of a subject.
     """
     daily = adoptions.groupBy(subject, "date").agg(
         F.count("*").alias("new_users"), F.sum("followers").alias("audience")
     )
-    return daily.withColumn("users_so_far", F.sum("new_users").over(Window.partitionBy(subject).orderBy("date")))
+    in_order = Window.partitionBy(subject).orderBy(F.asc_nulls_last("date"))
+    return daily.withColumn("users_so_far", F.sum("new_users").over(in_order))

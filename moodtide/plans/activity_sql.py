@@ -1,6 +1,6 @@
 """The activity queries in DuckDB SQL."""
 
-from moodtide.plans.common_sql import LATEST, threshold
+from moodtide.plans.common_sql import LATEST, clean, threshold
 
 _IS_REPOST = "coalesce(starts_with(text, 'RT @'), false)"
 
@@ -41,7 +41,7 @@ FROM {_MESSAGES} GROUP BY message HAVING users >= 5
 
 WIDE_ADOPTIONS = f"""(
     SELECT message, user_id, min(date) AS date, greatest(max(user_followers), 0) AS followers
-    FROM {_MESSAGES} WHERE date IS NOT NULL AND user_id IS NOT NULL GROUP BY message, user_id
+    FROM {_MESSAGES} WHERE user_id IS NOT NULL GROUP BY message, user_id
     QUALIFY count(*) OVER (PARTITION BY message) >= 5)"""
 
 MESSAGE_CASCADES_SQL = f"""
@@ -58,3 +58,43 @@ SELECT user_id, count(*) AS tweets, count(DISTINCT date) AS active_days, max(tha
     coalesce(bool_or(user_verified), false) AS verified
 FROM posts WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+_WORD_PAIRS = "list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])"
+
+FALSE_CLAIM_SPREAD_SQL = f"""
+WITH adoptions AS MATERIALIZED {WIDE_ADOPTIONS},
+claims AS (
+    SELECT claim_id, {_WORD_PAIRS} AS pairs
+    FROM (SELECT claim_id, string_split(regexp_replace(trim({clean("claim")}, ' '), '^rt ', ''), ' ') AS words
+          FROM false_claims)
+), messages AS (
+    SELECT message, {_WORD_PAIRS} AS pairs
+    FROM (SELECT DISTINCT message, string_split(message, ' ') AS words FROM adoptions)
+), matches AS (
+    SELECT claim_id, message
+    FROM (SELECT claim_id, len(pairs) AS wanted, unnest(pairs) AS pair FROM claims)
+    JOIN (SELECT message, len(pairs) AS held, unnest(pairs) AS pair FROM messages) USING (pair)
+    GROUP BY claim_id, message, wanted, held HAVING count(*) >= 4 AND count(*) / least(wanted, held) >= 0.6e0
+), first_posts AS (
+    SELECT claim_id, user_id, min(date) AS date, max(followers) AS followers
+    FROM adoptions JOIN matches USING (message) GROUP BY claim_id, user_id
+)
+SELECT claim_id, date, count(*) AS new_users, sum(followers)::BIGINT AS audience,
+    sum(count(*)) OVER (PARTITION BY claim_id ORDER BY date NULLS LAST)::BIGINT AS users_so_far
+FROM first_posts GROUP BY claim_id, date
+"""
+
+COORDINATED_MESSAGES_SQL = f"""
+WITH shared AS MATERIALIZED (SELECT message, users FROM ({MESSAGE_SPREAD_SQL})),
+posts AS MATERIALIZED (
+    SELECT message, user_id, epoch_us(created_utc) AS micros FROM {_MESSAGES} JOIN shared USING (message)
+), co_posts AS (
+    SELECT message, ours.user_id, count(*) OVER (PARTITION BY ours.user_id, theirs.user_id) >= 2 AS are_partners
+    FROM posts AS ours JOIN posts AS theirs USING (message)
+    WHERE ours.user_id <> theirs.user_id AND abs(ours.micros - theirs.micros) <= 10_800_000_000
+    GROUP BY message, ours.user_id, theirs.user_id
+)
+SELECT message, users, count(DISTINCT user_id) AS close_users,
+    count(DISTINCT user_id) FILTER (are_partners) AS partnered_users, 2 * partnered_users >= users AS is_suspect
+FROM shared LEFT JOIN co_posts USING (message) GROUP BY message, users
+"""

@@ -12,11 +12,13 @@ TWEETS = (
 )
 PREDICTIONS = "tweet_id bigint, sentiment string, prediction double, label double, probability array<double>"
 EXPORT_FILES = "path string, modified_at timestamp_ltz, content binary"
-EXPORT_ROWS = "file_path string, record_no bigint, " + ", ".join(f"c{position} string" for position in range(18))
+RECORD_POSITIONS = tuple(range(18))
+EXPORT_ROWS = "file_path string, record_no bigint, " + ", ".join(f"c{place} string" for place in RECORD_POSITIONS)
 JSON_LINES = "file_path string, line_no bigint, line string"
 FILE_LISTING = "path string, size_bytes bigint, modified_at timestamp_ltz"
 SENTIMENT_RULES = "rule_id bigint, lang string, keyword string, sentiment string"
 PLACE_RULES = "rule_id bigint, keyword string, country string"
+FALSE_CLAIMS = "claim_id bigint, claim string"
 
 BY_TABLE = {
     "tweets": TWEETS,
@@ -27,6 +29,7 @@ BY_TABLE = {
     "file_listing": FILE_LISTING,
     "sentiment_rules": SENTIMENT_RULES,
     "place_rules": PLACE_RULES,
+    "false_claims": FALSE_CLAIMS,
 }
 
 # The tweet fields that exports deliver, with their zero-based position in a CSV record.
@@ -41,6 +44,7 @@ FIELD_POSITIONS = {
     "lang": 14,
 }
 TWEET_FIELDS = tuple(FIELD_POSITIONS)
+ACTIVITY_POSITIONS = {"user_id": 1, "user_name": 2, "like_count": 16, "collected_at": 17}
 PREDICTION_FIELDS = ("tweet_id", "sentiment", "prediction", "label")
 
 

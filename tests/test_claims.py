@@ -18,8 +18,8 @@ def test_matching_agrees_with_comparing_every_claim_to_every_message(spark, eage
     messages, claims = sorted(set(texts(900))), list(enumerate(texts(120)))
     expected = []
     for (claim_id, claim), message in product(claims, messages):
-        wanted = set(pairwise(claim.split()))
-        if wanted and (overlap := len(wanted & set(pairwise(message.split()))) / len(wanted)) >= 0.6:
+        wanted, held = set(pairwise(claim.split())), set(pairwise(message.split()))
+        if len(wanted & held) >= 4 and (overlap := len(wanted & held) / min(len(wanted), len(held))) >= 0.6:
             expected.append((claim_id, message, overlap))
     claim_table = spark.createDataFrame([*claims, (-1, None), (-2, "!!!")], "claim_id long, claim string")
     assert_same_rows(repeated_claims(spark.createDataFrame(zip(messages), ["message"]), claim_table), expected)
