@@ -4,29 +4,35 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.errors import InputError
 from moodtide.functions.sampling import SAMPLE_FRACTION, SEED
-from moodtide.jobs.ingest import ingest_exports, ingest_json, validate_records
+from moodtide.jobs.activity import analyse_activity
+from moodtide.jobs.ingest import ingest_exports, ingest_fetches, ingest_json, validate_records
+from moodtide.jobs.monthly_store import MonthlyStore
 from moodtide.jobs.reports import audit_folders, evaluate_predictions, report_trends
 from moodtide.jobs.scoring import score_by_day, score_tweets
 from moodtide.jobs.store import TweetStore
+from moodtide.jobs.topics import TOPICS, find_topics
 from moodtide.jobs.training import TrainingSettings, train_and_test, train_word_vectors
+from moodtide.jobs.tuning import tune_and_test
 from moodtide.jobs.workflow import STAGES, Workflow
 from moodtide.models import methods
 from moodtide.models.examples import BEHAVIOUR_COLUMNS, keyword_examples, stored_label_examples
 from moodtide.operators.claims import false_claim_spread
-from moodtide.operators.cleaning import labelled_tweets
+from moodtide.operators.cleaning import clean_tweets, labelled_tweets
 from moodtide.operators.records import file_report
 from moodtide.operators.storage import COMPRESSED_SUFFIXES
 from moodtide.plans.catalog import named_queries
 from moodtide.sources import filesystem, schemas
-from moodtide.sources.exports import export_records, open_all_files, open_exports
-from moodtide.sources.tables import read_table, replace_table
+from moodtide.sources.exports import export_records, open_exports
+from moodtide.sources.tables import ROWS_PER_FILE, check_outside, read_table, replace_table
 from moodtide.streaming import appending, counting, upserting
-from moodtide.streaming.sources import EXPORT_FILES_PER_BATCH, arriving_exports, arriving_json_lines, arriving_rows
+from moodtide.streaming.export_queue import EXPORT_FILES_PER_BATCH, arriving_exports, enqueue_exports
+from moodtide.streaming.sources import arriving_json_lines, arriving_rows
 from moodtide.workspace import clear_scratch
 
 _METHODS = {"counts": methods.word_counts, "tfidf": methods.tfidf, "forest": methods.forest}
@@ -66,19 +72,26 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn raw exports into the clean tweet table."""
-    ingest = ingest_json if options.json else ingest_exports
-    _show(ingest(spark, options.source, options.output).tweets.select("lang", "text_clean"), rows=5)
+    ingested = (options.ingest or ingest_exports)(spark, options.source, options.output, options.rows_per_file)
+    _show(clean_tweets(ingested.tweets).select("lang", "text_clean"), rows=5)
+
+
+def _activity(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest raw exports with author, likes and fetch time, and store the analyses of user activity."""
+    _show(analyse_activity(spark, options.source, options.output, options.rows_per_file)["discussion_bursts"])
 
 
 def _files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store what ingest makes of each delivered file, and show the exports that it cannot use."""
-    report = replace_table(file_report(open_all_files(spark, options.source)), options.output)
+    check_outside(spark, [options.source], options.output)
+    report = replace_table(file_report(open_exports(spark, options.source)), options.output)
     _show(report.where("status IN ('empty', 'unreadable')"))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the accepted and the rejected records of raw exports apart."""
-    validate_records(export_records(open_exports(spark, options.source)), options.output)
+    check_outside(spark, [options.source], options.output)
+    validate_records(export_records(open_exports(spark, options.source), schemas.RECORD_POSITIONS), options.output)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,6 +104,14 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         print(store.table.compact())
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert a table of fetches into a store, and leave that as plain monthly Parquet files."""
+    store = MonthlyStore(spark, options.store)
+    store.upsert(_tweets(spark, options.tweets, *store.schema.names))
+    store.compact(options.rows_per_file)
+    _show(store.monthly_files().orderBy("month"))
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, test and save a sentiment classifier on keyword labels."""
     examples = keyword_examples(_tweets(spark, options.tweets))
@@ -105,6 +126,18 @@ def _train_behaviour(spark: SparkSession, options: argparse.Namespace) -> None:
     train_and_test(examples, options.model, options.predictions, settings)
 
 
+def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Choose the classifier's penalty by cross-validation, and save the refitted winner."""
+    trials = tune_and_test(keyword_examples(_tweets(spark, options.tweets)), options.model)
+    _show(trials.select("regularisation", "mix", "cv_f1", "chosen").distinct().orderBy("cv_f1"))
+
+
+def _topics(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Discover topics, and store their terms and their sentiment by day."""
+    assigned = find_topics(_tweets(spark, options.tweets, "collected_at", "created_at"), options.output, options.count)
+    _show(assigned.groupBy("topic", "terms").count().orderBy("topic"))
+
+
 def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Learn and store word vectors."""
     train_word_vectors(_tweets(spark, options.tweets), options.output)
@@ -147,7 +180,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     inbox, files_per_batch = options.inbox, options.files_per_batch
     if options.job == "ingest":
         job = appending.IngestExports(spark, options.output)
-        arriving = arriving_exports(spark, inbox, files_per_batch or EXPORT_FILES_PER_BATCH)
+        arriving = arriving_exports(open_exports(spark, inbox), job.queue, files_per_batch or EXPORT_FILES_PER_BATCH)
     elif options.job == "score":
         job = appending.ScoreJsonFeed(spark, options.output, _required(options, "model"))
         arriving = arriving_json_lines(spark, inbox, files_per_batch)
@@ -158,10 +191,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         job = _TWEET_STREAMS[options.job](spark, options.output)
         arriving = arriving_rows(spark, inbox, schemas.TWEETS, files_per_batch)
-    if options.every:
-        job.follow(arriving, options.every).awaitTermination()
-    else:
+    if not options.every:
         job.catch_up(arriving)
+        return
+    query = job.follow(arriving, options.every)
+    pause = spark.sql("SELECT unix_seconds(timestamp_seconds(0) + CAST(? AS INTERVAL))", [options.every]).first()[0]
+    while not query.awaitTermination(max(pause, 1)):
+        if options.job == "ingest":
+            enqueue_exports(open_exports(spark, inbox), job.queue)
+            clear_scratch(spark)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -184,7 +222,12 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "source", "output")
     run.add_argument("--start-at", choices=STAGES, default=STAGES[0], help="reuse the output of earlier stages")
     ingest = command("ingest", _ingest, "source", "output")
-    ingest.add_argument("--json", action="store_true", help="read JSON lines instead of compressed CSV")
+    variant = partial(ingest.add_mutually_exclusive_group().add_argument, dest="ingest", action="store_const")
+    variant("--json", const=ingest_json, help="read JSON lines instead of compressed CSV")
+    variant("--fetches", const=ingest_fetches, help="keep author, likes and fetch time")
+    activity = command("activity", _activity, "source", "output")
+    for writing in (ingest, activity, command("compact", _compact, "tweets", "store")):
+        writing.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     command("files", _files, "source", "output")
     command("validate", _validate, "source", "output")
     merge = command("merge", _merge, "source", "store")
@@ -195,9 +238,12 @@ def _parser() -> argparse.ArgumentParser:
     for training in (run, train):
         training.add_argument("--method", choices=_METHODS, default="counts")
         training.add_argument("--sample", type=float, nargs="?", const=SAMPLE_FRACTION, help="use this share of ids")
+        training.add_argument("--max-fitted-rows", type=int, help="fit on a sample of this size, but score all rows")
         training.add_argument("--seed", type=int, default=SEED)
         training.add_argument("--curves", action="store_true", help="also report precision-recall areas")
     command("train-behaviour", _train_behaviour, "tweets", "labels", "model", "predictions")
+    command("tune", _tune, "tweets", "model")
+    command("topics", _topics, "tweets", "output").add_argument("--count", type=int, default=TOPICS)
     command("embed", _embed, "tweets", "output")
     score = command("score", _score, "tweets", "model", "output")
     score.add_argument("--by-day", action="store_true", help="store daily counts instead of single tweets")
@@ -231,7 +277,8 @@ def _check_distinct(spark: SparkSession, paths: Sequence[str]) -> None:
 
 
 def _training_settings(options: argparse.Namespace) -> TrainingSettings:
-    return TrainingSettings(_METHODS[options.method], options.sample, seed=options.seed, curves=options.curves)
+    chosen = {name: getattr(options, name) for name in ("seed", "curves", "max_fitted_rows")}
+    return TrainingSettings(_METHODS[options.method], options.sample, **chosen)
 
 
 def _tweets(spark: SparkSession, path: str, *also_required: str) -> DataFrame:

@@ -10,7 +10,7 @@ _MARKUP = r"\{text:|'text':|'indices':|[{}\[\]':]|\d+"
 _MEMBER_NAMES = ("text", "indices")
 _SHORTEST_TAG = 3
 
-# Two shortcuts that halve the time and change no tag. One table lookup passes over characters that start no markup,
+# Two shortcuts that save time and change no tag. One table lookup passes over characters that start no markup,
 # and the well-formed end of an entry, which would only give blank pieces, goes in a single match.
 _STARTS_MARKUP = rf"(?=[{{}}\[\]':{string.digits}])"
 _END_OF_ENTRY = r"', 'indices': \[\d+, \d+\]\}(?=,|\]\z)"

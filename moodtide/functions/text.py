@@ -13,7 +13,7 @@ ACCENTED_LATIN = r"\u00C0-\u024F"
 CYRILLIC = r"\u0400-\u04FF"
 
 # Java checks characters that are listed one by one in a single bitmap, but each range through a call of its own.
-# Spelling ASCII out and looking back for the two ranges is several times faster than one class of ranges.
+# Spelling ASCII out and looking back for the two ranges is faster than one class of ranges.
 _FOREIGN_CHARACTER = f"[^{string.ascii_letters}{string.digits} ](?<![{CYRILLIC}])(?<![{ACCENTED_LATIN}])"
 
 

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.operators.cleaning import clean_tweets
-from moodtide.operators.records import ACCEPTED, clean_tweets_from_files, record_verdict, type_json_lines
+from moodtide.operators.records import (
+    ACCEPTED,
+    clean_tweets_from_files,
+    fetches_from_files,
+    record_verdict,
+    type_json_lines,
+)
 from moodtide.sources.exports import open_exports
 from moodtide.sources.json_lines import open_json_lines
 from moodtide.sources.schemas import TWEET_FIELDS
-from moodtide.sources.tables import replace_table
+from moodtide.sources.tables import ROWS_PER_FILE, check_outside, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -28,18 +34,24 @@ class Ingested:
         return sum(self.rows_by_language.values())
 
 
-def ingest_exports(spark: SparkSession, source: str, output: str) -> Ingested:
+def ingest_exports(spark: SparkSession, source: str, output: str, rows_per_file: int = ROWS_PER_FILE) -> Ingested:
     """Turn the compressed CSV exports in all subfolders of ``source``, or in a table of files, into clean tweets.
 
     Unreadable files are skipped; a ``source`` that cannot be listed stops the job before ``output`` is touched.
     """
     clean = clean_tweets_from_files(open_exports(spark, source))
-    return _store_and_count(clean.select(*TWEET_FIELDS, "text_clean"), output)
+    return _store_and_count(clean.select(*TWEET_FIELDS, "text_clean"), source, output, rows_per_file)
 
 
-def ingest_json(spark: SparkSession, source: str, output: str) -> Ingested:
+def ingest_fetches(spark: SparkSession, source: str, output: str, rows_per_file: int = ROWS_PER_FILE) -> Ingested:
+    """Like ``ingest_exports``, but with author, likes and fetch time, as the analyses of activity need them."""
+    return _store_and_count(fetches_from_files(open_exports(spark, source)), source, output, rows_per_file)
+
+
+def ingest_json(spark: SparkSession, source: str, output: str, rows_per_file: int = ROWS_PER_FILE) -> Ingested:
     """Turn JSON lines into the clean tweet table, keeping where each row came from. Malformed lines are skipped."""
-    return _store_and_count(clean_tweets(type_json_lines(open_json_lines(spark, source))), output)
+    clean = clean_tweets(type_json_lines(open_json_lines(spark, source)))
+    return _store_and_count(clean, source, output, rows_per_file)
 
 
 def validate_records(records: DataFrame, output: str) -> DataFrame:
@@ -51,8 +63,9 @@ def validate_records(records: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def _store_and_count(clean: DataFrame, output: str) -> Ingested:
-    stored = replace_table(clean, output)
+def _store_and_count(clean: DataFrame, source: str, output: str, rows_per_file: int) -> Ingested:
+    check_outside(clean.sparkSession, [source], output)
+    stored = replace_table(clean, output, rows_per_file=rows_per_file)
     ingested = Ingested(stored, _rows_per(stored, "lang"))
     log.info("Wrote %d clean tweets to %s: %s", ingested.rows, output, ingested.rows_by_language)
     return ingested

@@ -1,10 +1,15 @@
 """Unusual days, tweets, messages and accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodtide.jobs.activity import analyse_activity
 from moodtide.operators import engagement, spread
 from moodtide.operators.accounts import account_behaviour
-from moodtide.sources.tables import load_table
+from moodtide.operators.claims import false_claim_spread
+from moodtide.operators.coordination import coordinated_messages
+from moodtide.sources.tables import load_table, table_path
+from moodtide.workspace import scratch_folder
 
 
 def interaction_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +40,22 @@ def message_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's volume, rhythm, response and audience."""
     return account_behaviour(load_table(spark, data_dir, "tweets"))
+
+
+def misinformation_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the widely shared messages that repeat a claim found false, and follow each claim by accounts and days."""
+    return false_claim_spread(load_table(spark, data_dir, "tweets"), load_table(spark, data_dir, "false_claims"))
+
+
+def coordinated_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag widely shared messages whose accounts keep posting together. That measures suspicion, not truth."""
+    return coordinated_messages(load_table(spark, data_dir, "tweets"))
+
+
+def run_activity_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest exports with author, likes and fetch time, analyse their activity, and return each tweet's last state."""
+    stored = analyse_activity(spark, table_path(data_dir, "export_files"), scratch_folder(spark, "activity"))
+    last = F.max_by(F.struct("user_id", "user_name", "retweet_count", "like_count", "collected_at"), "collected_at")
+    tweets = stored["fetches"].groupBy("tweet_id").agg(last.alias("last"), F.count("*").alias("fetches"))
+    flagged = tweets.join(stored["viral_tweets"].select("tweet_id", "threshold"), "tweet_id", "left")
+    return flagged.select("tweet_id", "last.*", "fetches", F.col("threshold").isNotNull().alias("is_viral"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtide.jobs.ingest import ingest_exports, ingest_json, validate_records
 from moodtide.jobs.store import TweetStore
 from moodtide.operators.records import file_report, type_records
-from moodtide.sources.exports import open_all_files
+from moodtide.sources.exports import open_exports
 from moodtide.sources.tables import load_table, table_path
 from moodtide.workspace import scratch_folder
 
@@ -22,7 +22,7 @@ def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file: whether it could be read, and how many records and clean tweets it gave."""
-    return file_report(open_all_files(spark, table_path(data_dir, "export_files")))
+    return file_report(open_exports(spark, table_path(data_dir, "export_files")))
 
 
 def type_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,16 @@
 """Exports with one JSON object per line."""
 
+import io
+from collections.abc import Iterator
+from pathlib import PurePath
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions.columns import with_column_once
+from moodtide.sources import filesystem
+from moodtide.sources.listing import list_files, open_file
 from moodtide.sources.schemas import JSON_LINES, TWEET_FIELDS
 from moodtide.sources.tables import is_parquet, read_declared, reading
 
@@ -16,6 +23,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+_CODECS = {".gz": "gzip", ".gzip": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+_BLOCK_CHARS = 1024**2
 
 
 def open_json_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -23,7 +32,8 @@ def open_json_lines(spark: SparkSession, source: str) -> DataFrame:
     if is_parquet(source):
         return read_declared(spark, source, JSON_LINES)
     with reading(source):
-        return from_text_files(spark.read.text(source, recursiveFileLookup=True))
+        visible = from_text_files(spark.read.text(source, recursiveFileLookup=True))
+    return visible.union(_hidden_lines(spark, source)) if filesystem.matching_paths(spark, source, "*") else visible
 
 
 def from_text_files(text: DataFrame) -> DataFrame:
@@ -42,3 +52,19 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     parsed = with_column_once(lines, "parsed", F.from_json(wrapped, _WRAPPER, _STRICT_JSON))
     whole = parsed.where(F.col("parsed.malformed").isNull() & (F.get("parsed.items", 1)["lang"] == _END))
     return whole.select(*origin, F.get("parsed.items", 0).alias("tweet")).select(*origin, "tweet.*")
+
+
+def _hidden_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that Spark's reader passes over, because a name on their path starts with _ or a dot."""
+    below = F.substr("path", F.lit(len(filesystem.qualified(spark, folder)) + 1))
+    hidden = list_files(spark, folder).where(below.rlike(r"/(\.|_(?![^/]*=))") & ~below.endswith(".crc"))
+    spread = hidden.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(_read_lines, "file_path string, line string")
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        plain = pa.input_stream(open_file(path), _CODECS.get(PurePath(path).suffix))
+        with io.TextIOWrapper(plain, encoding="utf-8-sig", errors="replace") as text:
+            while lines := text.readlines(_BLOCK_CHARS):
+                yield pa.record_batch({"file_path": [path] * len(lines), "line": lines})

@@ -40,7 +40,8 @@ def markup(*tags: str) -> str:
 def record(tweet_id: object, text: str = "plain note", width: int = 18, **fields: str) -> list[str]:
     """The positional fields of one CSV record."""
     values = {"tweet_id": str(tweet_id), "text": text, "lang": "en", "created_at": "2022-03-01 10:00:00", **fields}
-    by_position = {schemas.FIELD_POSITIONS[name]: value for name, value in values.items()}
+    positions = schemas.FIELD_POSITIONS | schemas.ACTIVITY_POSITIONS
+    by_position = {positions[name]: value for name, value in values.items()}
     return [by_position.get(position, "") for position in range(width)]
 
 

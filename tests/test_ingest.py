@@ -6,18 +6,23 @@ import io
 import json
 import random
 import zlib
+from itertools import batched
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from moodtide.errors import InputError
 from moodtide.jobs.ingest import ingest_exports, ingest_json, validate_records
 from moodtide.operators.records import file_report, type_json_lines
-from moodtide.plans import ingest, streams
+from moodtide.plans import activity, ingest, streams
 from moodtide.plans.common_sql import clean
 from moodtide.plans.ingest_sql import TYPED_RECORDS_SQL
 from moodtide.sources import exports
-from tests.builders import csv_bytes, export_file, frame, record, write_files, write_tables
+from moodtide.sources.csv_blocks import csv_columns
+from moodtide.sources.tables import replace_table
+from moodtide.streaming.appending import IngestExports
+from tests.builders import START, csv_bytes, export_file, frame, record, write_files, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 QUOTED = 'She said "no",\r\nthen C:\\path\\'
@@ -82,11 +87,11 @@ def test_a_missing_folder_is_named(spark, tmp_path):
 
 def test_large_files_are_streamed_and_give_the_same_records(spark, tmp_path, monkeypatch):
     folder = write_files(tmp_path, FILES | {"many.gzip": MANY, "long.gzip": export_file(record(5, "a" * 300_000))})
-    loaded = rows_of(exports.export_records(exports.find_export_files(spark, folder)))
-    monkeypatch.setattr(exports, "_BUFFER_BYTES", 64)
-    files = exports.find_export_files(spark, folder, large_file_bytes=10)
-    assert files.where("content IS NOT NULL").isEmpty()
-    assert_same_rows(exports.export_records(files, large_file_bytes=10), loaded)
+    files = exports.open_exports(spark, folder)
+    loaded = rows_of(exports.export_records(files))
+    for setting in ("_BUFFER_BYTES", "_BLOCK_CHARS", "LARGE_FILE_BYTES"):
+        monkeypatch.setattr(exports, setting, 999)
+    assert_same_rows(exports.export_records(files), loaded)
     assert len(loaded) == 3012
 
 
@@ -95,18 +100,67 @@ def test_file_report_accounts_for_every_file(spark, tmp_path, source):
     files = {f"file:{tmp_path}/raw/{name}": content for name, content in FILES.items()}
     write_files(tmp_path / "raw", FILES)
     write_tables(tmp_path, {"export_files": [{"path": path, "content": content} for path, content in files.items()]})
-    report = file_report(exports.open_all_files(spark, f"{tmp_path}/{source}"))
+    report = file_report(exports.open_exports(spark, f"{tmp_path}/{source}"))
     outcomes = [("read", 8, 2), ("read", 1, 1), ("read", 2, 2), *[("unreadable", 0, 0)] * 3, ("empty", 0, 0)]
     outcomes += [("ignored", 0, 0)] * 2
     assert_same_rows(report, [(path, len(files[path]), *outcome) for path, outcome in zip(files, outcomes)])
 
 
-def test_hidden_files_of_a_folder_are_passed_over_and_reported_so(spark, tmp_path):
-    names = ["a.gzip", "_b.gzip", ".c.gzip", "_temporary/d.gzip"]
-    raw = write_files(tmp_path / "_outer" / "raw", dict.fromkeys(names, export_file(record(1))))
-    assert exports.export_records(exports.open_exports(spark, raw)).count() == 1
-    statuses = file_report(exports.open_all_files(spark, f"{raw}/")).groupBy("status").count()
-    assert_same_rows(statuses, [("read", 1), ("ignored", 3)])
+@pytest.mark.parametrize("source", ["_outer/raw", "export_files.parquet"])
+def test_an_export_counts_whatever_its_name_starts_with(spark, tmp_path, source):
+    names = ["a.gzip", "_b.gzip", ".c.gzip", "_late/d.gzip"]
+    files = {name: export_file(record(number)) for number, name in enumerate(names)} | {"_SUCCESS": b""}
+    raw = write_files(tmp_path / "_outer" / "raw", files)
+    write_tables(tmp_path, {"export_files": [{"path": f"file:{raw}/{name}", "content": files[name]} for name in files]})
+    delivered, expected = exports.open_exports(spark, f"{tmp_path}/{source}"), list(enumerate(names))
+    assert_same_rows(file_report(delivered).groupBy("status").count(), [("read", 4), ("ignored", 1)])
+    in_batch = ingest_exports(spark, f"{tmp_path}/{source}", f"{tmp_path}/clean").tweets
+    streamed = IngestExports(spark, f"{tmp_path}/job").ingest(delivered)
+    assert_same_rows(streamed.select("tweet_id", "path"), [(n, f"file:{raw}/{name}") for n, name in expected])
+    assert_same_rows(streamed.drop("path"), in_batch)
+
+
+def test_block_parsing_agrees_with_the_standard_csv_reader():
+    chance = random.Random(1)
+    fields = ["", "a", "é 5\" x", 'b""', '""', '"c,d"', '"e""f"', '"\r\n,"""', '""""', '","', "\\"]
+    for _ in range(300):
+        lines = [",".join(chance.choices(fields, k=chance.randrange(5))) for _ in range(6)]
+        text, size = chance.choice(["\n", "\r\n", "\r"]).join(lines), chance.randint(1, 40)
+        expected = [tuple((row + [None] * 3)[0:3:2]) for row in csv.reader(io.StringIO(text, newline="")) if row]
+        blocks = csv_columns(map(bytes, batched(text.encode(), size)), [0, 2])
+        assert [row for columns in blocks for row in zip(*(one.to_pylist() for one in columns))] == expected
+
+
+def test_a_raw_folder_with_a_success_marker_is_not_replaced(spark, tmp_path):
+    raw = write_files(tmp_path, {"_SUCCESS": b"", "a.gzip": MANY})
+    with pytest.raises(InputError, match="not replaced"):
+        replace_table(spark.range(1), raw)
+    assert (tmp_path / "a.gzip").exists()
+
+
+def test_earlier_output_is_not_replaced_while_it_contains_the_input(spark, tmp_path):
+    with pytest.raises(InputError, match="contains the input"):
+        replace_table(replace_table(spark.range(1), str(tmp_path)), str(tmp_path))
+    with pytest.raises(InputError, match="contains the input"):
+        ingest_exports(spark, write_files(tmp_path / "raw", {"a.gzip": MANY}), str(tmp_path))
+
+
+def test_a_failed_rerun_leaves_the_last_good_output(spark, tmp_path):
+    assert len(replace_table(spark.range(0, 5, 1, 1), str(tmp_path), rows_per_file=2).inputFiles()) == 3
+    with pytest.raises(Exception, match="lost executor"):
+        replace_table(spark.range(3).select(F.raise_error("lost executor").cast("int").alias("id")), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 5
+
+
+def test_fetches_keep_author_likes_and_time_and_feed_the_analyses(spark, tmp_path):
+    noon = {"collected_at": "2022-03-01 12:00:00"}
+    first = [record(1, like_count="1", **noon), record(2, width=15, user_id="x"), *map(record, range(3, 12))]
+    second = [record(1, user_id="7", user_name="ana", like_count="2.5", retweet_count="90", **noon), record(1)]
+    files = {"b.gzip": export_file(*second), "a.gzip": export_file(*first)}
+    rows = [{"path": path, "modified_at": START, "content": content} for path, content in files.items()]
+    expected = [(1, 7, "ana", 90, 2, START.replace(hour=12), 2, True), (2, None, None, 0, None, START, 1, False)]
+    result = activity.run_activity_jobs(spark, write_tables(tmp_path, {"export_files": rows}))
+    assert_same_rows(result, expected + [(number, None, None, 0, 0, START, 1, False) for number in range(3, 12)])
 
 
 def test_sample_exports_agree_with_a_file_by_file_reading(spark, data_dir, tmp_path):
@@ -135,8 +189,9 @@ def test_no_files_give_no_rows(spark, empty_dir, query):
 def test_json_files_give_the_same_table_as_csv_files(spark, tmp_path):
     line = json.dumps({"lang": "en", "text": QUOTED, "tweet_id": 2**62 + 1, "created_at": "2022-03-01 10:00:00"})
     lines = f"{line}\nnotice\n\n{line[:-5]}\n{{'tweet_id': 1, 'lang': 'en', 'text': 'quotes'}}\n".encode()
-    from_json = write_files(tmp_path / "json", {"a.jsonl": lines, "sub/b.jsonl.gz": gzip.compress(lines)})
-    from_csv = write_files(tmp_path / "csv", {"a.gzip": export_file(*[record(2**62 + 1, QUOTED)] * 2)})
+    packed = dict.fromkeys(["sub/b.jsonl.gz", "_late/c.jsonl.gz"], gzip.compress(lines))
+    from_json = write_files(tmp_path / "json", {"a.jsonl": lines, ".d.jsonl": lines, "_SUCCESS": b""} | packed)
+    from_csv = write_files(tmp_path / "csv", {"a.gzip": export_file(*[record(2**62 + 1, QUOTED)] * 4)})
     assert_same_rows(
         ingest_json(spark, from_json, str(tmp_path / "one")).tweets.drop("file_path"),
         ingest_exports(spark, from_csv, str(tmp_path / "other")).tweets,

@@ -30,6 +30,8 @@ def plan(capsys):
         ingest.type_export_rows,
         tweets.clean_text,
         tweets.label_sentiment,
+        tweets.label_by_rule_table,
+        tweets.locate_by_rule_table,
         tweets.normalize_location,
         tweets.normalize_time,
         hashtags.extract_hashtags,
@@ -48,6 +50,10 @@ def test_the_language_filter_and_the_columns_reach_the_scan(spark, data_dir, pla
     assert "ReadSchema: struct<tweet_id:bigint,text:string,lang:string>" in explained
 
 
+def test_packed_exports_are_scanned_once(spark, data_dir, plan):
+    assert len(re.findall("ReadSchema: .*content", plan(ingest.export_file_report(spark, data_dir)))) == 1
+
+
 def test_text_is_cleaned_once_and_only_as_far_as_needed(spark, data_dir, plan):
     last_step = ",   +,  , 1)"
     assert plan(load_table(spark, data_dir, "tweets").select(clean("text").alias("clean"))).count(last_step) == 1

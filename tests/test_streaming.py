@@ -8,14 +8,15 @@ import pytest
 
 from moodtide.plans import streams_sql
 from moodtide.sources import schemas
+from moodtide.sources.exports import open_exports
 from moodtide.sources.layered import LAYERS_PER_FOLD
 from moodtide.sources.tables import load_table
 from moodtide.streaming.appending import IngestExports
-from moodtide.streaming.counting import DailySentiment, HourlyHashtags
+from moodtide.streaming.counting import CountrySentiment, DailySentiment, HourlyHashtags
 from moodtide.streaming.replay import replay
-from moodtide.streaming.sources import arriving_exports, arriving_rows
+from moodtide.streaming.sources import arriving_rows
 from moodtide.streaming.upserting import EngagementPeaks, LatestTweets
-from tests.builders import START, arrow_table, export_file, markup, record, tweet, write_files
+from tests.builders import START, arrow_table, export_file, frame, markup, record, tweet, write_files
 from tests.compare import assert_matches_sql, assert_same_rows
 
 FIRST = tweet(1, "war", hour=48, retweet_count=5, hashtags=markup("Aid"))
@@ -88,6 +89,20 @@ def test_history_is_still_found_after_its_layers_were_folded(spark, awkward_dir,
     assert_matches_sql(result, statement, awkward_dir)
 
 
+def test_country_sentiment_counts_a_repeated_batch_once(spark, tmp_path):
+    tweets, inbox = frame(spark, "tweets", [tweet(1, location="Kyiv")]), tmp_path / "inbox"
+    inbox.mkdir()
+    predictions = [{"tweet_id": number, "sentiment": "neutral", "prediction": 1, "label": number} for number in (1, 2)]
+    pq.write_table(arrow_table("predictions", predictions), inbox / "0.parquet")
+    arriving = arriving_rows(spark, str(inbox), schemas.PREDICTIONS)
+    failing, restarted = (CountrySentiment(spark, str(tmp_path / "job"), tweets) for _ in range(2))
+    fail_after_writing(failing.table)
+    with pytest.raises(Exception, match="power cut"):
+        failing.catch_up(arriving)
+    restarted.catch_up(arriving)
+    assert_same_rows(restarted.result(), [("Ukraine", "neutral", 1, 1), (None, "neutral", 1, 0)])
+
+
 def test_a_following_job_keeps_its_result_current(spark, tmp_path):
     inbox = tmp_path / "inbox"
     deliver(inbox, 0)
@@ -101,18 +116,18 @@ def test_a_following_job_keeps_its_result_current(spark, tmp_path):
     assert_same_rows(job.result(), [(date(2022, 3, 1), 0, 1, 0), (date(2022, 3, 2), 1, 0, 0)])
 
 
-def test_every_export_file_is_ingested_once_however_old(spark, tmp_path):
+@pytest.mark.parametrize(("options", "batches"), [({}, 2), ({"files_per_batch": 2}, 3)])
+def test_every_export_file_is_ingested_once_however_old(spark, tmp_path, options, batches):
     inbox, folder = tmp_path / "inbox", tmp_path / "job"
 
     def ingested_ids():
-        job = IngestExports(spark, str(folder))
-        job.catch_up(arriving_exports(spark, str(inbox)))
-        return sorted(row.tweet_id for row in job.result().collect())
+        ingested = IngestExports(spark, str(folder)).ingest(open_exports(spark, str(inbox)), **options)
+        return sorted(row.tweet_id for row in ingested.collect())
 
     files = {f"day/{number}.gzip": export_file(record(number)) for number in range(5)}
     write_files(inbox, files | {"cut.gzip": export_file(record(98))[:-4], "other.gz": export_file(record(99))})
     assert ingested_ids() == [0, 1, 2, 3, 4]
-    assert len(list(folder.glob("checkpoint/commits/[0-9]*"))) == 2
+    assert len(list(folder.glob("checkpoint/commits/[0-9]*"))) == batches
 
     write_files(inbox, {"retry/4.gzip": files["day/4.gzip"]})
     os.utime(inbox / "retry/4.gzip", (START.timestamp(), START.timestamp()))
