@@ -1,5 +1,6 @@
 """Parquet tables."""
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodtide.errors import InputError
 from moodtide.sources import filesystem, schemas
-from moodtide.workspace import scratch_folder
+from moodtide.workspace import shared_folder
 
 ROWS_PER_FILE = 2_000_000
 
@@ -76,7 +77,7 @@ def replace_table(
     """Write ``frame`` as a Parquet folder in place of earlier output, and return what was written.
 
     Earlier output stays untouched until the new rows are all computed and stored in the shared folder. Should the
-    copy from there fail, they remain in that folder.
+    copy from there fail, they remain there under ``staged-*``, also after the scratch tables are cleared.
     """
     spark = frame.sparkSession
     check_replaceable(spark, folder)
@@ -84,7 +85,7 @@ def replace_table(
         overwrite_table(frame, folder, partition_by, rows_per_file)
     else:
         check_outside(spark, {unquote(file).rpartition("/")[0] for file in frame.inputFiles()}, folder)
-        staged = scratch_folder(spark, "staged")
+        staged = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
         frame.write.parquet(staged)
         overwrite_table(spark.read.schema(frame.schema).parquet(staged), folder, partition_by, rows_per_file)
         filesystem.remove_tree(spark, staged)
