@@ -68,6 +68,13 @@ def test_small_payloads_are_not_revisited(spark, tmp_path):
     assert_rows(records, [(1, None), (2, None), (3, None), (4, 3)])
 
 
+def test_a_store_that_only_spark_can_reach(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
+    write_archives(pages(spark, [(1, "u", "one"), (2, "u", "two")]), "viewfs://archives/crawl/today")
+    records = read_archives(spark, "viewfs://archives/crawl/today").select("page_id", "payload")
+    assert_rows(records, [(1, b"one"), (2, b"two")])
+
+
 def test_an_empty_table_and_an_occupied_folder(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path))
     assert_rows(read_archives(spark, str(tmp_path)), [])
