@@ -133,3 +133,4 @@ def test_every_export_file_is_ingested_once_however_old(spark, tmp_path, options
     os.utime(inbox / "retry/4.gzip", (START.timestamp(), START.timestamp()))
     assert ingested_ids() == [0, 1, 2, 3, 4, 4]
     assert ingested_ids() == [0, 1, 2, 3, 4, 4]
+    assert len(list(folder.glob("checkpoint/commits/[0-9]*"))) == batches + 1

@@ -122,6 +122,20 @@ def test_the_same_merge_command_can_be_run_again(spark, raw, awkward_dir, comman
     assert_same_rows(merged.groupBy("origin").count(), [("replaced", 300), ("kept", 2)])
 
 
+def test_fetches_go_from_ingest_to_the_analyses_and_the_monthly_store(spark, raw, command, tmp_path):
+    assert command("ingest", raw, tmp_path / "fetches", "--fetches", "--rows-per-file", 100) == 0
+    assert command("compact", tmp_path / "fetches", tmp_path / "store") == 0
+    assert command("activity", raw, tmp_path / "activity") == 0
+    compacted = spark.read.parquet(f"{tmp_path}/store/current").drop("month")
+    assert_same_rows(compacted, spark.read.parquet(f"{tmp_path}/activity/fetches"))
+    assert compacted.count() == 300
+
+
+def test_validation_stores_every_raw_field(spark, raw, command, tmp_path):
+    assert command("validate", raw, tmp_path) == 0
+    assert {f"c{position}" for position in range(18)} < set(spark.read.parquet(str(tmp_path)).columns)
+
+
 def test_a_named_query_leaves_its_output_but_no_scratch_tables(spark, awkward_dir, command, tmp_path):
     assert command("query", "language_distribution", awkward_dir, "--output", tmp_path) == 0
     assert spark.read.parquet(str(tmp_path)).count() == 10
