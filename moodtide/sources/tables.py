@@ -1,8 +1,10 @@
 """Parquet tables."""
 
+import heapq
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched, chain, pairwise
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +24,10 @@ OUTPUT_MARKER = "_MOODTIDE_OUTPUT"
 # Writer options under which a finished folder always holds ``_SUCCESS`` and nothing of an earlier write.
 WHOLE_FOLDER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
+# A look-up hands the scan at most this many ranges of keys, which it finds on a grid of so many steps.
+KEY_RANGES = 32
+_GRID_STEPS = 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -60,15 +66,26 @@ def require_columns(table: DataFrame, required: Iterable[str], name: str) -> Non
 
 
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large ``stored`` table whose numeric ``key`` occurs in ``wanted``, which is read twice.
+    """The rows of a large ``stored`` table whose ``key`` occurs in ``wanted``, which is read several times.
 
-    Ids and times grow, so a batch usually covers a narrow range of them. That range reaches the Parquet scan, which
-    skips the rest of the history.
+    The key starts with an integer that grows, such as an id or a time, so a batch covers a narrow range of it and a
+    few stragglers. Only the ranges that occur reach the Parquet scan, which skips the history between them.
     """
-    ranges = wanted.agg(*[F.array(F.min(column), F.max(column)) for column in key]).first()
-    for column, (lowest, highest) in zip(key, ranges):
-        stored = stored.where(F.col(column).between(lowest, highest))
-    return stored.join(wanted, list(key), "left_semi")
+    ranges = [f"`{key[0]}` BETWEEN {lowest} AND {highest}" for lowest, highest in occupied_ranges(wanted, key[0])]
+    return stored.where(" OR ".join(ranges) or "false").join(wanted, list(key), "left_semi")
+
+
+def occupied_ranges(rows: DataFrame, column: str, most: int = KEY_RANGES) -> list[tuple[int, int]]:
+    """At ``most`` so many closed ranges that hold every value of an integer column and leave out its widest gaps."""
+    values, ends = rows.select(column).dropna(), (F.min(column), F.max(column))
+    lowest, highest = values.agg(*ends).first()
+    if lowest is None:
+        return []
+    step = F.call_function("div", F.col(column), F.lit((highest - lowest) // _GRID_STEPS + 1))
+    steps = sorted(values.groupBy(step).agg(*ends).collect())
+    gaps = [(last, first) for (_, _, last), (_, first, _) in pairwise(steps)]
+    widest = sorted(heapq.nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([lowest, *chain.from_iterable(widest), highest], 2))
 
 
 def replace_table(

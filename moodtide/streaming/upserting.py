@@ -44,7 +44,7 @@ class EngagementPeaks(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counted = LayeredTable(spark, f"{folder}/counted", _COUNTED_FETCH, ["tweet_id"], _latest_fetches)
+        self.counted = LayeredTable(spark, f"{folder}/counted", _COUNTED_FETCH, ["tweet_id"], _latest_in_order)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         # A refetch may move a tweet to another date, and leave its old date without tweets.
@@ -66,6 +66,11 @@ def _latest_fetches(fetches: DataFrame) -> DataFrame:
     return latest_rows(fetches, *[name for name in fetches.columns if name != "tweet_id"])
 
 
+def _latest_in_order(fetches: DataFrame) -> DataFrame:
+    """They are stored in order of id, which lets a look-up skip most of a large layer."""
+    return _latest_fetches(fetches).sortWithinPartitions("tweet_id")
+
+
 def _corrections(counted: DataFrame, arrived: DataFrame) -> DataFrame:
     """For every fetch that is newer than the counted one: its own contribution, and the old one taken back."""
 

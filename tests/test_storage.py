@@ -14,6 +14,7 @@ from moodtide.jobs.store import TweetStore
 from moodtide.operators.storage import data_files
 from moodtide.sources.layered import LayeredTable
 from moodtide.sources.listing import list_files
+from moodtide.sources.tables import occupied_ranges, rows_with_keys
 from tests.builders import frame, record, tweet, write_files
 from tests.compare import assert_same_rows, rows_of
 
@@ -83,6 +84,23 @@ def test_layers_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path):
     assert [folder[-1] for folder in table.outdated_folders()] == ["0", "2"]
 
 
+def test_one_old_key_does_not_make_a_look_up_scan_all_history_since(spark, capsys):
+    history = workspace.materialize(spark.range(100_000), "history")
+    wanted = spark.range(99_000, 99_010).union(spark.range(5, 6))
+    assert occupied_ranges(wanted, "id", most=2) == [(5, 5), (99_000, 99_009)]
+    found = rows_with_keys(history, wanted, ["id"])
+    assert_same_rows(found, wanted)
+    found.explain("formatted")
+    assert "Or(And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,5))" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("keys", [[], [None], [-(2**63), -1, 0, None, 2**63 - 1], [n**3 for n in range(-99, 99)]])
+def test_a_look_up_finds_every_key_however_they_are_spread(spark, keys):
+    wanted = spark.createDataFrame(zip(keys), "id long")
+    stored = workspace.materialize(wanted.union(spark.range(2, 8)), "history")
+    assert_same_rows(rows_with_keys(stored, wanted, ["id"]), [(key,) for key in keys if key is not None])
+
+
 def delivery(spark, *records):
     rows = [{f"c{position}": value for position, value in enumerate(fields)} for fields in records]
     return frame(spark, "export_rows", [{"file_path": "f", "record_no": n} | row for n, row in enumerate(rows)])
