@@ -1,20 +1,29 @@
 """Accounts that keep posting the same things at nearly the same time. This measures suspicion, not truth.
 
 Time is cut into slots as long as the allowed gap, and an account's posts of a message in one slot become one row.
-Whether an account has company follows from counts. Pairs of accounts are formed only among those that have company on
-enough messages to have a partner, and only within one slot and the next.
+Whether an account has company follows from counts. Whether it has a partner is decided exactly, in two passes:
+
+1. Each account meets only the busiest one of its slots. That settles a campaign of any size that posts in step.
+2. The others look for partners in their quieter messages. Partners share several messages, so an account's most
+   crowded ones need not be searched, only checked for the accounts that it has met elsewhere.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.times import utc_instant
+from moodtide.operators.joins import tiled_join
+from moodtide.operators.ranking import top_per_group
 from moodtide.operators.spread import MIN_ACCOUNTS, latest_messages
 from moodtide.workspace import Store, materialize, temporary_tables
 
 CLOSE_HOURS = 3
 PARTNER_MESSAGES = 2
 
+_SLOT = ["number", "slot"]
+_POSTER = ["number", "user_id"]
+_PAIR = ["user_id", "other"]
+
 
 def coordinated_messages(
     tweets: DataFrame,
@@ -48,29 +57,56 @@ def coordinated_messages(
 
 def _with_company(visits: DataFrame, gap: int, store: Store) -> DataFrame:
     """Who co-posts which message. Only a visit that is alone in its slot has to look into the neighbouring ones."""
-    counted = visits.join(store(visits.groupBy("number", "slot").count(), "slots"), ["number", "slot"])
-    reaching = _co_posts(counted.where(F.col("count") == 1), visits, [-1, 1], gap)
-    return reaching.drop("other").union(counted.where(F.col("count") > 1).select("number", "user_id")).distinct()
+    counted = visits.join(store(visits.groupBy(_SLOT).count(), "slots"), _SLOT)
+    reaching = _co_posts(_around(counted.where(F.col("count") == 1)).join(_as_other(visits), _SLOT), gap)
+    return reaching.select(_POSTER).union(counted.where(F.col("count") > 1).select(_POSTER)).distinct()
 
 
 def _with_partner(visits: DataFrame, close: DataFrame, gap: int, min_messages: int, store: Store) -> DataFrame:
     """Who co-posts which message with a partner."""
     regulars = store(close.groupBy("user_id").count().where(F.col("count") >= min_messages), "regulars")
-    visits = store(visits.join(regulars, "user_id", "left_semi"), "regular-visits")
-    ends = F.least("user_id", "other").alias("a"), F.greatest("user_id", "other").alias("b")
-    pairs = store(_co_posts(visits, visits, [0, 1], gap).select("number", *ends).distinct(), "co-posts")
-    partners = pairs.groupBy("a", "b").count().where(F.col("count") >= min_messages)
-    together = pairs.join(partners, ["a", "b"], "left_semi")
-    return together.select("number", F.explode(F.array("a", "b")).alias("user_id")).distinct()
+    visits = store(visits.join(close, _POSTER, "left_semi").join(regulars, "user_id"), "regular-visits")
+
+    busiest = visits.groupBy(_SLOT).agg(F.max(F.struct("count", "user_id", "first", "last")).alias("visit"))
+    busiest = store(_as_other(busiest.select(*_SLOT, "visit.*")), "busiest-accounts")
+    in_step = _among_partners(_co_posts(_around(visits).join(busiest, _SLOT), gap), min_messages, store)
+
+    undecided = visits.join(in_step, _POSTER, "left_anti").select("user_id").distinct()
+    ours = store(visits.join(store(undecided, "undecided"), "user_id", "left_semi"), "undecided-visits")
+    meetings = _possible_partners(ours, visits, gap, min_messages, store)
+    return in_step.union(_among_partners(meetings, min_messages, store)).distinct()
+
+
+def _possible_partners(ours: DataFrame, visits: DataFrame, gap: int, min_messages: int, store: Store) -> DataFrame:
+    """Co-posts of the accounts in ``ours``, among which are all that they have with a partner."""
+    crowds = store(visits.groupBy("number").agg(F.count("*").alias("crowd")), "crowds")
+    sized = ours.select(_POSTER).distinct().join(crowds, "number")
+    loudest = store(top_per_group(sized, "user_id", min_messages - 1, F.desc("crowd"), "number"), "loudest")
+    quiet, loud = (_around(ours.join(loudest, _POSTER, how)) for how in ("left_anti", "left_semi"))
+
+    met = store(_co_posts(tiled_join(quiet, _as_other(visits), _SLOT, store), gap).distinct(), "quiet-co-posts")
+    asked = met.select(_PAIR).distinct().join(loud, "user_id")
+    return met.union(_co_posts(asked.join(_as_other(visits), [*_SLOT, "other"]), gap))
+
+
+def _among_partners(co_posts: DataFrame, min_messages: int, store: Store) -> DataFrame:
+    """``number`` and ``user_id`` of both accounts in those co-posts whose pair occurs on enough messages."""
+    co_posts = store(co_posts.distinct(), "co-posts")
+    partners = co_posts.groupBy(_PAIR).count().where(F.col("count") >= min_messages)
+    together = co_posts.join(partners, _PAIR, "left_semi")
+    return store(together.select("number", F.explode(F.array(*_PAIR)).alias("user_id")).distinct(), "partnered")
+
+
+def _around(visits: DataFrame) -> DataFrame:
+    """Each visit under its own slot and under both neighbouring ones."""
+    return visits.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
 
 
-def _co_posts(ours: DataFrame, theirs: DataFrame, steps: list[int], gap: int) -> DataFrame:
-    """``number``, ``user_id`` and ``other`` account of visits that lie ``steps`` slots and at most ``gap`` apart."""
+def _as_other(visits: DataFrame) -> DataFrame:
+    return visits.select(*_SLOT, "user_id", "first", "last").toDF(*_SLOT, "other", "other_first", "other_last")
 
-    def reaches(earlier: str, later: str) -> Column:
-        return F.col(f"{later}.first") - F.col(f"{earlier}.last") <= gap
 
-    ours = ours.withColumn("slot", F.explode(F.array(*[F.col("slot") + step for step in steps])))
-    met = ours.alias("ours").join(theirs.alias("theirs"), ["number", "slot"])
-    near = met.where(reaches("ours", "theirs") & reaches("theirs", "ours"))
-    return near.select("number", "ours.user_id", F.col("theirs.user_id").alias("other")).where("user_id != other")
+def _co_posts(met: DataFrame, gap: int) -> DataFrame:
+    """``number``, ``user_id`` and ``other`` account of those joined visits that lie at most ``gap`` apart."""
+    apart = F.greatest(F.col("first") - F.col("other_last"), F.col("other_first") - F.col("last"))
+    return met.where((apart <= gap) & (F.col("user_id") != F.col("other"))).select("number", *_PAIR)

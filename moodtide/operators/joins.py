@@ -5,13 +5,14 @@ been counted and found few enough; all other keys take the usual shuffle. The sa
 the result is always exactly that of a plain join.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.sources.tables import estimated_bytes
+from moodtide.workspace import Store
 
 # A table below this size fits into one task as a whole, so none of its keys can be too heavy.
 SMALL_TABLE_BYTES = 8 * 1024**2
@@ -21,6 +22,8 @@ MAX_BROADCAST_BYTES = 64 * 1024**2
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 
+TILE_ROWS = 256
+
 _PROBE_FRACTION = 0.01
 
 
@@ -64,6 +67,21 @@ def lookup_join(
     return shuffled.unionByName(in_place)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], store: Store, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join for keys with many rows on both sides, of which ``right`` is stored and has distinct rows.
+
+    Adaptive execution weighs what a task reads, not what it makes of it. So the right rows of a key are dealt into
+    tiles of about ``tile_rows``, and each left row goes to every tile: no task multiplies its input by more than that.
+    """
+    sizes = right.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    sizes, tiles = store(sizes.where(F.col("tiles") > 1), "tiles"), F.coalesce("tiles", F.lit(1))
+    dealt = right.join(sizes, list(key), "left").withColumn("tile", F.pmod(F.xxhash64(*right.columns), tiles))
+    copied = left.join(sizes, list(key), "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return copied.drop("tiles").join(dealt.drop("tiles").hint("merge"), [*key, "tile"]).drop("tile")
+
+
 def _broadcast_if_small(partners: DataFrame) -> DataFrame:
     """Larger partner sets are shuffled, and adaptive execution splits the skewed partitions."""
     size = partners.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -12,6 +12,7 @@ from moodtide.operators import joins, trends
 from moodtide.operators.ranking import running_totals
 from moodtide.operators.rules import first_applying_rule
 from moodtide.operators.tag_pairs import frequent_tag_pairs
+from moodtide.workspace import materialize
 from tests.builders import frame, markup, tweet
 from tests.compare import assert_same_rows, rows_of
 
@@ -36,6 +37,13 @@ def test_join_with_hot_keys_on_both_sides(spark, eager_hot_keys, monkeypatch, br
     assert_same_rows(joins.lookup_join(left, right, "key"), left.join(right, "key"))
 
 
+def test_a_tiled_join_spreads_the_pairs_of_one_key(spark, separate_partitions):
+    left, right = skewed(spark, 7, "left").where("left < 150"), skewed(spark, 7, "right")
+    tiled = joins.tiled_join(left, right, ["key"], materialize, tile_rows=30)
+    assert_same_rows(tiled, left.join(right, "key"))
+    assert tiled.select("key", F.spark_partition_id()).distinct().where("key = 7").count() > 4
+
+
 def test_reports_count_pairs_without_building_them(spark):
     copies = spark.range(100_000).select(F.lit(1).alias("tweet_id"))
     predictions = copies.withColumn("sentiment", F.lit("neutral"))
