@@ -51,10 +51,16 @@ class Learned:
 
 @dataclass(frozen=True)
 class Tested(Learned):
-    """A learned classifier with its figures on the test rows, such as ``accuracy`` and ``weighted_f1``."""
+    """A learned classifier with its stored ``predictions`` for the test rows, and figures such as ``accuracy``."""
 
+    predictions: DataFrame
     figures: dict[str, float | None]
 
+    def all_predictions(self) -> DataFrame:
+        """The predictions for all examples, with their ``split``. The test rows are read back, not scored again."""
+        training = self.scored("train").select(*self.predictions.columns, "split")
+        return training.unionByName(self.predictions.withColumn("split", F.lit("test")))
+
 
 def learn(examples: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Learned:
     """Sample and split ``examples``, and fit a classifier to the training side. Cleaning and labelling run once."""
@@ -87,7 +93,7 @@ def train_and_test(
         for area in metrics.area_under_precision_recall(predictions).collect():
             figures[f"auc_pr_{learned.classifier.classes[int(area.label)]}"] = area.auc_pr
     log.info("Saved a model to %s; %d input rows, test figures %s", model_folder, learned.rows, figures)
-    return Tested(learned.classifier, learned.examples, learned.rows, figures)
+    return Tested(learned.classifier, learned.examples, learned.rows, predictions, figures)
 
 
 def train_word_vectors(tweets: DataFrame, output: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.errors import InputError
@@ -66,7 +66,6 @@ class Classifier:
         all classes, both by number (``probability``) and by name (``p_positive`` and so on).
         """
         require_columns(clean, self.input_columns, name="The table to score")
-        classes = self.classes
         scored = self.pipeline.transform(clean.withColumn("words", tokens("text_clean")))
         scored = scored.withColumn("probability", vector_to_array("probability"))
         return scored.select(
@@ -75,9 +74,14 @@ class Classifier:
             "predicted",
             F.array_max("probability").alias("confidence"),
             "probability",
-            *[F.get("probability", classes.index(name)).alias(f"p_{name}") for name in SENTIMENTS],
+            *self._probabilities_by_name(),
         )
 
+    def with_names(self, predictions: DataFrame) -> DataFrame:
+        """Add ``predicted``, ``p_positive`` and so on to stored rows with ``prediction`` and ``probability``."""
+        predicted = F.get(F.lit(self.classes), F.col("prediction").cast("int"))
+        return predictions.select("*", predicted.alias("predicted"), *self._probabilities_by_name())
+
     def top_terms(self, spark: SparkSession, count: int = 10) -> DataFrame:
         """For each ``sentiment``, the terms of a logistic regression with the greatest ``weight`` above 0."""
         terms, classes = self.terms, self.classes
@@ -87,6 +91,9 @@ class Classifier:
         ranked = top_per_group(speaking_for, "sentiment", count, F.desc("weight"), "term")
         return ranked.select("sentiment", "position", "term", "weight")
 
+    def _probabilities_by_name(self) -> list[Column]:
+        return [F.get("probability", self.classes.index(name)).alias(f"p_{name}") for name in SENTIMENTS]
+
     def _stage[Stage](self, kind: type[Stage]) -> Stage:
         for stage in self.pipeline.stages:
             if isinstance(stage, kind):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtide.functions.lexicon import SENTIMENT_KEYWORDS
 from moodtide.jobs.scoring import score_by_day, score_tweets
 from moodtide.jobs.topics import find_topics
-from moodtide.jobs.training import TrainingSettings, learn, train_and_test, train_word_vectors
+from moodtide.jobs.training import Tested, TrainingSettings, learn, train_and_test, train_word_vectors
 from moodtide.jobs.tuning import tune_and_test
 from moodtide.jobs.workflow import Workflow
 from moodtide.models import methods
@@ -19,8 +19,8 @@ from moodtide.workspace import scratch_folder
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and save the logistic regression on word counts, and return its prediction for every clean tweet."""
-    scored = _train(keyword_examples(load_table(spark, data_dir, "tweets")), TrainingSettings())
-    return scored.select("tweet_id", "sentiment", "split", "label", "prediction")
+    tested = _train(keyword_examples(load_table(spark, data_dir, "tweets")), TrainingSettings())
+    return tested.all_predictions().select("tweet_id", "sentiment", "split", "label", "prediction")
 
 
 def train_tfidf_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +88,12 @@ def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.row_counts()
 
 
-def _train(examples: DataFrame, settings: TrainingSettings) -> DataFrame:
+def _train(examples: DataFrame, settings: TrainingSettings) -> Tested:
     folder = scratch_folder(examples.sparkSession, "training")
-    return train_and_test(examples, f"{folder}/model", f"{folder}/predictions", settings).scored()
+    return train_and_test(examples, f"{folder}/model", f"{folder}/predictions", settings)
 
 
 def _train_alternative(examples: DataFrame, method: methods.Method) -> DataFrame:
-    scored = _train(examples, TrainingSettings(method, curves=True))
+    tested = _train(examples, TrainingSettings(method, curves=True))
+    scored = tested.classifier.with_names(tested.all_predictions())
     return scored.select("tweet_id", "sentiment", "split", "predicted", *PROBABILITY_COLUMNS)

@@ -59,6 +59,12 @@ def test_only_training_rows_shape_vocabulary_and_class_numbers(trained):
     assert trained.classifier.classes == StringIndexer(inputCol="sentiment").fit(training).labels
 
 
+def test_stored_test_predictions_equal_scoring_again(trained):
+    columns = ["tweet_id", "split", "label", "prediction", "predicted", *PROBABILITY_COLUMNS]
+    named = trained.classifier.with_names(trained.all_predictions())
+    assert_same_rows(named.select(columns), trained.scored().select(columns))
+
+
 def test_tokens_are_those_of_sparks_tokenizer(trained):
     split = Tokenizer(inputCol="text_clean", outputCol="words").transform(trained.examples)
     assert split.where(F.col("words") != tokens("text_clean")).isEmpty()
