@@ -30,9 +30,10 @@ from moodtide.plans.catalog import named_queries
 from moodtide.sources import filesystem, schemas
 from moodtide.sources.exports import export_records, open_exports
 from moodtide.sources.tables import ROWS_PER_FILE, check_outside, read_table, replace_table
-from moodtide.streaming import appending, counting, upserting
-from moodtide.streaming.export_queue import EXPORT_FILES_PER_BATCH, arriving_exports, enqueue_exports
-from moodtide.streaming.sources import arriving_json_lines, arriving_rows
+from moodtide.streaming import appending, counting, export_queue, upserting
+from moodtide.streaming.base import MergingJob, StreamJob
+from moodtide.streaming.export_queue import EXPORT_FILES_PER_BATCH
+from moodtide.streaming.sources import arriving_rows
 from moodtide.workspace import clear_scratch
 
 _METHODS = {"counts": methods.word_counts, "tfidf": methods.tfidf, "forest": methods.forest}
@@ -177,28 +178,44 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in a folder."""
+    job, arriving = _stream_job(spark, options)
+    if options.compact and not isinstance(job, MergingJob):
+        raise InputError(f"The job {options.job} writes plain Parquet, so there is nothing to compact.")
+    if options.every:
+        _follow(spark, job, arriving, options)
+        return
+    job.catch_up(arriving)
+    if options.compact:
+        print(job.compact())
+
+
+def _stream_job(spark: SparkSession, options: argparse.Namespace) -> tuple[StreamJob, DataFrame]:
+    """The chosen job and the stream that it reads."""
     inbox, files_per_batch = options.inbox, options.files_per_batch
     if options.job == "ingest":
-        job = appending.IngestExports(spark, options.output)
-        arriving = arriving_exports(open_exports(spark, inbox), job.queue, files_per_batch or EXPORT_FILES_PER_BATCH)
-    elif options.job == "score":
+        job, files = appending.IngestExports(spark, options.output), open_exports(spark, inbox)
+        return job, export_queue.arriving_exports(files, job.queue, files_per_batch or EXPORT_FILES_PER_BATCH)
+    if options.job == "score":
         job = appending.ScoreJsonFeed(spark, options.output, _required(options, "model"))
-        arriving = arriving_json_lines(spark, inbox, files_per_batch)
-    elif options.job == "country-sentiment":
-        tweets = _tweets(spark, _required(options, "tweets"), "collected_at", "location")
+        return job, export_queue.arriving_json_lines(spark, inbox, job.queue, files_per_batch)
+    if options.job == "country-sentiment":
+        tweets = _tweets(spark, options.tweets, "collected_at", "location") if options.tweets else None
         job = counting.CountrySentiment(spark, options.output, tweets)
-        arriving = arriving_rows(spark, inbox, schemas.PREDICTIONS, files_per_batch)
-    else:
-        job = _TWEET_STREAMS[options.job](spark, options.output)
-        arriving = arriving_rows(spark, inbox, schemas.TWEETS, files_per_batch)
-    if not options.every:
-        job.catch_up(arriving)
-        return
+        return job, arriving_rows(spark, inbox, schemas.PREDICTIONS, files_per_batch)
+    job = _TWEET_STREAMS[options.job](spark, options.output)
+    return job, arriving_rows(spark, inbox, schemas.TWEETS, files_per_batch)
+
+
+def _follow(spark: SparkSession, job: StreamJob, arriving: DataFrame, options: argparse.Namespace) -> None:
+    """Run until the query is stopped, and keep the queue of a job that has one filled."""
     query = job.follow(arriving, options.every)
     pause = spark.sql("SELECT unix_seconds(timestamp_seconds(0) + CAST(? AS INTERVAL))", [options.every]).first()[0]
     while not query.awaitTermination(max(pause, 1)):
         if options.job == "ingest":
-            enqueue_exports(open_exports(spark, inbox), job.queue)
+            export_queue.enqueue_exports(open_exports(spark, options.inbox), job.queue)
+            clear_scratch(spark)
+        elif options.job == "score":
+            export_queue.enqueue_json_files(spark, options.inbox, job.queue)
             clear_scratch(spark)
 
 
@@ -259,9 +276,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("output")
     stream.add_argument("--files-per-batch", type=int, help=f"default: {EXPORT_FILES_PER_BATCH} for ingest, else all")
-    stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute", say')
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute", say')
+    ending.add_argument("--compact", action="store_true", help="end with one plain Parquet folder and print its path")
     stream.add_argument("--model", help="the saved model, for score")
-    stream.add_argument("--tweets", help="the stored tweets, for country-sentiment")
+    stream.add_argument("--tweets", help="the stored tweets, for country-sentiment's first start or a refresh")
 
     listing = "\n".join(f"  {name}: {function.__doc__}" for name, function in named_queries().items())
     query = command("query", _query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)

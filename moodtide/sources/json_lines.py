@@ -33,7 +33,9 @@ def open_json_lines(spark: SparkSession, source: str) -> DataFrame:
         return read_declared(spark, source, JSON_LINES)
     with reading(source):
         visible = from_text_files(spark.read.text(source, recursiveFileLookup=True))
-    return visible.union(_hidden_lines(spark, source)) if filesystem.matching_paths(spark, source, "*") else visible
+    if not filesystem.matching_paths(spark, source, "*"):
+        return visible
+    return visible.union(lines_by_path(hidden_files(spark, source)))
 
 
 def from_text_files(text: DataFrame) -> DataFrame:
@@ -54,11 +56,15 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     return whole.select(*origin, F.get("parsed.items", 0).alias("tweet")).select(*origin, "tweet.*")
 
 
-def _hidden_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that Spark's reader passes over, because a name on their path starts with _ or a dot."""
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that Spark's reader passes over, because a name on it starts with _ or a dot."""
     below = F.substr("path", F.lit(len(filesystem.qualified(spark, folder)) + 1))
-    hidden = list_files(spark, folder).where(below.rlike(r"/(\.|_(?![^/]*=))") & ~below.endswith(".crc"))
-    spread = hidden.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    return list_files(spark, folder).where(below.rlike(r"/(\.|_(?![^/]*=))") & ~below.endswith(".crc")).select("path")
+
+
+def lines_by_path(files: DataFrame) -> DataFrame:
+    """``file_path`` and ``line`` from a table or a stream of each file's ``path``."""
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
     return spread.mapInArrow(_read_lines, "file_path string, line string")
 
 

@@ -12,9 +12,8 @@ from moodtide.operators.hashtags import tag_occurrences
 from moodtide.operators.latest import latest_rows
 from moodtide.sources.layered import LayeredTable
 from moodtide.sources.schemas import PREDICTION_FIELDS
-from moodtide.sources.tables import rows_with_keys
+from moodtide.sources.tables import read_declared, replace_table, rows_with_keys
 from moodtide.streaming.base import MergingJob
-from moodtide.workspace import materialize
 
 LATE_AFTER_HOURS = 48
 
@@ -75,8 +74,8 @@ class HourlyHashtags(MergingJob):
 class CountrySentiment(MergingJob):
     """Arriving predictions per country and stored sentiment, and how many of them are ``correct``.
 
-    The country is that of the tweet's latest fetch among the stored ``tweets`` when the job is created. Predictions
-    without a tweet count under a null country.
+    The country is that of the tweet's latest fetch among the stored ``tweets``. The job keeps these countries in its
+    folder, so a restart needs ``tweets`` only to refresh them. Predictions without a tweet count under a null country.
     """
 
     reads = PREDICTION_FIELDS
@@ -84,10 +83,12 @@ class CountrySentiment(MergingJob):
     key = ("user_location", "sentiment")
     small = True
 
-    def __init__(self, spark: SparkSession, folder: str, tweets: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, tweets: DataFrame | None = None):
         super().__init__(spark, folder)
-        countries = latest_rows(tweets, country().alias("user_location"))
-        self.countries = materialize(countries.sortWithinPartitions("tweet_id"), "countries")
+        if tweets is not None:
+            countries = latest_rows(tweets, country().alias("user_location"))
+            replace_table(countries.sortWithinPartitions("tweet_id"), f"{folder}/countries")
+        self.countries = read_declared(spark, f"{folder}/countries", "tweet_id bigint, user_location string")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*sums("scored", "correct"))

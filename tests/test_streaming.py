@@ -89,16 +89,18 @@ def test_history_is_still_found_after_its_layers_were_folded(spark, awkward_dir,
     assert_matches_sql(result, statement, awkward_dir)
 
 
-def test_country_sentiment_counts_a_repeated_batch_once(spark, tmp_path):
+@pytest.mark.parametrize("refreshed", [False, True])
+def test_country_sentiment_counts_a_repeated_batch_once(spark, tmp_path, refreshed):
     tweets, inbox = frame(spark, "tweets", [tweet(1, location="Kyiv")]), tmp_path / "inbox"
     inbox.mkdir()
     predictions = [{"tweet_id": number, "sentiment": "neutral", "prediction": 1, "label": number} for number in (1, 2)]
     pq.write_table(arrow_table("predictions", predictions), inbox / "0.parquet")
     arriving = arriving_rows(spark, str(inbox), schemas.PREDICTIONS)
-    failing, restarted = (CountrySentiment(spark, str(tmp_path / "job"), tweets) for _ in range(2))
+    failing = CountrySentiment(spark, str(tmp_path / "job"), tweets)
     fail_after_writing(failing.table)
     with pytest.raises(Exception, match="power cut"):
         failing.catch_up(arriving)
+    restarted = CountrySentiment(spark, str(tmp_path / "job"), tweets if refreshed else None)
     restarted.catch_up(arriving)
     assert_same_rows(restarted.result(), [("Ukraine", "neutral", 1, 1), (None, "neutral", 1, 0)])
 

@@ -1,5 +1,8 @@
 """The jobs in sequence, as a person runs them from Python and from the command line. The tweets are made up."""
 
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -114,6 +117,44 @@ def test_scoring_from_the_command_line(spark, finished, command, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/feed/table").select("tweet_id", "predicted")) == [(1, "positive")]
 
 
+def test_the_feed_scores_every_file_once_whatever_its_name(spark, finished, command, tmp_path):
+    line = b'{"tweet_id": %d, "lang": "en", "text": "Peace now"}\n'
+    deliveries = [{"a.jsonl": line % 1, "_b.jsonl": line % 2}, {".c.jsonl": line % 3, "_late/d.jsonl": line % 4}, {}]
+    for files in deliveries:
+        inbox = write_files(tmp_path / "inbox", files)
+        assert command("stream", "score", inbox, tmp_path / "feed", "--model", finished.model) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/feed/table").select("tweet_id"), [(1,), (2,), (3,), (4,)])
+
+
+def test_a_following_ingest_picks_up_files_that_arrive_later(spark, command, tmp_path):
+    def wait_for(path):
+        deadline = time.monotonic() + 90
+        while not path.exists() and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    inbox, job = write_files(tmp_path / "inbox", {"a.gzip": export_file(record(1))}), tmp_path / "job"
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(command, "stream", "ingest", inbox, job, "--every", "1 second")
+        try:
+            wait_for(job / "checkpoint/commits/0")
+            shutil.move(write_files(tmp_path / "_late", {"b.gzip": export_file(record(2))}), inbox)
+            wait_for(job / "checkpoint/commits/1")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result() == 0
+    assert_same_rows(spark.read.parquet(f"{job}/table").select("tweet_id"), [(1,), (2,)])
+
+
+def test_a_compacted_stream_is_plain_parquet_and_can_go_on(spark, awkward_dir, command, tmp_path, capsys):
+    inbox, tweets = tmp_path / "inbox", f"{awkward_dir}/tweets.parquet"
+    for names in (["a.parquet", "b.parquet"], ["c.parquet"]):
+        write_files(inbox, dict.fromkeys(names, Path(tweets).read_bytes()))
+        assert command("stream", "latest-tweets", inbox, tmp_path / "job", "--files-per-batch", 1, "--compact") == 0
+        compacted = spark.read.parquet(capsys.readouterr().out.strip())
+        assert_same_rows(compacted.select("tweet_id"), spark.read.parquet(tweets).select("tweet_id").distinct())
+
+
 def test_the_same_merge_command_can_be_run_again(spark, raw, awkward_dir, command, tmp_path, capsys):
     merge = ("merge", raw, tmp_path, "--start-from", f"{awkward_dir}/tweets.parquet")
     assert command(*merge) == 0
