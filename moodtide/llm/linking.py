@@ -4,7 +4,8 @@
 2. Buckets that still hold several classes, as when unrelated texts share a passage, are regrouped by their members'
    rarest shingles. The positional bound of Xiao, Wang, Lin and Yu (WWW 2008) loses no similar pair in doing so. Each
    member is verified against the most central one of its largest new group.
-3. Only pairs that pass the bound and are still in different classes are verified one by one.
+3. Only pairs that pass the bound and are still in different classes are verified one by one. They are formed in tiles,
+   so that a large group is spread over the cluster.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.columns import with_column_once
 from moodtide.operators.graphs import connected_components
+from moodtide.operators.joins import tiled_join
 from moodtide.workspace import Store, release_shuffles
 
 # Widens the bounds, so that rounding cannot lose a pair right at the threshold.
@@ -88,13 +90,14 @@ class Linker:
     def _open_pairs(self, members: DataFrame) -> DataFrame:
         """Pairs of different classes that the bound allows. A group's commonest class is never paired with itself."""
         members = self.store(members, "mixed-members")
-        one, other = members.where(F.col("component") != F.col("commonest")).alias("one"), members.alias("other")
-        pairs = one.join(other, "key").where(
-            ((F.col("one.component") < F.col("other.component")) | (F.col("other.component") == F.col("one.commonest")))
-            & (F.col("one.size") <= F.col("other.reach"))
-            & (F.col("other.size") <= F.col("one.reach"))
+        ours = members.where(F.col("component") != F.col("commonest"))
+        theirs = members.select("key", F.struct("node", "component", "size", "reach").alias("other"))
+        pairs = tiled_join(ours, theirs, ["key"], self.store).where(
+            ((F.col("component") < F.col("other.component")) | (F.col("other.component") == F.col("commonest")))
+            & (F.col("size") <= F.col("other.reach"))
+            & (F.col("other.size") <= F.col("reach"))
         )
-        return pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+        return pairs.select(F.col("node").alias("a"), F.col("other.node").alias("b")).distinct()
 
 
 def _stars(classes: DataFrame) -> DataFrame:
