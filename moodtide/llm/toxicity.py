@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from moodtide.llm.arrays import map_texts, mix, slices
 from moodtide.llm.near_duplicates import Similarity, sketch
 from moodtide.llm.rows import broadcast_if_small, text_or_empty
 from moodtide.llm.words import Words, hash_words
+from moodtide.sources.tables import read_table, replace_table
 from moodtide.workspace import Store, temporary_tables
 
 MAX_EXAMPLES = 1_000_000
@@ -35,6 +36,7 @@ STEM_BYTES = (5, 7)
 PRIOR_WORDS = 10
 WORD_COST = 2.0
 
+_NUMBERS = ("toxic_share", "decay", "density", "intercept", "slope")
 _COPY_SEARCH = Similarity(bands=8, band_slots=4)
 _SCAN = "struct<n_words: bigint, segments: array<struct<start: bigint, end: bigint, log_odds: double>>>"
 _SEGMENTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64())]))
@@ -67,6 +69,19 @@ class ToxicityModel:
     intercept: float
     slope: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what ``save`` wrote."""
+        stored = read_table(spark, folder, required=["counts", *_NUMBERS]).first()
+        counts = WordCounts(np.frombuffer(stored.counts, "<i4").reshape(2, BUCKETS), stored.toxic_share)
+        return cls(counts, ChanceLaw(stored.decay, stored.density), stored.intercept, stored.slope)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as a Parquet table of one row, in place of an earlier one."""
+        numbers = dict(zip(_NUMBERS, (self.counts.toxic_share, *self.chance, self.intercept, self.slope)))
+        row = {"counts": self.counts.table.astype("<i4").tobytes(), **numbers}
+        replace_table(spark.createDataFrame(pa.Table.from_pylist([row])), folder)
+
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodtide.llm import queries
-from moodtide.llm.toxicity import drop_toxic, maximal_segments, score_toxicity, train_toxicity_model
+from moodtide.llm.toxicity import ToxicityModel, drop_toxic, maximal_segments, score_toxicity, train_toxicity_model
 from tests.llm.corpora import assert_kept, assert_rows, documents, prose, stored_rows, table
 
 INSULT = "grumblewort snarkfaced grumbleweed"
@@ -69,6 +69,12 @@ def test_unseen_forms_of_an_insult_count_but_words_of_a_copied_text_do_not(spark
     assert_rows(score_toxicity(docs, model).select("doc_id", "predicted"), [(1, 1), (2, 0)])
 
 
+def test_a_saved_model_scores_like_the_original(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    docs = documents(spark, [(1, INSULT), (2, prose("e", 50)), (3, None)])
+    assert_rows(score_toxicity(docs, ToxicityModel.load(spark, str(tmp_path))), score_toxicity(docs, model).collect())
+
+
 def test_the_sample_of_labels_is_bounded(spark):
     docs, marks = documents(spark, [(n, f"word{n}") for n in range(200)]), labels(spark, [(n, 0) for n in range(200)])
     uses_per_example = 3
