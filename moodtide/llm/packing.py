@@ -29,6 +29,7 @@ ID_BYTES = 4
 
 _WORDWISE_BYTES = 2 * 1024**2
 _SLICES_PER_GROUP = 24
+_LENGTH_CLASSES = 16
 _CALL_WORDS = 512
 _WORD_MARK = " \0 "
 _TOKENIZED = "doc_id bigint, part int, before bigint, doc_tokens bigint, ids binary"
@@ -136,15 +137,27 @@ def _encoded_wordwise(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -
     """Slices wait as word numbers, without their text, until enough have gathered to encode their words together."""
     for group in batched(map(_numbered_words, slices(batches, "text", _WORDWISE_BYTES)), _SLICES_PER_GROUP):
         spellings = [words.values.dictionary for _, words in group]
-        distinct = pa.concat_arrays(spellings).dictionary_encode()
-        pa.default_memory_pool().release_unused()
-        calls = (distinct.dictionary.slice(at, _CALL_WORDS) for at in range(0, len(distinct.dictionary), _CALL_WORDS))
-        known = pa.concat_arrays([_encode_words(tokenizer, words) for words in calls])
+        known, places = _encode_distinct(tokenizer, pa.chunked_array(spellings))
         for (doc_ids, words), (start, end) in zip(group, pairwise(offsets_of([*map(len, spellings)]))):
-            ids = known.take(distinct.indices[start:end]).take(words.values.indices)
+            ids = known.take(places[start:end]).take(words.values.indices)
             yield doc_ids, pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 
+def _encode_distinct(tokenizer: Tokenizer, words: pa.ChunkedArray) -> tuple[pa.ListArray, np.ndarray]:
+    """The ids of each distinct word, and the place of every word among those.
+
+    Equal words are equally long, so they are sought in one class of lengths at a time, with a much smaller hash table.
+    """
+    classes = pc.binary_length(words).to_numpy().astype(np.uint8) % _LENGTH_CLASSES
+    known, places = [], np.empty(len(words), np.int32)
+    for chosen in (classes == length for length in np.unique(classes)):
+        numbered = words.filter(chosen).combine_chunks().dictionary_encode()
+        places[chosen] = sum(map(len, known)) + numbered.indices.to_numpy()
+        for at in range(0, len(numbered.dictionary), _CALL_WORDS):
+            known.append(_encode_words(tokenizer, numbered.dictionary.slice(at, _CALL_WORDS)))
+    return pa.concat_arrays(known), places
+
+
 def _numbered_words(docs: pa.RecordBatch) -> _ByDocument:
     """The ids are copied, because a view of them would keep the whole batch in memory."""
     pa.default_memory_pool().release_unused()
