@@ -29,7 +29,7 @@ ID_BYTES = 4
 
 _WORDWISE_BYTES = 2 * 1024**2
 _SLICES_PER_GROUP = 24
-_LENGTH_CLASSES = 16
+_LENGTH_CLASSES = 8
 _CALL_WORDS = 512
 _WORD_MARK = " \0 "
 _TOKENIZED = "doc_id bigint, part int, before bigint, doc_tokens bigint, ids binary"
@@ -135,29 +135,41 @@ def _encoded_whole(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> I
 
 def _encoded_wordwise(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[_ByDocument]:
     """Slices wait as word numbers, without their text, until enough have gathered to encode their words together."""
+    closing = _closing_ids(tokenizer)
     for group in batched(map(_numbered_words, slices(batches, "text", _WORDWISE_BYTES)), _SLICES_PER_GROUP):
         spellings = [words.values.dictionary for _, words in group]
-        known, places = _encode_distinct(tokenizer, pa.chunked_array(spellings))
+        known, places = _encode_distinct(tokenizer, closing, pa.chunked_array(spellings))
         for (doc_ids, words), (start, end) in zip(group, pairwise(offsets_of([*map(len, spellings)]))):
             ids = known.take(places[start:end]).take(words.values.indices)
             yield doc_ids, pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 
-def _encode_distinct(tokenizer: Tokenizer, words: pa.ChunkedArray) -> tuple[pa.ListArray, np.ndarray]:
+def _encode_distinct(tokenizer: Tokenizer, closing: np.ndarray, words: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The ids of each distinct word, and the place of every word among those.
 
     Equal words are equally long, so they are sought in one class of lengths at a time, with a much smaller hash table.
     """
-    classes = pc.binary_length(words).to_numpy().astype(np.uint8) % _LENGTH_CLASSES
+    only_letters = pc.utf8_is_alpha(words).to_numpy() & closing.any()
+    classes = 2 * (pc.binary_length(words).to_numpy().astype(np.uint8) % _LENGTH_CLASSES) + only_letters
     known, places = [], np.empty(len(words), np.int32)
-    for chosen in (classes == length for length in np.unique(classes)):
+    for number in np.flatnonzero(np.bincount(classes)):
+        chosen, encode = classes == number, partial(_encode_letters, closing) if number % 2 else _encode_words
         numbered = words.filter(chosen).combine_chunks().dictionary_encode()
         places[chosen] = sum(map(len, known)) + numbered.indices.to_numpy()
         for at in range(0, len(numbered.dictionary), _CALL_WORDS):
-            known.append(_encode_words(tokenizer, numbered.dictionary.slice(at, _CALL_WORDS)))
+            known.append(encode(tokenizer, numbered.dictionary.slice(at, _CALL_WORDS)))
     return pa.concat_arrays(known), places
 
 
+def _closing_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether each id is a piece that closes a word. None is, unless the model has a suffix for those."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
+    pieces = tokenizer.get_vocab()
+    closing = np.zeros(max(pieces.values()) + 1, bool)
+    closing[[number for piece, number in pieces.items() if piece.endswith(suffix)]] = True
+    return closing
+
+
 def _numbered_words(docs: pa.RecordBatch) -> _ByDocument:
     """The ids are copied, because a view of them would keep the whole batch in memory."""
     pa.default_memory_pool().release_unused()
@@ -165,6 +177,15 @@ def _numbered_words(docs: pa.RecordBatch) -> _ByDocument:
     return pa.concat_arrays([docs["doc_id"]]), pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
 
 
+def _encode_letters(closing: np.ndarray, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Words of letters need no marks. Each ends in a closing piece, so if there are no more, those are their ends."""
+    ids = _encode(tokenizer, pa.array([" ".join(words.to_numpy(zero_copy_only=False))])).values
+    ends = np.flatnonzero(closing[ids.to_numpy()]) + 1
+    if len(ends) != len(words):
+        return _encode_words(tokenizer, words)
+    return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """Encodes the words as one text with a mark after each, or one by one if that leaves their ends in doubt."""
     marked = _WORD_MARK.join([*words.to_numpy(zero_copy_only=False), ""])
