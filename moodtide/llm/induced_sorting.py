@@ -55,26 +55,32 @@ def _is_smaller_than_next(text: np.ndarray) -> np.ndarray:
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Put the seeds at the ends of their buckets, then derive larger suffixes forwards and smaller backwards."""
-    bounds = offsets_of(np.bincount(text)).tolist()
-    order, tails = [0] * len(text), bounds[1:]
-    for position, symbol in zip(seeds[::-1].tolist(), text[seeds[::-1]].tolist()):
-        tails[symbol] -= 1
-        order[tails[symbol]] = position
+    bounds = offsets_of(np.bincount(text))
+    order = memoryview(_at_bucket_ends(text, seeds, bounds[1:]))  # Unlike a list of numbers, this fits the CPU's cache.
 
-    heads, larger_before = bounds[:-1], [0, *(text * ~smaller).tolist()]
+    heads, larger_before = bounds[:-1].tolist(), np.append(0, text * ~smaller).tolist()
     for position in order:
         if symbol := larger_before[position]:
-            order[heads[symbol]] = position - 1
-            heads[symbol] += 1
+            place = heads[symbol]
+            order[place], heads[symbol] = position - 1, place + 1
 
-    tails, smaller_before = bounds[1:], [0, *(text * smaller).tolist()]
-    for position in reversed(order):
+    tails, smaller_before = bounds[1:].tolist(), np.append(0, text * smaller).tolist()
+    for position in order[::-1]:
         if symbol := smaller_before[position]:
-            tails[symbol] -= 1
-            order[tails[symbol]] = position - 1
+            place = tails[symbol] = tails[symbol] - 1
+            order[place] = position - 1
     return np.array(order, np.int64)
 
 
+def _at_bucket_ends(text: np.ndarray, seeds: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """An order that holds only the seeds, each symbol's in their given sequence at the end of its bucket."""
+    seeds = seeds[np.argsort(text[seeds].astype(np.min_scalar_type(len(ends))), kind="stable")]
+    free_places = ends - np.cumsum(np.bincount(text[seeds], minlength=len(ends)))
+    order = np.zeros(len(text), np.int32)
+    order[free_places[text[seeds]] + np.arange(len(seeds))] = seeds
+    return order
+
+
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranking: np.ndarray) -> np.ndarray:
     """Number the substrings between leftmost-smaller positions by their ``ranking``, equal ones alike."""
     starts, lengths = leftmost[ranking], np.diff(leftmost, append=leftmost[-1])[ranking] + 1
