@@ -60,6 +60,13 @@ def remove_tree(spark: SparkSession, folder: str) -> None:
     file_system.delete(path, True)
 
 
+def make_transient_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that goes when the application ends. Callers pass only a name that they made up themselves."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -37,9 +37,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A path that nothing has used yet, in this process's own part of the shared folder."""
+    """A path that nothing has used yet, in this process's own part of the shared folder, which ends with it."""
     run_folder = f"{shared_folder(spark)}/{_RUN_NAME}"
-    _run_folders.add(run_folder)
+    if run_folder not in _run_folders:
+        filesystem.make_transient_folder(spark, run_folder)
+        _run_folders.add(run_folder)
     return f"{run_folder}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -91,7 +93,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables that this process wrote. Results that still read from them become invalid."""
+    """Remove the scratch tables that this process wrote, now. Results that still read from them become invalid."""
     while _run_folders:
         filesystem.remove_tree(spark, _run_folders.pop())
 
