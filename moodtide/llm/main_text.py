@@ -7,7 +7,7 @@ links. The best container is kept, with those of its siblings that read like mor
 
 import re
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, takewhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -36,6 +36,9 @@ _FURNITURE_NAMES = frozenset(
     replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
+
+# What follows one of these in a name, as in has-comments or tag-social, does not say what the element itself is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -164,9 +167,11 @@ def _is_furniture(element: Element, wraps_page: bool) -> bool:
 
 
 def _names(element: Element) -> list[str]:
-    """The words of an element's classes and id. The id of a heading only repeats its text."""
-    identifier = "" if element.tag in HEADINGS else element.attributes.get("id", "")
-    return [part.lower() for part in _NAME_PART.findall(f"{element.attributes.get('class', '')} {identifier}")]
+    """The words of an element's classes, microdata properties and id. The id of a heading only repeats its text."""
+    naming = ("class", "itemprop") if element.tag in HEADINGS else ("class", "itemprop", "id")
+    names = [name for attribute in naming for name in element.attributes.get(attribute, "").split()]
+    parts = (map(str.lower, _NAME_PART.findall(name)) for name in names)
+    return [word for words in parts for word in takewhile(lambda word: word not in _QUALIFIERS, words)]
 
 
 def _add_up(elements: list[Element], amounts: Counter) -> None:

@@ -24,6 +24,12 @@ LAYOUTS = {
         f"<div class=post>{STORY}</div><div id='readerComments'>{f'<article><p>{NOISE}</article>' * 9}</div>",
         [ONE, TWO],
     ),
+    "classes that only describe the article": (
+        f"<div class=page-with-sidebar><article class='post hasComments tag-social category-ads'>{STORY}</article>"
+        f"</div><div class=sidebar>{f'<p>{NOISE}' * 9}</div>",
+        [ONE, TWO],
+    ),
+    "microdata": (f"<div itemprop=articleBody>{STORY}</div><div itemprop=comment>{f'<p>{NOISE}' * 9}", [ONE, TWO]),
     "furniture inside": (
         f"<main><p>{ONE}<div class='top ad-slot'>{NOISE}</div><form><p>{NOISE}</form><p hidden>{NOISE}"
         f"<div role=alert>{NOISE}</div><p style='display: none'>{NOISE}<p class=reading>{TWO}</main>",
