@@ -19,7 +19,7 @@ from moodtide.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_docum
 from moodtide.llm.personal_data import mask_personal_data
 from moodtide.llm.repeated_spans import MATCH_BYTES, remove_repeated_spans
 from moodtide.llm.toxicity import MAX_EXAMPLES, ToxicityModel, drop_toxic, train_toxicity_model
-from moodtide.llm.warc import intact_records, quarantined_gaps, read_archives, write_archives
+from moodtide.llm.warc import archived_pages, intact_records, quarantined_gaps, read_archives, write_archives
 from moodtide.sources.tables import check_outside, check_replaceable, read_table, replace_table
 from moodtide.workspace import clear_scratch, materialize
 
@@ -46,9 +46,10 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store the intact records of web archives under records, and the damaged byte ranges under gaps."""
+    """Store the intact records of web archives, the pages that they hold, and the gaps of damaged bytes."""
     entries = materialize(read_archives(spark, options.source), "archive-entries")
-    replace_table(intact_records(entries), f"{options.output}/records")
+    records = replace_table(intact_records(entries), f"{options.output}/records")
+    replace_table(archived_pages(records), f"{options.output}/pages")
     replace_table(quarantined_gaps(entries), f"{options.output}/gaps")
 
 

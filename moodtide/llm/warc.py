@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodtide.errors import InputError
 from moodtide.llm.arrays import map_texts
-from moodtide.llm.rows import text_or_empty
+from moodtide.llm.rows import text_or_empty, with_suspects
 from moodtide.llm.warc_salvage import salvage
 from moodtide.sources import filesystem
 from moodtide.sources.listing import open_file
@@ -102,6 +102,30 @@ def quarantined_gaps(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("damage").isNotNull()).select("path", "offset", "length", "damage")
 
 
+def archived_pages(records: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of each response and revisit in a stored table of ``intact_records``.
+
+    A revisit gets the payload of its response, or null if that was lost. Bytes that are not UTF-8 become U+FFFD, and a
+    record of another writer is numbered by a hash of its record id. Responses that nothing revisits are not joined.
+    """
+
+    def of_type(record_type: str, response_id: str) -> DataFrame:
+        key = F.struct("payload_digest", F.col(response_id).alias("response"))
+        return records.where(F.col("record_type") == record_type).withColumn("row", key)
+
+    responses, revisits = of_type("response", "page_id"), of_type("revisit", "refers_to").drop("payload")
+    wanted = revisits.select("row").distinct()
+    revisited = with_suspects(responses, wanted).where("suspect").join(wanted, "row", "left_semi")
+    payloads = materialize(revisited.select("row", "payload").dropDuplicates(["row"]), "revisited-payloads")
+
+    is_ours = F.col("record_id").startswith(f"<{_RECORD_NAMESPACE}:")
+    return responses.unionByName(revisits.join(payloads, "row", "left")).select(
+        F.when(is_ours, F.col("page_id")).otherwise(F.xxhash64("record_id")).alias("page_id"),
+        "url",
+        F.make_valid_utf8(F.col("payload").cast("string")).alias("html"),
+    )
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Adds the ``original`` page of each repeated payload. Equality goes by SHA-256, as SHA-1 can be forged."""
     payloads = pages.select(F.col("page_id").cast("bigint"), "url", text_or_empty("html").alias("payload"))

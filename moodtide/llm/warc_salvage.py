@@ -21,6 +21,7 @@ _BLOCK_DIGEST = re.compile(rb"(?im)^WARC-Block-Digest:[ \t]*(sha1|sha256):(\w+)"
 
 _LONGEST_MARKER = 16
 _LONGEST_HEADER = 1024**2
+_LONG_BLOCK = 4 * 1024**2
 _READ_BYTES = 8 * 1024
 
 
@@ -84,10 +85,13 @@ def _read_record(archive: BinaryIO, start: int, max_record_bytes: int) -> list[E
         raise _Damage("no content length")
     if (length := int(declared[1])) > max_record_bytes:
         raise _Damage("record is too large")
-    archive.seek(start + len(header))
+    block_start = start + len(header)
+    if length > _LONG_BLOCK:  # If that is wrong, it costs a seek instead of reading all that it claims.
+        archive.seek(min(block_start + length, archive.seek(0, io.SEEK_END)))
+        _read_record_end(archive)
+    archive.seek(block_start)
     block = archive.read(length)
-    if archive.read(len(_BLANK_LINE)) != _BLANK_LINE:
-        raise _Damage("record does not end at its content length")
+    _read_record_end(archive)
     if promised := _BLOCK_DIGEST.search(header):
         digest = hashlib.new(promised[1].decode().lower(), block).digest()
         if promised[2].upper() not in (base64.b32encode(digest).rstrip(b"="), base64.b16encode(digest)):
@@ -95,6 +99,11 @@ def _read_record(archive: BinaryIO, start: int, max_record_bytes: int) -> list[E
     return [Entry(start, archive.tell() - start, None, header.decode(errors="replace"), block)]
 
 
+def _read_record_end(archive: BinaryIO) -> None:
+    if archive.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _Damage("record does not end at its content length")
+
+
 def _read_header(archive: BinaryIO, start: int) -> bytes:
     """From the version line through the blank line. A second version line in there means that the first was cut off."""
     archive.seek(start)

@@ -57,6 +57,9 @@ def test_a_cut_off_archive_loses_only_its_last_record(spark, tmp_path):
     archive.write_bytes(archive.read_bytes()[:-100])
     assert run("salvage", tmp_path / "archives", tmp_path / "saved") == 0
     assert [spark.read.parquet(f"{tmp_path}/saved/{name}").count() for name in ("records", "gaps")] == [4, 1]
+    assert run("extract", tmp_path / "saved/pages", tmp_path / "documents") == 0
+    extracted = spark.read.parquet(f"{tmp_path}/documents").collect()
+    assert [doc.text == prose(doc.doc_id, 50) for doc in extracted] == [True] * 4
 
 
 def test_the_licence_report(spark, tmp_path):

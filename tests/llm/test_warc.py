@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from moodtide.errors import InputError
 from moodtide.llm import queries
-from moodtide.llm.warc import intact_records, quarantined_gaps, read_archives, write_archives
+from moodtide.llm.warc import archived_pages, intact_records, quarantined_gaps, read_archives, write_archives
 from moodtide.llm.warc_salvage import salvage
 from tests.llm.corpora import assert_rows, pages, prose, stored_rows
 
@@ -68,6 +68,27 @@ def test_small_payloads_are_not_revisited(spark, tmp_path):
     assert_rows(records, [(1, None), (2, None), (3, None), (4, 3)])
 
 
+def test_pages_come_back_whole_unless_their_response_is_lost(spark, tmp_path):
+    rows = [(n, f"u{n}", "é same") for n in (1, 2, 3, None)] + [(4, "u", "twice"), (4, "u", "twice"), (5, "u", "twice")]
+    write_archives(pages(spark, [*rows, (6, "u", "lost"), (7, "u", "lost")]), str(tmp_path))
+    records = intact_records(read_archives(spark, str(tmp_path))).where("page_id IS DISTINCT FROM 6")
+    assert_rows(archived_pages(records), [*rows, (7, "u", None)])
+    assert_rows(archived_pages(records.where("false")), [])
+
+
+def test_pages_of_another_writer_are_matched_by_digest(spark, tmp_path):
+    def record(kind, name, payload):
+        fields = f"{kind}\r\nWARC-Record-ID: <urn:{name}>\r\nWARC-Target-URI: {name}"
+        fields += f"\r\nWARC-Payload-Digest: sha1:{digest(latin)}"
+        return plain_record(b"HTTP/1.1 200 OK\r\n\r\n" + payload).replace(b"resource", fields.encode())
+
+    latin = "café au lait".encode("latin-1")
+    (tmp_path / "a.warc").write_bytes(record("response", "a", latin) + record("revisit", "b", b"") + plain_record(b"c"))
+    found = archived_pages(intact_records(read_archives(spark, str(tmp_path)))).collect()
+    assert {page.url: page.html for page in found} == dict.fromkeys("ab", "caf\ufffd au lait")
+    assert len({page.page_id for page in found} - {None}) == 2
+
+
 def test_a_store_that_only_spark_can_reach(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
     write_archives(pages(spark, [(1, "u", "one"), (2, "u", "two")]), "viewfs://archives/crawl/today")
@@ -121,3 +142,18 @@ def test_all_other_records_are_recovered(compressed, victim, share, harm):
 def test_each_check_names_its_damage(first, damage):
     entries = salvage(io.BytesIO(first + gzip.compress(plain_record(b"one") + plain_record(b"two"))), 1000)
     assert [entry.damage or entry.block for entry in entries] == [damage, b"one", b"two"]
+
+
+def test_wrong_lengths_are_not_read_to_their_end():
+    class Metered(io.BytesIO):
+        bytes_read = 0
+
+        def read(self, size):
+            data = super().read(size)
+            self.bytes_read += len(data)
+            return data
+
+    overlong = plain_record(bytes(50_000)).replace(b"Length: 50000", b"Length: 9000000")
+    archive = Metered(overlong * 200 + plain_record(b"last"))
+    assert [entry.block for entry in salvage(archive, 10**7)] == [None, b"last"]
+    assert archive.bytes_read < 2 * len(archive.getvalue())
