@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, with DataFrame functions only.
 
-The hashes of all benchmark windows form a set that is broadcast. Every window of the corpus is looked up in it where
-it lies, and only the hits are shuffled, to be compared word for word with the benchmark.
+The hashes of all benchmark windows form a set that is broadcast. The corpus is scanned where it lies: the words at a
+position tell which window lengths can start there, and those windows are looked up in the set. Only the hits are
+shuffled, to be compared word for word with the benchmark.
 """
 
 import math
@@ -20,6 +21,10 @@ WINDOW_WORDS = 10
 # A larger hash set is broadcast in parts of this size, and the corpus is scanned once for each.
 MAX_BROADCAST_HASHES = 20_000_000
 
+# Window lengths are filed under a hash of the first few words. The slots, a power of two, bound that broadcast.
+OPENING_WORDS = 3
+OPENING_SLOTS = 2**19
+
 
 def find_contamination(
     docs: DataFrame,
@@ -82,7 +87,7 @@ def _leaks(
     with temporary_tables(docs.sparkSession) as store:
         index = store(_item_windows(benchmark, window_words).withColumn("hash", hashed), "benchmark-windows")
         count, lengths = index.agg(F.count("*"), F.collect_set(F.size("window"))).first()
-        windows = _corpus_windows(docs, lengths or [window_words]).withColumn("hash", hashed)
+        windows = _corpus_windows(docs, index, lengths or [window_words]).withColumn("hash", hashed)
 
         parts, hits = max(math.ceil(count / max_broadcast_hashes), 1), []
         for part in range(parts):
@@ -100,9 +105,16 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return whole.groupBy("window").agg(F.collect_set("row").alias("item_ids"))
 
 
-def _corpus_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """The ``window`` of each of the ``lengths`` that starts at each ``position`` of each ``row``."""
-    starts = word_positions(keyed_texts(docs), 0, max(lengths) - 1).withColumn("length", F.explode(F.lit(lengths)))
+def _corpus_windows(docs: DataFrame, index: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each ``window`` at each ``position`` of each ``row`` that opens like one of the same length in the ``index``."""
+
+    def opening(words: str, first: Column) -> Column:
+        leading = [F.get(words, first + step) for step in range(min(OPENING_WORDS, *lengths))]
+        return F.xxhash64(*leading).bitwiseAND(OPENING_SLOTS - 1).alias("opening")
+
+    openings = index.groupBy(opening("window", F.lit(0))).agg(F.collect_set(F.size("window")).alias("lengths"))
+    positions = word_positions(keyed_texts(docs), 0, max(lengths) - 1).select("*", opening("around", F.col("index")))
+    starts = positions.join(F.broadcast(openings), "opening").withColumn("length", F.explode("lengths"))
     fitting = starts.where(F.col("index") + F.col("length") <= F.size("around"))
     return fitting.select("row", "position", _window(F.col("length")).alias("window"))
 

@@ -75,3 +75,11 @@ def test_cutting_removes_only_hit_words(spark):
 def test_empty_tables(spark):
     assert_rows(find_contamination(documents(spark, []), benchmark(spark, ITEMS)), [])
     assert_rows(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), [(1, 2, 0, [], [], False)])
+
+
+@pytest.mark.parametrize("shortest", [1, 2, 4])
+def test_items_of_every_length_with_the_same_opening(spark, shortest):
+    beginnings = [(count, " ".join(f"w{place}" for place in range(count))) for count in range(12)]
+    found = find_contamination(documents(spark, beginnings), benchmark(spark, beginnings[shortest:11]))
+    expected = [(n, sorted(str(item) for item in range(shortest, min(n, 10) + 1))) for n, _ in beginnings]
+    assert_rows(found.select("doc_id", "item_ids"), expected)
