@@ -93,7 +93,7 @@ def _drop_copies(docs: DataFrame, options: argparse.Namespace) -> DataFrame:
 
 def _drop_near_copies(docs: DataFrame, options: argparse.Namespace) -> DataFrame:
     """Keep one document of each class of near copies."""
-    return drop_near_duplicates(docs, Similarity(shingle_words=options.shingle_words))
+    return drop_near_duplicates(docs, Similarity.at(options.threshold, options.shingle_words))
 
 
 def _cut_repeats(docs: DataFrame, options: argparse.Namespace) -> DataFrame:
@@ -142,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     step("licenses", _licenses)
     step("drop-copies", _drop_copies)
     near = step("drop-near-copies", _drop_near_copies)
+    near.add_argument("--threshold", type=float, default=Similarity.threshold, help="the similarity that links texts")
     near.add_argument("--shingle-words", type=_positive, default=Similarity.shingle_words)
     step("cut-repeats", _cut_repeats).add_argument("--match-bytes", type=_positive, default=MATCH_BYTES)
     decontaminate = step("decontaminate", _decontaminate)

@@ -8,12 +8,14 @@ import hashlib
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.errors import InputError
 from moodtide.llm.arrays import map_texts, mix, offsets_of
 from moodtide.llm.bag_minhash import bag_signatures, shingle_bags
 from moodtide.llm.linking import Linker
@@ -21,6 +23,8 @@ from moodtide.llm.rows import elect_survivors, keep_survivors, keyed_texts, with
 from moodtide.llm.words import WORD
 from moodtide.workspace import materialize, release_shuffles, temporary_tables
 
+MAX_MISS_RATE = 1e-4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -35,6 +39,16 @@ class Similarity:
     bands: int = 32
     band_slots: int = 6
 
+    @classmethod
+    def at(cls, threshold: float, shingle_words: int = shingle_words) -> Self:
+        """The most selective bands of the usual signature that miss at most ``MAX_MISS_RATE`` at this threshold."""
+        slots = cls.bands * cls.band_slots
+        for band_slots in range(slots, 0, -1):
+            bands = slots // band_slots
+            if 0 < threshold <= 1 and (1 - threshold**band_slots) ** bands <= MAX_MISS_RATE:
+                return cls(threshold, shingle_words, bands, band_slots)
+        raise InputError(f"Near copies cannot be sought at a similarity of {threshold}; choose one from 0.05 to 1.")
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each document: ``doc_id``, ``class_id``, ``class_size`` and ``kept``.

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from moodtide.errors import InputError
 from moodtide.llm import queries
 from moodtide.llm.bag_minhash import Bags, bag_signatures, shingle_bags
-from moodtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from moodtide.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import assert_kept, assert_rows, documents, prose, split_words, stored_rows
 
 LONG = prose("long", 150_000)
@@ -97,6 +98,24 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     assert_rows(near_duplicate_classes(documents(spark, docs)), brute_force_classes(docs))
 
 
+def test_a_lower_threshold_brings_bands_that_find_its_pairs(spark):
+    def sharing(words, seed):
+        """Two texts of 60 shingles that start with the same words. With 44 of them, they are exactly half alike."""
+        return [f"{prose(seed, words)} {side} {prose(f'{side} {seed}', 63 - words)}" for side in ("one", "other")]
+
+    texts = [text for seed in range(40) for text in sharing(44 if seed < 30 else 43, seed)]
+    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), Similarity.at(0.5))
+    assert_rows(classes.select("doc_id", "class_id"), [(n, n - n % 2 if n < 60 else n) for n in range(80)])
+
+
+def test_the_range_of_thresholds():
+    assert Similarity.at(0.8) == Similarity()
+    assert [Similarity.at(threshold).bands for threshold in (0.05, 1)] == [192, 1]
+    for threshold in (-1, 0, 0.04, 1.1):
+        with pytest.raises(InputError):
+            Similarity.at(threshold)
+
+
 def test_classes_of_odd_rows(spark):
     assert_rows(near_duplicate_classes(documents(spark, DOCS)), [(case[0], *case[2:]) for case in CASES])
 
