@@ -6,6 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from moodtide.errors import InputError
 from moodtide.plans import streams_sql
 from moodtide.sources import schemas
 from moodtide.sources.exports import open_exports
@@ -136,3 +137,31 @@ def test_every_export_file_is_ingested_once_however_old(spark, tmp_path, options
     assert ingested_ids() == [0, 1, 2, 3, 4, 4]
     assert ingested_ids() == [0, 1, 2, 3, 4, 4]
     assert len(list(folder.glob("checkpoint/commits/[0-9]*"))) == batches + 1
+
+
+def test_lanes_commit_small_batches_and_repeat_none_after_a_crash(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+
+    def ingest(lanes):
+        return IngestExports(spark, str(folder)).ingest(open_exports(spark, str(inbox)), 2, lanes).select("tweet_id")
+
+    write_files(inbox, {"other.gz": export_file(record(99))})
+    assert ingest(lanes=2).isEmpty()
+
+    # The cut-off file is made up for the test.
+    files = {f"{number}.gzip": export_file(record(number)) for number in range(17)}
+    write_files(inbox, files | {"cut.gzip": export_file(record(98))[:-4]})
+    assert_same_rows(ingest(lanes=2), zip(range(17)))
+    assert max(pq.read_metadata(file).num_rows for file in folder.glob("lanes/*/*.parquet")) == 2
+    commits = [list(lane.glob("commits/[0-9]*")) for lane in folder.glob("checkpoint/lane=*")]
+    assert len(commits) == 2 and sum(map(len, commits)) == len(list(folder.glob("lanes/*/*.parquet")))
+
+    # As after a stop between a batch's rows and the record that it is done.
+    last = max(commits[0], key=lambda commit: int(commit.name))
+    for file in (last, last.with_name(f".{last.name}.crc")):
+        file.unlink()
+    write_files(inbox, {"retry/4.gzip": files["4.gzip"]})
+    for lanes in (1, 3):
+        assert_same_rows(ingest(lanes), zip([*range(17), 4]))
+    with pytest.raises(InputError, match="lanes"):
+        IngestExports(spark, str(folder)).catch_up(spark.range(0))
