@@ -3,9 +3,12 @@
 1. Every member is verified against one pivot. That settles a bucket of plain near copies, however large.
 2. Buckets that still hold several classes, as when unrelated texts share a passage, are regrouped by their members'
    rarest shingles. The positional bound of Xiao, Wang, Lin and Yu (WWW 2008) loses no similar pair in doing so. Each
-   member is verified against the most central one of its largest new group.
-3. Only pairs that pass the bound and are still in different classes are verified one by one. They are formed in tiles,
-   so that a large group is spread over the cluster.
+   member is verified against the farthest-reaching and the smallest one of its largest new group.
+3. Members of a group that agree in all commoner shingles, their tail, are represented by the smallest of them. If two
+   members are similar, so is each to the other's representative, and so are the two representatives. Hence a member
+   need only meet representatives, and texts that share a long passage are not paired with each other.
+4. Of those pairs, the ones that pass the bound and are still in different classes are verified one by one. They are
+   formed in tiles, so that a group with many different tails is spread over the cluster.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.columns import with_column_once
-from moodtide.operators.graphs import connected_components
+from moodtide.operators.graphs import connected_components, unordered_ends
 from moodtide.operators.joins import tiled_join
 from moodtide.workspace import Store, release_shuffles
 
@@ -41,8 +44,9 @@ class Linker:
 
         regrouped = self._by_rare_units(unsettled)
         release_shuffles(members.sparkSession)
-        central = F.max_by("pivot", F.struct("count", "pivot"))
-        links = links.union(self._verified(regrouped.where("node != pivot").groupBy("node").agg(central)))
+        central = regrouped.groupBy("node").agg(F.max_by("pivots", F.struct("count", "key")).alias("pivots"))
+        proposed = central.select("node", F.explode(F.array_except("pivots", F.array("node"))))
+        links = links.union(self._verified(proposed))
         classes = connected_components(links)
 
         last_links = self._verified(self._open_pairs(self._in_mixed_groups(regrouped, classes)))
@@ -66,38 +70,54 @@ class Linker:
         """Groups by shared unit, such that any two similar ``nodes`` meet in the group of their rarest common unit.
 
         From that unit on, a bag has only so many commoner units left to overlap with. This limits the size of a
-        partner to the member's ``reach``, and a member leaves a group in which no size fits.
+        partner to the member's ``reach``, and a member leaves a group in which no size fits. A group is left out if
+        its members all share the next ``rarer`` unit too, since they have met there.
         """
         bags = self.store(self.bags.join(nodes, "node", "left_semi"), "unsettled-bags")
         uses = bags.select("node", F.size("units").alias("size"), "units")
         uses = uses.select("node", "size", F.explode("units").alias("key"))
         shared = self.store(uses.groupBy("key").count().where(F.col("count") > 1), "shared-units")
 
-        remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "key")) + _TOLERANCE
-        ranked = uses.join(shared, "key").withColumn("remaining", remaining)
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "key")
+        ranked = uses.join(shared, "key").select(
+            *uses.columns,
+            (F.row_number().over(commonest_first) + _TOLERANCE).alias("remaining"),
+            F.bit_xor(F.xxhash64("key")).over(commonest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("tail"),
+            F.coalesce(F.lead("key").over(commonest_first), "node").alias("rarer"),
+        )
         reach = F.col("remaining") * (1 + 1 / self.threshold) - F.col("size")
         rare = ranked.where(F.col("remaining") >= self.threshold * F.col("size"))
-        rare = self.store(rare.select("key", "node", "size", reach.alias("reach")), "rare-units")
+        rare = self.store(rare.withColumn("reach", reach).drop("remaining"), "rare-units")
 
         groups = rare.groupBy("key").agg(
-            F.max(F.struct("reach", "node")).alias("centre"), F.min("size").alias("least"), F.count("*").alias("count")
+            F.max(F.struct("reach", "node")).alias("centre"),
+            F.min(F.struct("size", "node")).alias("least"),
+            F.count("*").alias("count"),
+            (F.min("rarer") < F.max("rarer")).alias("is_new"),
         )
-        groups = groups.where((F.col("count") > 1) & (F.col("least") <= F.col("centre.reach")))
-        fits = (F.col("size") <= F.col("centre.reach")) & (F.col("least") <= F.col("reach"))
+        groups = groups.where(F.col("is_new") & (F.col("least.size") <= F.col("centre.reach")))
+        fits = (F.col("size") <= F.col("centre.reach")) & (F.col("least.size") <= F.col("reach"))
         members = rare.join(self.store(groups, "unit-groups"), "key").where(fits)
-        return self.store(members.select(*rare.columns, "count", F.col("centre.node").alias("pivot")), "regrouped")
+        pivots = F.array("centre.node", "least.node").alias("pivots")
+        return self.store(members.select(*rare.columns, "count", pivots), "regrouped")
 
     def _open_pairs(self, members: DataFrame) -> DataFrame:
-        """Pairs of different classes that the bound allows. A group's commonest class is never paired with itself."""
-        members = self.store(members, "mixed-members")
-        ours = members.where(F.col("component") != F.col("commonest"))
-        theirs = members.select("key", F.struct("node", "component", "size", "reach").alias("other"))
-        pairs = tiled_join(ours, theirs, ["key"], self.store).where(
-            ((F.col("component") < F.col("other.component")) | (F.col("other.component") == F.col("commonest")))
+        """Members with the representatives of other classes that the bound allows.
+
+        A group's commonest class meets only representatives from outside, so it is never paired with itself.
+        """
+        members = members.withColumn("inside", F.col("component") == F.col("commonest"))
+        members = self.store(members.drop("count", "pivots", "commonest"), "mixed-members")
+        smallest = F.min(F.struct("size", "node", "component", "reach", "rarer", "inside")).alias("other")
+        met_by = F.when(F.col("other.inside"), F.lit([False])).otherwise(F.lit([False, True]))
+        theirs = members.groupBy("key", "tail").agg(smallest).select("key", "other", F.explode(met_by).alias("inside"))
+        pairs = tiled_join(members, self.store(theirs, "representatives"), ["key", "inside"], self.store).where(
+            (F.col("component") != F.col("other.component"))
+            & (F.col("rarer") != F.col("other.rarer"))
             & (F.col("size") <= F.col("other.reach"))
             & (F.col("other.size") <= F.col("reach"))
         )
-        return pairs.select(F.col("node").alias("a"), F.col("other.node").alias("b")).distinct()
+        return pairs.select(*unordered_ends("node", "other.node")).distinct()
 
 
 def _stars(classes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from moodtide.errors import InputError
-from moodtide.llm import queries
+from moodtide.llm import linking, queries
 from moodtide.llm.bag_minhash import Bags, bag_signatures, shingle_bags
 from moodtide.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import assert_kept, assert_rows, documents, prose, split_words, stored_rows
@@ -126,3 +126,21 @@ def test_dropping_keeps_one_row_of_each_class(spark):
 
 def test_an_empty_table(spark):
     assert_rows(near_duplicate_classes(documents(spark, [])), [])
+
+
+def test_texts_that_share_a_long_passage_are_not_paired_up(spark, monkeypatch):
+    checked, verified = [], linking.Linker._verified
+
+    def counting_verified(linker, pairs):
+        checked.append(pairs.count())
+        return verified(linker, pairs)
+
+    monkeypatch.setattr(linking.Linker, "_verified", counting_verified)
+    # The footer is commoner than the passage, so texts with both reach farthest without being like the others.
+    passage, footer = prose("passage", 300), prose("footer", 45)
+    texts = [f"{prose(seed, 5 + seed % 110)} {passage}" for seed in range(400)]
+    texts += [f"{prose(seed, 25 + seed % 70)} {passage} {footer}" for seed in range(400, 460)]
+    texts += [f"{prose(seed, 6)} {footer}" for seed in range(500, 1000)]
+    docs = list(enumerate(texts))
+    assert_rows(near_duplicate_classes(documents(spark, docs)), brute_force_classes(docs))
+    assert sum(checked) < 4 * len(docs)
