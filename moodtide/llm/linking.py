@@ -24,6 +24,9 @@ from moodtide.workspace import Store, release_shuffles
 # Widens the bounds, so that rounding cannot lose a pair right at the threshold.
 _TOLERANCE = 1e-6
 
+# Joining up so many leftover links takes a task less time than the shuffles of one more pass take to start.
+LAST_LINKS = 100_000
+
 
 @dataclass(frozen=True)
 class Linker:
@@ -40,17 +43,17 @@ class Linker:
         unsettled = self._in_mixed_groups(members.select("key", "node"), links.toDF("node", "component"))
         unsettled = self.store(unsettled.select("node").distinct(), "unsettled")
         if unsettled.isEmpty():
-            return connected_components(links)
+            return connected_components(links, LAST_LINKS)
 
         regrouped = self._by_rare_units(unsettled)
         release_shuffles(members.sparkSession)
         central = regrouped.groupBy("node").agg(F.max_by("pivots", F.struct("count", "key")).alias("pivots"))
         proposed = central.select("node", F.explode(F.array_except("pivots", F.array("node"))))
         links = links.union(self._verified(proposed))
-        classes = connected_components(links)
+        classes = connected_components(links, LAST_LINKS)
 
         last_links = self._verified(self._open_pairs(self._in_mixed_groups(regrouped, classes)))
-        return classes if last_links.isEmpty() else connected_components(_stars(classes).union(last_links))
+        return classes if last_links.isEmpty() else connected_components(_stars(classes).union(last_links), LAST_LINKS)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs of nodes, as ``a`` and ``b``, whose exact weighted similarity reaches the threshold."""

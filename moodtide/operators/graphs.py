@@ -4,9 +4,10 @@ Every pass ends in a table in the shared folder, so lineage stays short and a lo
 No node's neighbours are ever gathered in one row, and no join leaves a node with very many edges to one task.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -42,19 +43,24 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return nodes.join(surplus, "number", "left").select("node", score.alias("score"), "in_links")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = 0) -> DataFrame:
     """``node`` and its ``component``, named by some member, for stored edges between different ``a`` and ``b``.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node joins the neighbour, or itself, that
     comes first in a fresh random order, and the groups become the nodes of the next pass. The graph shrinks by a
     constant factor on average, so even a long chain takes a logarithmic number of passes. In every other pass a node
     may not choose itself, which folds a star at once instead of halving it.
+
+    Most passes are spent on the last few edges. Once the passes have left at most ``last_edges``, a task joins those
+    up directly.
     """
     with temporary_tables(edges.sparkSession) as store:
         mappings = []
-        while not mappings or not edges.isEmpty():
+        while not mappings or edges.count() > last_edges:
             mapping, edges = _contract(edges, len(mappings), store)
             mappings.append(mapping)
+        if not edges.isEmpty():
+            mappings.append(store(edges.repartition(1).mapInArrow(_join_up, mapping.schema), "last-components"))
 
         components = mappings.pop()
         for mapping in reversed(mappings):
@@ -138,3 +144,15 @@ def _contract(edges: DataFrame, seed: int, store: Store) -> tuple[DataFrame, Dat
         edges = edges.join(mapping.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
     crossing = edges.where(F.col("a") != F.col("b")).select(*unordered_ends("a", "b"))
     return mapping, store(crossing.distinct(), "contracted-edges")
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node`` and ``component`` for a few edges, but at least one, by moving the smaller group into the larger."""
+    edges, groups = pa.Table.from_batches(batches), {}
+    for ends in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
+        smaller, larger = sorted((groups.setdefault(end, [end]) for end in ends), key=len)
+        if smaller is not larger:
+            larger.extend(smaller)
+            groups.update(dict.fromkeys(smaller, larger))
+    columns = list(groups), [group[0] for group in groups.values()]
+    yield pa.record_batch([pa.array(column, edges["a"].type) for column in columns], ["node", "component"])

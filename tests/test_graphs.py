@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 
+from moodtide.operators import graphs
 from moodtide.operators.graphs import connected_components, find_roots, page_rank
 from tests.compare import assert_same_rows
 
@@ -45,3 +46,14 @@ def test_roots_of_a_deep_chain_a_star_and_cycles(spark, eager_hot_keys):
         + [(leaf, 1000, 1) for leaf, _ in star]
         + [(node, None, None) for node, _ in cycles],
     )
+
+
+def test_the_last_edges_need_no_further_passes(spark, monkeypatch):
+    sizes, contract = [], graphs._contract
+    monkeypatch.setattr(graphs, "_contract", lambda edges, *rest: sizes.append(edges.count()) or contract(edges, *rest))
+    edges = [(node, node + 1) for node in range(300) if node != 99] + [(-1, -2)]
+    members = defaultdict(set)
+    for node, component in connected_components(edge_table(spark, edges, "a", "b"), last_edges=100).collect():
+        members[component].add(node)
+    assert sorted(members.values(), key=len) == [{-1, -2}, set(range(100)), set(range(100, 301))]
+    assert len(sizes) > 1 and min(sizes) > 100
