@@ -1,5 +1,6 @@
 """The ways to learn a sentiment classifier. Each lists the stages from ``words`` to ``features``, then an estimator."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,9 @@ FOREST_SETTINGS = {"numTrees": 16, "maxDepth": 20, "maxBins": 4, "featureSubsetS
 # Equal training rows are merged into at most this many weighted ones, so that bagging can still draw a part of them.
 _BUNDLES = 16
 
+# Trees keep four bytes for each feature of each row, zeros too. This many cells make 128 MB in a task.
+TREE_CELLS_PER_TASK = 32_000_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -110,6 +114,8 @@ def fit_each(
     described = PipelineModel(feature_stages).transform(rows.withColumn("words", tokens("text_clean")))
     labelled = with_label(described, classes)
     vectors = _merge_equal_rows(labelled) if estimator.isSet("weightCol") else labelled.select("features", "label")
+    if isinstance(estimator, RandomForestClassifier):
+        vectors = _spread_for_trees(vectors, len(training.vocabulary.terms))
     # Estimators go over their input several times before they start to iterate.
     with cached(vectors):
         return [Classifier(PipelineModel([*feature_stages, stages[-1].fit(vectors), naming])) for stages in pipelines]
@@ -118,3 +124,10 @@ def fit_each(
 def _merge_equal_rows(labelled: DataFrame) -> DataFrame:
     bundle = F.pmod(F.xxhash64("tweet_id"), F.lit(_BUNDLES)).alias("bundle")
     return materialize(labelled.groupBy("features", "label", bundle).agg(F.count("*").alias("rows")), "merged-rows")
+
+
+def _spread_for_trees(stored: DataFrame, features: int) -> DataFrame:
+    """Split sparse rows by the size that they have in a tree, which is hundreds of times that of their files."""
+    tasks = math.ceil(stored.count() * features / TREE_CELLS_PER_TASK)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(math.ceil(tasks / cores) * cores) if tasks > 1 else stored

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, Tokenizer
 from pyspark.sql import functions as F
@@ -279,3 +280,19 @@ def test_topics_separate_two_vocabularies(spark, tmp_path, empty_dir):
     assert_same_rows(described.distinct(), [*enumerate(themes), (None, None)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/daily").select("tweets"), [(200,), (200,), (2,)])
     assert models.discover_topics(spark, empty_dir).isEmpty()
+
+
+def test_no_task_of_a_forest_holds_more_than_its_share_of_cells(spark, monkeypatch):
+    task_rows, fit = [], RandomForestClassifier.fit
+
+    def watched_fit(forest, rows):
+        task_rows.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    monkeypatch.setattr(methods, "TREE_CELLS_PER_TASK", 52 * 50, raising=False)
+    texts = [f"{'war' if number % 2 else 'hope'} a{number % 23} b{number % 27}" for number in range(2000)]
+    examples = keyword_examples(frame(spark, "tweets", map(tweet, range(2000), texts))).coalesce(1)
+    learned = learn(examples, TrainingSettings(methods.forest))
+    assert len(learned.classifier.terms) == 52 and max(task_rows) <= 55
+    assert learned.scored().where("predicted = sentiment").count() == 2000
