@@ -8,14 +8,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.sampling import SEED
+from moodtide.functions.sampling import SEED, fold_number
 from moodtide.functions.text import tokens
 from moodtide.functions.times import written_date
+from moodtide.models.lda import TopicModel, as_bag
 from moodtide.operators.cleaning import labelled_tweets
 from moodtide.operators.features import Vocabulary, term_counter
 from moodtide.operators.latest import latest_rows
 from moodtide.sources.tables import replace_table
-from moodtide.workspace import temporary_tables
+from moodtide.workspace import Store, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,11 @@ TOPIC_VOCABULARY = 20_000
 # Online learning draws a tenth of the tweets for each step, so it goes over the collection about three times.
 LDA_SETTINGS = {"maxIter": 30, "subsamplingRate": 0.1, "learningOffset": 4.0, "seed": SEED}
 
+# Up to so many tweets, Spark ML's inference of one tweet at a time takes only seconds.
+LARGE_COLLECTION = 100_000
+
+_KEPT = ("tweet_id", "date", "sentiment")
+
 
 def find_topics(
     tweets: DataFrame, output: str, topics: int = TOPICS, vocabulary_size: int = TOPIC_VOCABULARY
@@ -37,18 +43,17 @@ def find_topics(
     """
     clean = labelled_tweets(latest_rows(tweets, "lang", "text", written_date("created_at").alias("date")))
     with temporary_tables(tweets.sparkSession) as store:
-        texts = store(clean.select("tweet_id", "date", "sentiment", F.trim("text_clean").alias("text_clean")), "texts")
+        texts = store(clean.select(*_KEPT, F.trim("text_clean").alias("text_clean")), "texts")
         terms = Vocabulary.learn(texts, vocabulary_size).terms
         counted = term_counter(terms, "features").transform(texts.withColumn("words", tokens("text_clean")))
-        if texts.isEmpty():
-            described, mixed = [], texts.withColumn("shares", F.lit([0.0]))
+        rows = texts.count()
+        if rows:
+            learn = _learn_in_blocks if rows > LARGE_COLLECTION else _learn_one_by_one
+            weights, assigned = learn(counted, len(terms), topics, store)
+            described = list(enumerate(_telling_terms(weights, terms)))
         else:
-            model = LDA(k=topics, **LDA_SETTINGS).fit(store(counted.select("features"), "term-counts"))
-            described = list(enumerate(_telling_terms(model.topicsMatrix().toArray(), terms)))
-            mixed = model.transform(counted).withColumn("shares", vector_to_array("topicDistribution"))
-        largest = F.array_max("shares")
-        topic = F.when(largest > 0, F.array_position("shares", largest) - 1).cast("int").alias("topic")
-        assigned = replace_table(mixed.select("tweet_id", "date", "sentiment", topic), f"{output}/tweets")
+            described, assigned = [], texts.withColumn("topic", F.lit(None).cast("int"))
+        assigned = replace_table(assigned.select(*_KEPT, "topic"), f"{output}/tweets")
 
     described = tweets.sparkSession.createDataFrame(described, "topic int, terms array<string>")
     described = F.broadcast(replace_table(described, f"{output}/terms"))  # One row per topic.
@@ -57,6 +62,24 @@ def find_topics(
     return assigned.join(described, "topic", "left").select("tweet_id", "sentiment", "topic", "terms")
 
 
+def _learn_one_by_one(counted: DataFrame, terms: int, topics: int, store: Store) -> tuple[np.ndarray, DataFrame]:
+    """The weights of the terms in each topic, and the tweets with their ``topic``."""
+    model = LDA(k=topics, **LDA_SETTINGS).fit(store(counted.select("features"), "term-counts"))
+    mixed = model.transform(counted).withColumn("shares", vector_to_array("topicDistribution"))
+    largest = F.array_max("shares")
+    topic = F.when(largest > 0, F.array_position("shares", largest) - 1).cast("int")
+    return model.topicsMatrix().toArray(), mixed.withColumn("topic", topic)
+
+
+def _learn_in_blocks(counted: DataFrame, terms: int, topics: int, store: Store) -> tuple[np.ndarray, DataFrame]:
+    """Like ``_learn_one_by_one``. The tweets are stored in order of their part, so a step's scan skips the others."""
+    steps, offset, seed = (LDA_SETTINGS[name] for name in ("maxIter", "learningOffset", "seed"))
+    part = fold_number("tweet_id", round(1 / LDA_SETTINGS["subsamplingRate"])).alias("part")
+    bags = store(counted.select(*_KEPT, part, as_bag("features").alias("bag")).sortWithinPartitions("part"), "bags")
+    model = TopicModel.learn(bags, terms, topics, steps, offset, seed)
+    return model.weights, bags.withColumn("topic", model.best_topic(bags.sparkSession, "bag"))
+
+
 def _telling_terms(weights: np.ndarray, terms: list[str]) -> list[list[str]]:
     """For each topic, the terms that add most to its divergence from the whole collection."""
     in_topic, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
