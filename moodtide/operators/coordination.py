@@ -4,11 +4,14 @@ Time is cut into slots as long as the allowed gap, and an account's posts of a m
 Whether an account has company follows from counts. Whether it has a partner is decided exactly, in two passes:
 
 1. Each account meets only the busiest one of its slots. That settles a campaign of any size that posts in step.
-2. The others look for partners in their quieter messages. Partners share several messages, so an account's most
-   crowded ones need not be searched, only checked for the accounts that it has met elsewhere.
+2. For the others, each account takes the cheaper of two ways. One with few posts in large crowds lists the pairs of
+   its own posts, and meets only those who list the same pair. One with many posts searches the crowds of its quieter
+   messages. Partners share several messages, so its most crowded ones need only be checked for those it has met.
+
+So an account costs the lesser of its crowds and the square of its posts, and a growing crowd is not paired up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.times import utc_instant
@@ -21,6 +24,8 @@ CLOSE_HOURS = 3
 PARTNER_MESSAGES = 2
 
 _SLOT = ["number", "slot"]
+_SECOND_SLOT = ["second", "second_slot"]
+_AUDIENCE = [*_SLOT, "decided"]
 _POSTER = ["number", "user_id"]
 _PAIR = ["user_id", "other"]
 
@@ -48,7 +53,7 @@ def coordinated_messages(
         visits = store(visits.dropna().join(shared.drop("users"), "message").drop("message"), "shared-visits")
 
         close = store(_with_company(visits, gap, store), "close-accounts")
-        partnered = _with_partner(visits, close, gap, min_messages, store)
+        partnered = _with_partner(visits, close, gap, min_messages, store) if min_messages > 1 else close
         for name, accounts in {"close_users": close, "partnered_users": partnered}.items():
             shared = shared.join(accounts.groupBy("number").agg(F.count("*").alias(name)), "number", "left")
         counted = materialize(shared.drop("number").fillna(0), "coordination")
@@ -71,22 +76,58 @@ def _with_partner(visits: DataFrame, close: DataFrame, gap: int, min_messages: i
     busiest = store(_as_other(busiest.select(*_SLOT, "visit.*")), "busiest-accounts")
     in_step = _among_partners(_co_posts(_around(visits).join(busiest, _SLOT), gap), min_messages, store)
 
-    undecided = visits.join(in_step, _POSTER, "left_anti").select("user_id").distinct()
-    ours = store(visits.join(store(undecided, "undecided"), "user_id", "left_semi"), "undecided-visits")
-    meetings = _possible_partners(ours, visits, gap, min_messages, store)
+    undecided = visits.join(in_step, _POSTER, "left_anti").select("user_id", F.lit(False).alias("decided")).distinct()
+    visits = visits.drop("count").join(store(undecided, "undecided"), "user_id", "left").fillna(True, "decided")
+    meetings = _possible_partners(_with_crowds(store(visits, "marked-visits"), store), gap, min_messages, store)
     return in_step.union(_among_partners(meetings, min_messages, store)).distinct()
 
 
-def _possible_partners(ours: DataFrame, visits: DataFrame, gap: int, min_messages: int, store: Store) -> DataFrame:
-    """Co-posts of the accounts in ``ours``, among which are all that they have with a partner."""
-    crowds = store(visits.groupBy("number").agg(F.count("*").alias("crowd")), "crowds")
-    sized = ours.select(_POSTER).distinct().join(crowds, "number")
+def _with_crowds(visits: DataFrame, store: Store) -> DataFrame:
+    """The visits that have someone left to meet, with the ``crowd`` of such visits in and beside their slot."""
+    slots = _to_meet(visits).groupBy(_AUDIENCE).count()
+    crowds = store(_around(slots).groupBy(_AUDIENCE).agg(F.sum("count").alias("crowd")), "crowds")
+    return store(visits.join(crowds, _AUDIENCE), "open-visits")
+
+
+def _possible_partners(visits: DataFrame, gap: int, min_messages: int, store: Store) -> DataFrame:
+    """Co-posts among which are all those of partners, unless both of them are ``decided``."""
+    own_pairs = F.count("*") * (F.count("*") - 1) / 2
+    ways = visits.groupBy("user_id").agg((own_pairs < F.sum("crowd") - F.max("crowd")).alias("lists"))
+    visits = store(visits.join(store(ways, "ways"), "user_id"), "routed-visits")
+    listed = _by_own_pairs(visits.where("lists"), gap, min_messages, store)
+    return listed.union(_by_search(visits.where(~F.col("lists")), visits, gap, min_messages, store))
+
+
+def _by_own_pairs(visits: DataFrame, gap: int, min_messages: int, store: Store) -> DataFrame:
+    """Co-posts of those accounts among ``visits`` that co-post at least two messages with each other.
+
+    If two messages make partners, all who list the same two slots are partners, and meeting one of them shows it.
+    """
+    seconds = visits.select("user_id", *_SLOT, F.struct("first", "last")).toDF("user_id", *_SECOND_SLOT, "then")
+    pairs = visits.join(seconds, "user_id").where(F.col("number") < F.col("second"))
+    pairs = store(pairs.drop("crowd", "lists"), "own-pairs")
+    both_slots = [*_SLOT, *_SECOND_SLOT]
+    hosts = pairs.groupBy(both_slots).agg(F.min("user_id").alias("host"), F.count("*").alias("count"))
+    hosts = store(hosts.where((F.col("count") > 1) & F.lit(min_messages == 2)).drop("count"), "hosts")
+    hosted = pairs.join(hosts, both_slots).where("user_id != host").select("number", "user_id", "host", "second")
+
+    ours = _around(pairs.where(~F.col("decided")).join(hosts, both_slots, "left_anti"))
+    met = tiled_join(ours, _as_other(pairs, "second", F.col("then").alias("other_then")), [*_SLOT, "second"], store)
+    apart = F.greatest(F.col("then.first") - F.col("other_then.last"), F.col("other_then.first") - F.col("then.last"))
+    twice = _co_posts(met.where(apart <= gap), gap, "second").union(hosted)
+    return twice.select(F.explode(F.array("number", "second")).alias("number"), *_PAIR)
+
+
+def _by_search(ours: DataFrame, visits: DataFrame, gap: int, min_messages: int, store: Store) -> DataFrame:
+    """The co-posts of the accounts in ``ours`` with everyone whom they meet outside their most crowded messages."""
+    sized = ours.groupBy(_POSTER).agg(F.sum("crowd").alias("crowd"))
     loudest = store(top_per_group(sized, "user_id", min_messages - 1, F.desc("crowd"), "number"), "loudest")
     quiet, loud = (_around(ours.join(loudest, _POSTER, how)) for how in ("left_anti", "left_semi"))
 
-    met = store(_co_posts(tiled_join(quiet, _as_other(visits), _SLOT, store), gap).distinct(), "quiet-co-posts")
-    asked = met.select(_PAIR).distinct().join(loud, "user_id")
-    return met.union(_co_posts(asked.join(_as_other(visits), [*_SLOT, "other"]), gap))
+    met = store(_co_posts(tiled_join(quiet, _to_meet(visits), _AUDIENCE, store), gap), "quiet-co-posts")
+    asked = met.select(_PAIR).distinct().join(loudest.select(_POSTER), "user_id")
+    answered = asked.join(_as_other(visits), ["number", "other"])
+    return met.union(_co_posts(answered.join(loud, [*_SLOT, "user_id"]), gap))
 
 
 def _among_partners(co_posts: DataFrame, min_messages: int, store: Store) -> DataFrame:
@@ -102,11 +143,18 @@ def _around(visits: DataFrame) -> DataFrame:
     return visits.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
 
 
-def _as_other(visits: DataFrame) -> DataFrame:
-    return visits.select(*_SLOT, "user_id", "first", "last").toDF(*_SLOT, "other", "other_first", "other_last")
+def _as_other(visits: DataFrame, *kept: Column | str) -> DataFrame:
+    names = {"user_id": "other", "first": "other_first", "last": "other_last"}
+    return visits.select(*_SLOT, *names, *kept).withColumnsRenamed(names)
+
+
+def _to_meet(visits: DataFrame) -> DataFrame:
+    """Each visit under whether those who have to meet it are ``decided``. Two decided accounts need not meet."""
+    audiences = F.when(F.col("decided"), F.lit([False])).otherwise(F.lit([False, True]))
+    return _as_other(visits, F.explode(audiences).alias("decided"))
 
 
-def _co_posts(met: DataFrame, gap: int) -> DataFrame:
+def _co_posts(met: DataFrame, gap: int, *kept: str) -> DataFrame:
     """``number``, ``user_id`` and ``other`` account of those joined visits that lie at most ``gap`` apart."""
     apart = F.greatest(F.col("first") - F.col("other_last"), F.col("other_first") - F.col("last"))
-    return met.where((apart <= gap) & (F.col("user_id") != F.col("other"))).select("number", *_PAIR)
+    return met.where((apart <= gap) & (F.col("user_id") != F.col("other"))).select("number", *_PAIR, *kept)

@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from moodtide import workspace
 from moodtide.operators.coordination import coordinated_messages
 from tests.builders import frame, tweet
 from tests.compare import assert_same_rows
@@ -57,3 +58,26 @@ def test_a_large_campaign_and_a_viral_message_are_told_apart(spark):
             ("a joke that everybody likes", 50_000, 50_000, 0, False),
         ],
     )
+
+
+def test_accounts_in_several_crowds_are_not_paired_up(spark, monkeypatch):
+    side, stored_rows, store = 40, [], workspace._store
+
+    def counting_store(rows, folder):
+        stored = store(rows, folder)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "_store", counting_store)
+    # Each account posts the messages of its row and its column in a grid. Only the first and the last share both.
+    places = [divmod(user % side**2, side) for user in range(side**2 + 1)]
+    posts = [(user, text) for user, (row, column) in enumerate(places) for text in (f"row {row}", f"column {column}")]
+    tweets = [
+        tweet(number, text, user_id=user, created_at="2022-03-01 10:00:00") for number, (user, text) in enumerate(posts)
+    ]
+    counts = [(side + 1, side + 1, 2), *[(side, side, 0)] * (side - 1)]
+    assert_same_rows(
+        coordinated_messages(frame(spark, "tweets", tweets)),
+        [(f"{kind} {number}", *counts[number], False) for kind in ("row", "column") for number in range(side)],
+    )
+    assert max(stored_rows) <= 2 * len(posts)
