@@ -8,10 +8,12 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.functions.columns import sum_or_zero, sums
 from moodtide.functions.lexicon import SENTIMENTS
 from moodtide.functions.sampling import fold_number, split_side
 from moodtide.models import methods
-from moodtide.models.classifier import MODEL_MARKER, Classifier
+from moodtide.models.classifier import MODEL_MARKER, Classifier, predict_each
+from moodtide.operators.features import Vocabulary, term_frequencies
 from moodtide.sources.tables import check_replaceable
 from moodtide.workspace import materialize, temporary_tables
 
@@ -39,12 +41,14 @@ def tune_and_test(
     fold = F.when(split_side("tweet_id") == "train", fold_number("tweet_id", folds)).otherwise(TEST_FOLD)
     with temporary_tables(examples.sparkSession) as store:
         examples = store(examples.withColumn("fold", fold), "examples")
-        trials = [store(_trial(examples, number, candidates)[1], "trial") for number in range(1, folds + 1)]
+        frequencies = store(term_frequencies(examples.where(F.col("fold") != TEST_FOLD), "fold"), "term-frequencies")
+        trial = partial(_trial, examples, frequencies)
+        trials = [store(trial(number, candidates)[1], "trial") for number in range(1, folds + 1)]
         trials = reduce(DataFrame.union, trials)
         scores = store(_macro_f1(trials).groupBy(*_SETTINGS).agg(F.avg("macro_f1").alias("cv_f1")), "scores")
         _, *winner = max(scores.select("cv_f1", *_SETTINGS).collect())
 
-        [classifier], test = _trial(examples, TEST_FOLD, [winner])
+        [classifier], test = trial(TEST_FOLD, [winner])
         classifier.save(model_folder)
         chosen = F.array(*_SETTINGS) == F.lit(winner)
         result = materialize(trials.union(test).join(scores, _SETTINGS).withColumn("chosen", chosen), "tuning")
@@ -53,27 +57,29 @@ def tune_and_test(
     return result
 
 
-def _trial(examples: DataFrame, fold: int, candidates: Sequence[Candidate]) -> tuple[list[Classifier], DataFrame]:
+def _trial(
+    examples: DataFrame, frequencies: DataFrame, fold: int, candidates: Sequence[Candidate]
+) -> tuple[list[Classifier], DataFrame]:
     """Each candidate as fitted to the training rows outside ``fold``, and the counts of its predictions for it."""
-    rows, held_out = examples.where(~F.col("fold").isin(TEST_FOLD, fold)), examples.where(F.col("fold") == fold)
+    is_learned = ~F.col("fold").isin(TEST_FOLD, fold)
+    rows, held_out = examples.where(is_learned), examples.where(F.col("fold") == fold)
     class_rows = dict.fromkeys(SENTIMENTS, 0) | dict(rows.groupBy("sentiment").count().collect())
+    frequencies = frequencies.where(is_learned).groupBy("term").agg(*sums("occurrences", "rows_with_term"))
     variants = [partial(methods.word_counts, regParam=penalty, elasticNetParam=mix) for penalty, mix in candidates]
-    classifiers = methods.fit_each(rows, class_rows, variants)
-    counts = [
-        _class_counts(classifier.score(held_out)).select(*map(F.lit, (float(penalty), float(mix), fold)), "*")
-        for (penalty, mix), classifier in zip(candidates, classifiers)
-    ]
-    names = *_SETTINGS, "fold", "sentiment", "support", "predicted", "correct"
-    return classifiers, reduce(DataFrame.union, counts).toDF(*names)
+    classifiers = methods.fit_each(rows, class_rows, variants, vocabulary=Vocabulary.from_frequencies(frequencies))
+    outcomes = predict_each(classifiers, held_out).groupBy("sentiment", "predictions").count()
+    return classifiers, _class_counts(outcomes, classifiers[0].classes, fold, candidates)
 
 
-def _class_counts(scored: DataFrame) -> DataFrame:
-    """A row for each of the three classes, whether or not it occurs."""
+def _class_counts(outcomes: DataFrame, classes: list[str], fold: int, candidates: Sequence[Candidate]) -> DataFrame:
+    """A row for each candidate and each of the three classes, whether or not it occurs."""
     cells = []
-    for name in SENTIMENTS:
-        is_true, is_predicted = F.col("sentiment") == name, F.col("predicted") == name
-        cells.append(F.struct(F.lit(name), *map(F.count_if, (is_true, is_predicted, is_true & is_predicted))))
-    return scored.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    for (place, (penalty, mix)), name in product(enumerate(candidates), SENTIMENTS):
+        is_true, is_predicted = F.col("sentiment") == name, F.col("predictions")[place] == classes.index(name)
+        counts = [sum_or_zero(F.when(case, F.col("count"))) for case in (is_true, is_predicted, is_true & is_predicted)]
+        cells.append(F.struct(*map(F.lit, (float(penalty), float(mix), fold, name)), *counts))
+    names = *_SETTINGS, "fold", "sentiment", "support", "predicted", "correct"
+    return outcomes.agg(F.array(*cells).alias("cells")).select(F.inline("cells")).toDF(*names)
 
 
 def _macro_f1(counts: DataFrame) -> DataFrame:

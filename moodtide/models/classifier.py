@@ -4,6 +4,7 @@ It is an ordinary Spark ML ``PipelineModel`` that carries its own vocabulary and
 labels, shuffles nothing, and works on streams as well as on tables.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -101,6 +102,17 @@ class Classifier:
         raise InputError(f"This model has no {kind.__name__} stage.")
 
 
+def predict_each(classifiers: Sequence[Classifier], clean: DataFrame) -> DataFrame:
+    """Add ``predictions``, the class number from each of several classifiers that share all their feature stages."""
+    *feature_stages, _, _ = classifiers[0].pipeline.stages
+    rows = PipelineModel(feature_stages).transform(clean.withColumn("words", tokens("text_clean")))
+    names = [f"prediction_{place}" for place in range(len(classifiers))]
+    for classifier, name in zip(classifiers, names):
+        model = classifier.pipeline.stages[-2]
+        rows = model.transform(rows, {model.predictionCol: name, model.rawPredictionCol: "", model.probabilityCol: ""})
+    return rows.select(*clean.columns, F.array(*names).alias("predictions"))
+
+
 def with_label(rows: DataFrame, classes: list[str]) -> DataFrame:
     """Add ``label``, the place of a row's ``sentiment`` in ``classes``.
 

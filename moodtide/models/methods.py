@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct, IndexToString, SQLTransformer, VectorAssembler
@@ -35,6 +37,9 @@ _BUNDLES = 16
 # Trees keep four bytes for each feature of each row, zeros too. This many cells make 128 MB in a task.
 TREE_CELLS_PER_TASK = 32_000_000
 
+# Each running fit keeps its own copy of the training rows.
+PARALLEL_FITS = 3
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -93,18 +98,23 @@ def words_and_behaviour(training: TrainingSet) -> Stages:
 
 
 def fit_each(
-    rows: DataFrame, class_rows: Mapping[str, int], variants: Sequence[Method], max_rows: int | None = None
+    rows: DataFrame,
+    class_rows: Mapping[str, int],
+    variants: Sequence[Method],
+    max_rows: int | None = None,
+    vocabulary: Vocabulary | None = None,
 ) -> list[Classifier]:
     """Learn vocabulary, class numbers and models from stored training ``rows``, of which ``class_rows`` are per class.
 
     The ``variants`` differ only in their estimators, so they share one vocabulary and one set of features. Classes are
     numbered from the most frequent, and alphabetically on ties. If ``max_rows`` is given, the estimators see a hash
-    sample of about that many rows; vocabulary and classes always come from all.
+    sample of about that many rows; vocabulary and classes always come from all. Pass the rows' ``vocabulary`` if it
+    is already known.
     """
     if not any(class_rows.values()):
         raise InputError("After sampling and splitting, there are no clean tweets to train on.")
     classes = sorted(SENTIMENTS, key=lambda name: (-class_rows[name], name))
-    training = TrainingSet(rows, class_rows, Vocabulary.learn(rows))
+    training = TrainingSet(rows, class_rows, vocabulary or Vocabulary.learn(rows))
     pipelines = [method(training) for method in variants]
     *feature_stages, estimator = pipelines[0]
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
@@ -118,7 +128,16 @@ def fit_each(
         vectors = _spread_for_trees(vectors, len(training.vocabulary.terms))
     # Estimators go over their input several times before they start to iterate.
     with cached(vectors):
-        return [Classifier(PipelineModel([*feature_stages, stages[-1].fit(vectors), naming])) for stages in pipelines]
+        models = _fit_side_by_side([stages[-1] for stages in pipelines], vectors)
+    return [Classifier(PipelineModel([*feature_stages, model, naming])) for model in models]
+
+
+def _fit_side_by_side(estimators: Sequence[Estimator], vectors: DataFrame) -> list[Transformer]:
+    """The first fit fills the cache. The others overlap, so that no core waits for the end of each short iteration."""
+    first, spark = estimators[0].fit(vectors), vectors.sparkSession
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(one.fit), vectors) for one in estimators[1:]]
+        return [first, *(fit.result() for fit in fits)]
 
 
 def _merge_equal_rows(labelled: DataFrame) -> DataFrame:

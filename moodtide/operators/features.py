@@ -19,19 +19,28 @@ MIN_ROWS_WITH_TERM = 5
 
 
 def vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE, min_rows: int = MIN_ROWS_WITH_TERM) -> DataFrame:
-    """The ``size`` most frequent terms among those in at least ``min_rows`` rows, with ``term_index`` from 0.
+    """The ``size`` most frequent terms among those in at least ``min_rows`` rows, with ``term_index`` from 0."""
+    return _commonest(term_frequencies(texts), size, min_rows)
+
+
+def term_frequencies(texts: DataFrame, *groups: str) -> DataFrame:
+    """``occurrences`` and ``rows_with_term`` of every ``term`` in each of the ``groups``.
 
     Each row lists its tokens and then its distinct tokens, so one aggregation gives both counts.
     """
-    words = texts.select(tokens("text_clean").alias("words"))
+    words = texts.select(*groups, tokens("text_clean").alias("words"))
     listed = words.select(
+        *groups,
         F.size("words").alias("length"),
         F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "term"),
     )
-    counts = listed.groupBy("term").agg(
+    return listed.groupBy(*groups, "term").agg(
         F.count_if(F.col("place") < F.col("length")).alias("occurrences"),
         F.count_if(F.col("place") >= F.col("length")).alias("rows_with_term"),
     )
+
+
+def _commonest(counts: DataFrame, size: int, min_rows: int) -> DataFrame:
     chosen = top(counts.where(F.col("rows_with_term") >= min_rows), size, F.desc("occurrences"), "term")
     return chosen.select("term", (F.col("position") - 1).alias("term_index"), "occurrences", "rows_with_term")
 
@@ -45,7 +54,14 @@ class Vocabulary:
 
     @classmethod
     def learn(cls, texts: DataFrame, size: int = VOCABULARY_SIZE, min_rows: int = MIN_ROWS_WITH_TERM) -> Self:
-        entries = sorted(vocabulary(texts, size, min_rows).collect(), key=lambda entry: entry.term_index)
+        return cls.from_frequencies(term_frequencies(texts), size, min_rows)
+
+    @classmethod
+    def from_frequencies(
+        cls, frequencies: DataFrame, size: int = VOCABULARY_SIZE, min_rows: int = MIN_ROWS_WITH_TERM
+    ) -> Self:
+        """The vocabulary of texts whose ``term_frequencies`` are known, with one row per term."""
+        entries = sorted(_commonest(frequencies, size, min_rows).collect(), key=lambda entry: entry.term_index)
         if not entries:
             # Spark's vectors need at least one place. A space is never a token, so this one stays 0.
             return cls([" "], [0])
